@@ -1,0 +1,57 @@
+"""Drift of arriving feature records against bins that were frozen from the reference batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowgauge.monitoring.drift import exact_edges, histograms, is_reference
+from flowgauge.operators.feature_values import feature_name, list_of_feature
+from flowgauge.operators.stability import FEWEST_EDGES, has_drifted, psi
+from flowgauge.sources.tables import read_table
+from flowgauge.sources.workspace import Workspace
+from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
+
+
+def frozen_bins(reference: DataFrame, out: Workspace) -> dict[str, list]:
+    """The ``edges`` and reference ``counts`` of each numeric feature, worked out once per workspace."""
+    bins = out.read_document("reference_bins.json")
+    if bins is None:
+        edges = exact_edges(reference)
+        counts = dict(histograms(reference, edges).collect())
+        bins = {"edges": edges, "counts": [counts.get(number, []) for number in range(len(edges))]}
+        out.write_document("reference_bins.json", bins)
+    return bins
+
+
+def bin_rows(counted: DataFrame, bins: dict[str, list]) -> DataFrame:
+    """From histograms per batch and feature, one row per bin with both counts and the feature's index."""
+    expected, edge_count = list_of_feature(bins["counts"], "bigint"), F.size(list_of_feature(bins["edges"]))
+    return (
+        counted.where(edge_count >= FEWEST_EDGES)
+        .withColumn("psi", psi(expected, F.col("counts"), edge_count))
+        .dropna(subset="psi")
+        .select("*", F.posexplode(F.slice("counts", 1, edge_count - 1)).alias("bin", "current_count"))
+        .select(
+            "batch_name",
+            feature_name(),
+            (F.col("bin") + 1).alias("bin_no"),
+            F.get(expected, "bin").alias("reference_count"),
+            "current_count",
+            "psi",
+            has_drifted(F.col("psi")).alias("drifted"),
+        )
+    )
+
+
+def stream_drift_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Track the drift of arriving batches against frozen reference bins, showing which bins moved."""
+    out = Workspace(spark, out_dir)
+    bins = frozen_bins(read_table(spark, data_dir, "feature_records").where(is_reference()), out)
+    drift = out.table("drift_bins", ["batch_name", "feature", "bin_no"])
+    arriving = table_stream(out, data_dir, "feature_records", batches).where(~is_reference())
+    counted = histograms(arriving, bins["edges"], ["batch_name"])
+    catch_up(counted, out, "drift_bins", lambda changed: drift.upsert(bin_rows(changed, bins)))
+    return drift.read()

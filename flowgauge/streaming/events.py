@@ -1,0 +1,36 @@
+"""Hourly totals of an event stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowgauge.functions.clock import hour_start
+from flowgauge.functions.columns import finite
+from flowgauge.sources.workspace import Workspace
+from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
+
+
+def hourly_totals(events: DataFrame) -> DataFrame:
+    """Per hour and event type, the number of events and the sum and maximum of their finite values."""
+    value = finite(F.col("value"))
+    return (
+        events.where(F.col("ts").isNotNull())
+        .groupBy(
+            hour_start(F.col("ts")).alias("hour_start"), F.coalesce("event_type", F.lit("unknown")).alias("event_type")
+        )
+        .agg(F.count("*").alias("event_count"), F.sum(value).alias("value_sum"), F.max(value).alias("value_max"))
+    )
+
+
+def stream_hourly_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep hourly counts and totals per event type up to date.
+
+    There is no watermark, since no event is too late; the state is three numbers per hour and type.
+    """
+    out = Workspace(spark, out_dir)
+    totals = out.table("hourly_events", ["hour_start", "event_type"])
+    catch_up(hourly_totals(table_stream(out, data_dir, "events", batches)), out, "hourly_events", totals.upsert)
+    return totals.read()

@@ -1,0 +1,134 @@
+"""The scoring service as streams: answering requests, and watching latency and unanswered requests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowgauge.functions.clock import hour_start, wall_time
+from flowgauge.functions.columns import first_name_where
+from flowgauge.learners.store import SavedModel
+from flowgauge.modeling.training import load_or_train
+from flowgauge.monitoring.latency import LATENCY_LIMIT_MS, latency_samples
+from flowgauge.monitoring.logs import STARTED, is_closing, parse_logs
+from flowgauge.serving.requests import rejected_requests, screen
+from flowgauge.serving.scoring import answer_requests
+from flowgauge.session import materialize
+from flowgauge.sources.workspace import Table, Workspace
+from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
+
+CLIENT_TIMEOUT_SECONDS = 10
+
+
+def _stored_around(table: Table, batch: DataFrame, time: str) -> DataFrame:
+    """The stored rows within the batch's span of ``time``; Parquet statistics skip the files outside it."""
+    first, last = map(wall_time, batch.agg(F.min(time), F.max(time)).first())
+    return table.read(lambda rows: rows.where(F.col(time).between(first, last)))
+
+
+def responses(model: SavedModel, screened: DataFrame) -> DataFrame:
+    """One response per screened request, holding the answers for its records in their order."""
+    in_order = F.sort_array(F.collect_list(F.struct("record_index", "prediction", "confidence")))
+    answers = answer_requests(model, screened).groupBy("payload_id").agg(in_order.alias("answers"))
+    return screened.join(answers, "payload_id", "left").select(
+        "payload_id",
+        "received_at",
+        "accepted",
+        "error_code",
+        F.coalesce(F.array_size("answers"), F.lit(0)).alias("prediction_count"),
+        F.coalesce("answers.prediction", F.array()).alias("predictions"),
+        F.coalesce("answers.confidence", F.array()).alias("confidences"),
+    )
+
+
+def hourly_latency(samples: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
+    """Per hour, its latencies and whether their 99th percentile is below the limit.
+
+    That needs no sorting: the percentile is fast exactly when the fast samples reach past its position.
+    """
+    hourly = samples.groupBy("hour_start").agg(
+        F.count("*").alias("samples"),
+        F.count_if(F.col("latency_ms") >= limit_ms).alias("slow_count"),
+        F.avg("latency_ms").alias("mean_ms"),
+        F.max("latency_ms").alias("max_ms"),
+    )
+    return hourly.withColumn("sla_met", F.expr("samples - slow_count > samples * 99 div 100"))
+
+
+def request_states(parsed: DataFrame, timeout_seconds: int = CLIENT_TIMEOUT_SECONDS) -> DataFrame:
+    """Per request, its first start and first end, and its ``alert``: null if there is nothing to flag."""
+    is_start, time = F.col("event") == STARTED, F.col("logged_at")
+    started, ended = F.col("started_at"), F.col("ended_at")
+    alerts = {
+        "no_answer": started.isNotNull() & ended.isNull(),
+        "late_answer": ended - started > F.make_dt_interval(secs=F.lit(timeout_seconds)),
+    }
+    return (
+        parsed.where(F.col("request_id").isNotNull() & (is_start | is_closing()))
+        .groupBy("request_id")
+        .agg(F.min(F.when(is_start, time)).alias("started_at"), F.min(F.when(is_closing(), time)).alias("ended_at"))
+        .withColumn("alert", first_name_where(alerts))
+    )
+
+
+def stream_request_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Validate and score requests as they arrive, answering each exactly once.
+
+    The response table is the record of what has been answered, and is written last in each batch.
+    """
+    model, out = load_or_train(spark, data_dir, out_dir), Workspace(spark, out_dir)
+    answered = out.table("responses", ["payload_id"])
+    quarantine = out.table("live_quarantined_requests", ["payload_id"])
+
+    def respond(batch: DataFrame) -> None:
+        requests = batch.distinct()
+        if answered.exists():
+            requests = requests.join(_stored_around(answered, batch, "received_at"), "payload_id", "left_anti")
+        screened = materialize(screen(requests))
+        quarantine.upsert(rejected_requests(screened))
+        answered.upsert(responses(model, screened))
+
+    catch_up(table_stream(out, data_dir, "predict_requests", batches), out, "responses", respond)
+    return answered.read().drop("received_at")
+
+
+def stream_latency_sla(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Watch the latency limit hour by hour on the service's log stream.
+
+    A line may be repeated at any later time. Rather than every line's id in stream state, the samples
+    are kept in a table by id, and the hours that a batch touches are recounted from it.
+    """
+    out = Workspace(spark, out_dir)
+    samples, hourly = out.table("latency_samples", ["log_id"]), out.table("hourly_latency", ["hour_start"])
+
+    def recount(batch: DataFrame) -> None:
+        arrived = samples.upsert(latency_samples(parse_logs(batch), hour_start(F.col("logged_at")).alias("hour_start")))
+        recounted = hourly_latency(_stored_around(samples, arrived, "hour_start"))
+        hourly.upsert(recounted.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi"))
+
+    catch_up(table_stream(out, data_dir, "service_logs", batches), out, "hourly_latency", recount)
+    return hourly.read()
+
+
+def stream_unanswered_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Flag requests that did not end within the client's timeout, and withdraw alerts that a late line answers."""
+    out = Workspace(spark, out_dir)
+    alerts = out.table("request_alerts", ["request_id"])
+
+    def update(changed: DataFrame) -> None:
+        # A request without an alert is stored only to withdraw the alert that it had.
+        matters = F.col("alert").isNotNull()
+        if alerts.exists():
+            standing = alerts.read().where(matters).select("request_id", F.lit(True).alias("standing"))
+            changed, matters = changed.join(standing, "request_id", "left"), matters | F.col("standing")
+        alerts.upsert(changed.where(matters).drop("standing"))
+
+    logs = parse_logs(table_stream(out, data_dir, "service_logs", batches))
+    catch_up(request_states(logs), out, "request_alerts", update)
+    return alerts.read().dropna(subset="alert")

@@ -1,7 +1,7 @@
 """Histogram gradient boosting for log loss: the sums that tasks contribute, and the step taken from them.
 
 MLlib's boosted trees have no leaf limit, no L2 penalty and no Newton step, and need one pass over
-the data for every level of every tree: 1,600 for the default model. This needs about 45, because
+the data for every level of every tree: 1,600 for the default model. This needs 26, because
 
 * trees grow in overlapping cohorts: each pass adds one level to every unfinished cohort, and
 * the trees of a cohort choose their splits side by side, each on its own random lot of the records.
@@ -50,7 +50,7 @@ class BoostedTrees:
     max_leaf_nodes: int = BOOSTING_SETTINGS["max_leaf_nodes"]
     l2_regularization: float = BOOSTING_SETTINGS["l2_regularization"]
     class_weight: str | None = BOOSTING_SETTINGS["class_weight"]
-    trees_per_pass: int = 8
+    trees_per_pass: int = 16
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_leaf_nodes <= 256 or self.class_weight not in (None, "balanced"):

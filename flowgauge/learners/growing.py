@@ -14,7 +14,9 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from typing import Protocol
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +29,21 @@ from flowgauge.domain import NUMERIC_FEATURES, SEED
 from flowgauge.learners.encoding import Encoder, learn_encoders
 from flowgauge.learners.trees import GRID_FEATURES, Answers, Block, Forest, Grid, TreeModel
 from flowgauge.operators.feature_values import all_values
-from flowgauge.session import concurrently, ship_package
+from flowgauge.session import concurrently, materialize, ship_package
 
 BINS_PER_FEATURE = 64
 
-# A task should hold enough work to outweigh sending its sums, and few enough records to stay short.
-_LEAST_RECORD_FITS_PER_TASK = 10_000
-_MOST_RECORDS_PER_TASK = 2_000_000
+# This many binned records take a megabyte, less than their sums would, so they aren't worth dividing.
+UNDIVIDED_RECORDS = 30_000
+# The most records that a task holds, which keeps its part of a pass to a few seconds per fit.
+RECORDS_PER_TASK = 2_000_000
+
+# Records times fits that a task should have, to outweigh sending its sums.
+_LEAST_WORK_PER_TASK = 15_000
 # The most partial sums of one fit that are added up in one place.
 _FAN_IN = 32
-_PASSES_PER_SETTLING = 8
+_PASSES_PER_SETTLING = 7
+_BLOCKS = "fits ARRAY<INT>, content BINARY"
 _SUMS = "fit INT, source INT, content BINARY"
 
 
@@ -68,11 +75,18 @@ class TreeRecipe(Protocol):
         """Begin fit number ``fit`` on records with the given class sizes."""
 
 
-def grow(records: DataFrame, samples: Sequence[Column], recipes: Sequence[TreeRecipe]) -> list[list[TreeModel]]:
+def grow(
+    records: DataFrame,
+    samples: Sequence[Column],
+    recipes: Sequence[TreeRecipe],
+    undivided_records: int = UNDIVIDED_RECORDS,
+    records_per_task: int = RECORDS_PER_TASK,
+) -> list[list[TreeModel]]:
     """Fit every recipe on every sample, and return the models by sample and recipe.
 
     ``records`` has ``record_id``, ``label`` and complete features. A sample is a condition on them;
     its scaling, weather values, bins and class weights are learned from its own records alone.
+    The two sizes decide how the work is divided, which has no influence on the models.
     """
     spark = records.sparkSession
     ship_package(spark)
@@ -84,20 +98,23 @@ def grow(records: DataFrame, samples: Sequence[Column], recipes: Sequence[TreeRe
     if len(encoders) < len(samples):
         raise NoTrainingRecordsError("There are too few usable records to fit on.")
 
-    growers, record_count = {}, 0
+    growers, sizes = {}, []
     for sample, encoder in sorted(encoders.items()):
         grid = _grid(encoder, [slots[sample, number] for number in range(len(NUMERIC_FEATURES))])
         total, high = (int(count) for count in slots[sample, 0][:, 1:].sum(axis=0))
-        record_count += total
+        sizes.append(total)
         for recipe in recipes:
             growers[len(growers)] = recipe.start(len(growers), grid, [total - high, high])
 
     fits = [range(sample * len(recipes), (sample + 1) * len(recipes)) for sample in range(len(samples))]
-    busy_cores = min(spark.sparkContext.defaultParallelism, record_count * len(recipes) / _LEAST_RECORD_FITS_PER_TASK)
-    tasks = math.ceil(max(busy_cores, record_count / _MOST_RECORDS_PER_TASK))
-    blocks = _pack(rows, tasks, [(growers[own[0]].grid, own) for own in fits])
-    _run_passes(blocks, tasks, growers)
-    return [[growers[fit].model() for fit in own] for own in fits]
+    layout = [(growers[own[0]].grid, own) for own in fits]
+    if max(sizes) <= undivided_records:
+        models = _finish_in_place(_pack(rows, len(samples), layout), growers)
+    else:
+        busy_cores = min(spark.sparkContext.defaultParallelism, sum(sizes) * len(recipes) / _LEAST_WORK_PER_TASK)
+        tasks = math.ceil(max(busy_cores, sum(sizes) / records_per_task))
+        models = _run_passes(_pack(rows, tasks, layout), tasks, growers)
+    return [[models[fit] for fit in own] for own in fits]
 
 
 def _count_slots(rows: DataFrame) -> dict[tuple[int, int], np.ndarray]:
@@ -143,19 +160,34 @@ def _pack(rows: DataFrame, tasks: int, samples: Sequence[tuple[Grid, range]]) ->
 
     position = F.col("sample") * tasks + F.pmod(F.shiftright("draw", 32), tasks)
     dealt = rows.repartitionById(tasks, (position / len(samples)).cast("int"))
-    return dealt.sortWithinPartitions("sample").mapInArrow(pack, "content BINARY")
+    return dealt.sortWithinPartitions("sample").mapInArrow(pack, _BLOCKS)
+
+
+def _finish_in_place(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
+    """Run all passes of fits whose records are undivided, and so have no sums to exchange, in one job."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, own in groupby(_contents(batches), key=itemgetter(0)):
+            grower = copy.deepcopy(growers[fit])
+            held = [(block, Answers(grower.grid, block.cells)) for _, block in own]
+            while not grower.done:
+                grower.advance(_add_up((fit, grower.summarize(*block)) for block in held)[fit])
+            yield from _sum_rows({fit: grower.model()})
+
+    by_fit = blocks.select(F.explode("fits").alias("fit"), "content").repartitionById(len(growers), "fit")
+    return dict(_contents(by_fit.mapInArrow(finish, _SUMS).toArrow().to_batches()))
 
 
-def _run_passes(blocks: DataFrame, tasks: int, growers: dict[int, Grower]) -> None:
-    """Advance ``growers`` until all are done."""
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+def _run_passes(blocks: DataFrame, tasks: int, growers: dict[int, Grower]) -> dict[int, TreeModel]:
+    """Advance ``growers``, one job per pass, until all are done."""
+    cached = [materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         passes = 0
         while active := {fit: grower for fit, grower in growers.items() if not grower.done}:
             passes += 1
             if passes % _PASSES_PER_SETTLING == 0 and any(g.finished_trees() for g in active.values()):
                 finished = {fit: (g.grid, trees) for fit, g in active.items() if (trees := g.finished_trees())}
-                settled = cached[-1].mapInArrow(partial(_settle, finished), blocks.schema)
+                settled = cached[-1].mapInArrow(partial(_settle, finished), _BLOCKS)
                 cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK))
             growers.update(_one_pass(cached[-1], tasks, active))
             if len(cached) > 1:
@@ -163,6 +195,7 @@ def _run_passes(blocks: DataFrame, tasks: int, growers: dict[int, Grower]) -> No
     finally:
         for frame in cached:
             frame.unpersist()
+    return {fit: grower.model() for fit, grower in growers.items()}
 
 
 def _one_pass(blocks: DataFrame, tasks: int, active: dict[int, Grower]) -> dict[int, Grower]:
@@ -177,7 +210,7 @@ def _one_pass(blocks: DataFrame, tasks: int, active: dict[int, Grower]) -> dict[
             sums = merged.mapInArrow(lambda batches: _sum_rows(_add_up(_contents(batches))), _SUMS)
         if len(active) * sources <= _FAN_IN:
             # So few sums that fetching them is quicker than another stage.
-            return dict(_advanced(active, sums.toArrow().to_batches()))
+            return _advanced(active, sums.toArrow().to_batches())
         by_fit = sums.repartitionById(min(len(active), context.defaultParallelism), "fit")
         return dict(_contents(by_fit.mapInArrow(partial(_advance, shared), _SUMS).toArrow().to_batches()))
     finally:
@@ -198,12 +231,13 @@ def _advance(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     return _sum_rows(_advanced(shared.value, batches))
 
 
-def _advanced(growers: dict[int, Grower], batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Grower]]:
-    for fit, sums in _add_up(_contents(batches)):
+def _advanced(growers: dict[int, Grower], batches: Iterable[pa.RecordBatch]) -> dict[int, Grower]:
+    advanced = {}
+    for fit, sums in _add_up(_contents(batches)).items():
         # A copy, because a task that is retried in the same worker must find the state unchanged.
-        grower = copy.deepcopy(growers[fit])
-        grower.advance(sums)
-        yield fit, grower
+        advanced[fit] = copy.deepcopy(growers[fit])
+        advanced[fit].advance(sums)
+    return advanced
 
 
 def _settle(finished: dict[int, tuple[Grid, Forest]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +249,7 @@ def _settle(finished: dict[int, tuple[Grid, Forest]], batches: Iterator[pa.Recor
         yield _block_row(block)
 
 
-def _add_up(parts: Iterable[tuple[int, list[np.ndarray]]]) -> Iterable[tuple[int, list[np.ndarray]]]:
+def _add_up(parts: Iterable[tuple[int, list[np.ndarray]]]) -> dict[int, list[np.ndarray]]:
     totals: dict[int, list[np.ndarray]] = {}
     for fit, arrays in parts:
         if fit in totals:
@@ -223,23 +257,34 @@ def _add_up(parts: Iterable[tuple[int, list[np.ndarray]]]) -> Iterable[tuple[int
                 total += array.astype(np.int64, copy=False)
         else:
             totals[fit] = [array.astype(np.int64) for array in arrays]
-    return totals.items()
+    return totals
+
+
+def _dumps(content: Any) -> bytes:
+    """Compressed, because sums are mostly zeros and Spark copies a cell several times on its way."""
+    plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return len(plain).to_bytes(8) + pa.compress(plain, "lz4", asbytes=True)
+
+
+def _loads(cell: pa.Scalar) -> Any:
+    packed = cell.as_buffer()
+    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "lz4"))
 
 
-def _sum_rows(contents: Iterable[tuple[int, object]]) -> Iterator[pa.RecordBatch]:
+def _sum_rows(contents: dict[int, Any]) -> Iterator[pa.RecordBatch]:
     source = pa.array([TaskContext.get().partitionId()], pa.int32())
-    for fit, content in contents:
-        yield pa.record_batch({"fit": pa.array([fit], pa.int32()), "source": source, "content": [pickle.dumps(content)]})
+    for fit, content in contents.items():
+        yield pa.record_batch({"fit": pa.array([fit], pa.int32()), "source": source, "content": [_dumps(content)]})
 
 
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
     for batch in batches:
-        yield from zip(batch["fit"].to_pylist(), (pickle.loads(cell.as_buffer()) for cell in batch["content"]))
+        yield from zip(batch["fit"].to_pylist(), map(_loads, batch["content"]))
 
 
 def _block_row(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"content": [pickle.dumps(block)]})
+    return pa.record_batch({"fits": pa.array([list(block.fits)], pa.list_(pa.int32())), "content": [_dumps(block)]})
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
+    return (_loads(cell) for batch in batches for cell in batch["content"])

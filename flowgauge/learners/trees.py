@@ -179,11 +179,12 @@ class TreeModel:
         ship_package(records.sparkSession)
 
         @F.arrow_udf("double")
-        def chance_of_high(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.chance(Answers(self.grid, self.grid.cells(columns))))
+        def chance_of_high(features: pa.Array, **replaced: pa.Array) -> pa.Array:
+            cells = self.grid.cells([replaced.get(name, features.field(name)) for name in GRID_FEATURES])
+            return pa.array(self.chance(Answers(self.grid, cells)))
 
-        inputs = {name: [replaced.get(f, f) for f in GRID_FEATURES] for name, replaced in outputs.items()}
-        return records.withColumns({name: chance_of_high(*columns) for name, columns in inputs.items()})
+        own = F.expr(f"struct({', '.join(GRID_FEATURES)})")
+        return records.withColumns({name: chance_of_high(own, **replaced) for name, replaced in outputs.items()})
 
 
 @dataclass

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -60,6 +61,25 @@ class BoostedTrees:
         return Booster(self, fit, grid, class_rows)
 
 
+class _Figures(NamedTuple):
+    """The loss's first two derivatives and what goes with them, per record or summed per leaf."""
+
+    slope: np.ndarray
+    curvature: np.ndarray
+    curvature_times_chance: np.ndarray
+    records: np.ndarray
+
+    def after(self, curvature_times_shift: np.ndarray) -> _Figures:
+        """Slope and curvature of leaves whose log-odds have shifted; exact if a leaf's records are alike."""
+        weight = np.maximum(self.curvature, 1 / _UNIT)
+        odds_factor = np.exp(np.clip(curvature_times_shift / weight, -30, 30))
+        scale = 1 + self.curvature_times_chance / weight * (odds_factor - 1)
+        return self._replace(
+            slope=self.slope + self.curvature * (odds_factor - 1) / scale,
+            curvature=self.curvature * odds_factor / scale**2,
+        )
+
+
 class Booster:
     """One boosted model in the making."""
 
@@ -73,7 +93,7 @@ class Booster:
         self.forest = Forest([np.empty(0, np.uint16)] * self.depth, np.empty(0))
         # The levels of each unfinished cohort, by its number.
         self.cohorts: dict[int, list[np.ndarray]] = {0: []}
-        self.best_loss, self.best_trees, self._trees_scored = math.inf, 0, 0
+        self.best_loss, self.best_trees = math.inf, 0
         self.done = False
 
     def model(self) -> TreeModel:
@@ -96,7 +116,8 @@ class Booster:
         per_cell = np.tile(slope + 1j * curvature, len(block.cells))
         for number, levels in self.cohorts.items():
             if len(levels) == self.depth:
-                sums += self._leaf_sums(levels, answers, slope, curvature, trains)
+                figures = _Figures(slope, curvature, np.rint(curvature * chance), trains * _UNIT)
+                sums += self._leaf_sums(levels, answers, figures)
             else:
                 sums.append(self._histograms(number, levels, block, answers, per_cell))
         return sums
@@ -104,17 +125,19 @@ class Booster:
     def advance(self, sums: list[np.ndarray]) -> None:
         """Take the sums over all blocks: finish the oldest cohort, deepen the others and begin a new one."""
         loss, *sums = (total / _UNIT for total in sums)
+        measured = self.forest.trees
         if loss[0] < self.best_loss:
-            self.best_loss, self.best_trees = loss[0], self.forest.trees
-        upcoming = max(self.cohorts, default=self.settings.max_iter) + 1
+            self.best_loss, self.best_trees = loss[0], measured
+        stalled = self.stops_early and measured - self.best_trees >= _PATIENCE_TREES
+        self.done = stalled or not self.cohorts
+        if self.done:
+            return
+        upcoming = max(self.cohorts) + 1
         for number, levels in list(self.cohorts.items()):
             if len(levels) == self.depth:
                 self.forest = self.forest.joined(self._finished(self.cohorts.pop(number), sums.pop(0), sums.pop(0)))
             else:
                 levels.append(self._next_level(levels, sums.pop(0)))
-        stalled = self.stops_early and self._trees_scored - self.best_trees >= _PATIENCE_TREES
-        self.done = stalled or self._trees_scored >= self.settings.max_iter
-        self._trees_scored = self.forest.trees
         if upcoming * self.settings.trees_per_pass < self.settings.max_iter:
             self.cohorts[upcoming] = []
 
@@ -125,6 +148,7 @@ class Booster:
         nodes = (shuffled >> 16).astype(np.intp) % trees
         for questions in levels:
             nodes += nodes + answers.at(questions, nodes)
+        # Slope and curvature travel as one complex number, which halves the scattered additions.
         sums = np.zeros((trees << len(levels)) * self.grid.size, complex)
         np.add.at(sums, (nodes * self.grid.size + block.cells).ravel(), per_cell)
         return np.stack([sums.real, sums.imag])
@@ -147,22 +171,21 @@ class Booster:
         splits = (gains > 0) & (leaves + places < self.settings.max_leaf_nodes)
         return np.where(splits, questions, NO_SPLIT).astype(np.uint16).ravel()
 
-    def _leaf_sums(
-        self, levels: list, answers: Answers, slope: np.ndarray, curvature: np.ndarray, trains: np.ndarray
-    ) -> list[np.ndarray]:
-        """Slope, curvature and records by leaf, and the curvature that the leaves of two trees share."""
+    def _leaf_sums(self, levels: list, answers: Answers, figures: _Figures) -> list[np.ndarray]:
+        """The figures by tree and leaf, and the curvature that the leaves of any two trees share."""
         trees, width = self.settings.trees_per_pass, 1 << self.depth
         reached = answers.descend(levels, trees) & (width - 1)
-        own = [[np.bincount(leaf, values, width) for leaf in reached] for values in (slope, curvature, trains * _UNIT)]
-        shared = [np.bincount(a * width + b, curvature, width * width) for a, b in combinations(reached, 2)]
+        own = [[np.bincount(leaf, values, width) for values in figures] for leaf in reached]
+        shared = [np.bincount(a * width + b, figures.curvature, width * width) for a, b in combinations(reached, 2)]
         return [np.array(own), np.reshape(shared, (-1, width, width))]
 
     def _finished(self, levels: list, own: np.ndarray, shared: np.ndarray) -> Forest:
-        slopes, curvatures, covers = own
-        overlaps = dict(zip(combinations(range(len(slopes)), 2), shared))
+        """Give a cohort's trees their leaf values, one tree after the other."""
+        overlaps = dict(zip(combinations(range(len(own)), 2), shared))
+        leaves = [_Figures(*sums) for sums in own]
         steps: list[np.ndarray] = []
-        for tree, (slope, curvature) in enumerate(zip(slopes, curvatures)):
-            remaining = slope + sum(step @ overlaps[earlier, tree] for earlier, step in enumerate(steps))
-            stiffness = np.maximum(curvature, _LEAST_CURVATURE) + self.settings.l2_regularization
-            steps.append(exactly_summable(-self.settings.learning_rate * remaining / stiffness))
-        return Forest(levels, np.concatenate(steps), covers.ravel())
+        for tree, before in enumerate(leaves):
+            now = before.after(sum(step @ overlaps[earlier, tree] for earlier, step in enumerate(steps)))
+            stiffness = np.maximum(now.curvature, _LEAST_CURVATURE) + self.settings.l2_regularization
+            steps.append(exactly_summable(-self.settings.learning_rate * now.slope / stiffness))
+        return Forest(levels, np.concatenate(steps), np.concatenate([leaf.records for leaf in leaves]))

@@ -123,8 +123,8 @@ def levels_of(levels: Sequence[np.ndarray], start: int, stop: int) -> list[np.nd
 
 
 def exactly_summable(values: np.ndarray) -> np.ndarray:
-    """Round to multiples of 2**-36. Sums of these are exact, so no order of adding can change a score."""
-    return np.ldexp(np.rint(np.ldexp(values, 36)), -36)
+    """Round to multiples of 2**-44. Sums of these are exact, so no order of adding can change a score."""
+    return np.ldexp(np.rint(np.ldexp(values, 44)), -44)
 
 
 @dataclass

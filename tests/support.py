@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import wraps
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flowgauge.plans.run import SAMPLE_FEATURES
 from flowgauge.sources.tables import declared_schema, read_table
 from flowgauge.sources.workspace import Workspace
 
@@ -37,6 +43,55 @@ def table_of(spark: SparkSession, folder: Path, name: str, rows: Iterable[Mappin
     return read_table(spark, write_table(folder, name, rows), name)
 
 
+def load_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(Path(data_dir) / f"{name}.parquet")
+
+
+def reading(reading_id: int, station_id: int, at: float, **changes) -> dict:
+    """A valid reading of the hour ``at`` that arrives an hour later."""
+    return {
+        "reading_id": reading_id,
+        "station_id": station_id,
+        "received_at": hour(at + 1),
+        "holiday": "None",
+        "temp": 280.0,
+        "rain_1h": 0.0,
+        "snow_1h": 0.0,
+        "clouds_all": 40.0,
+        "weather_main": "Clear",
+        "weather_description": "clear sky",
+        "date_time": hour(at),
+        "traffic_volume": reading_id * 937 % 7000,
+    } | changes
+
+
+def record(record_id: int, batch_name: str = "reference", **changes) -> dict:
+    """A complete, labelled feature record."""
+    identity = {"record_id": record_id, "batch_name": batch_name, "station_id": 1, "date_time": hour(record_id)}
+    return identity | SAMPLE_FEATURES | {"traffic_volume": 5000, "high_traffic": 1} | changes
+
+
+class Interrupted(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def interrupted(owner, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[None]:
+    """Expect the block to die before, or just ``after``, a call of ``method`` whose arguments satisfy ``when``."""
+    original = getattr(owner, method)
+
+    @wraps(original)
+    def dying(*arguments, **options):
+        if not when(*arguments):
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Interrupted("Interrupted")
+
+    with patch.object(owner, method, dying), pytest.raises(Exception, match="Interrupted"):
+        yield
+
+
 def by_key(frame: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = frame.collect()

@@ -31,12 +31,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def is_present(frame: DataFrame, name: str) -> Column:
-    """Whether a cell holds a value that is neither null nor a non-finite number. Never null."""
-    value = F.col(name)
-    if isinstance(frame.schema[name].dataType, (DoubleType, FloatType)):
-        return value.isNotNull() & is_finite(value)
-    return value.isNotNull()
+def is_present(frame: DataFrame, *names: str) -> Column:
+    """Whether the named cells all hold a value that is neither null nor a non-finite number. Never null."""
+    fractional = (name for name in names if isinstance(frame.schema[name].dataType, DoubleType | FloatType))
+    tests = [f"`{name}` IS NOT NULL" for name in names] + [f"abs(`{name}`) < double('inf')" for name in fractional]
+    return F.expr(" AND ".join(tests))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -16,7 +16,7 @@ from flowgauge.domain import FEATURES, SEED
 from flowgauge.learners.encoding import Encoder, feature_columns, learn_encoder
 from flowgauge.learners.growing import NoTrainingRecordsError
 from flowgauge.learners.trees import balancing_weights
-from flowgauge.session import concurrently
+from flowgauge.session import concurrently, materialize
 
 _LEAST_RECORDS_PER_TASK = 2_000
 _MOST_RECORDS_PER_TASK = 500_000
@@ -62,7 +62,7 @@ def _prepare(records: DataFrame) -> tuple[Encoder, DataFrame, int]:
             F.get(F.lit(balancing_weights(class_rows).tolist()), F.col("label")).alias("weight"),
         )
     )
-    return encoder, prepared, rows
+    return encoder, materialize(prepared), rows
 
 
 _COLUMNS = {

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from dataclasses import asdict
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from flowgauge.sources.workspace import Workspace
 
 def is_complete(records: DataFrame) -> Column:
     """Whether a record can be scored: none of its features is null or non-finite."""
-    return reduce(operator.and_, (is_present(records, name) for name in FEATURES))
+    return is_present(records, *FEATURES)
 
 
 def usable(records: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def latency_sla_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit_ms: float = LATENCY_LIMIT_MS
 ) -> DataFrame:
     """Report exact latency percentiles per served model version, and check the limit on the 99th."""
-    report = materialize(latency_by_version(read_parsed_logs(spark, data_dir), limit_ms))
+    report = materialize(latency_by_version(read_parsed_logs(spark, data_dir, RESPONDED), limit_ms))
     rounded = {name: F.round(name, 2) for name in report.columns if name.endswith("_ms")}
     written = report.withColumns({**rounded, "limit_ms": F.lit(limit_ms)})
     Workspace(spark, out_dir).write_report("api_sla_report.json", written)
@@ -71,4 +71,4 @@ def latency_sla_report(
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate latency percentiles per pod, by day and over its whole history."""
-    return sketch_latency_by_pod(read_parsed_logs(spark, data_dir))
+    return sketch_latency_by_pod(read_parsed_logs(spark, data_dir, RESPONDED))

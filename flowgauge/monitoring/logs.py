@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +24,15 @@ CLOSING_EVENTS = {RESPONDED: "ok", "validation_error": "invalid", "prediction_fa
 _CLOSING_FIELDS = ("latency_ms", "prediction_count", "model_version", "error_type")
 
 
-def parse_logs(logs: DataFrame) -> DataFrame:
+def parse_logs(logs: DataFrame, *events: str) -> DataFrame:
     """Add the fields of each JSON message as columns; null where absent or of another type.
 
-    Repeated lines stay. Drop them after choosing columns, so that no message text is shuffled.
+    Naming the ``events`` of interest spares parsing the lines that can't be one of them. Repeated
+    lines stay; drop them after choosing columns, so that no message text is shuffled.
     """
+    if events:
+        # An event's name stands in its message as it is, unless it is written with Unicode escapes.
+        logs = logs.where(reduce(operator.or_, (F.col("message").contains(text) for text in (*events, r"\u"))))
     fields = F.col("fields")
     texts = ("event", "request_id", "model_version", "error_type")
     columns = {
@@ -36,8 +43,8 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     return with_json_object(logs, "fields", F.col("message")).select(*logs.columns, *named(columns))
 
 
-def read_parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_logs(spread(read_table(spark, data_dir, "service_logs")))
+def read_parsed_logs(spark: SparkSession, data_dir: str, *events: str) -> DataFrame:
+    return parse_logs(spread(read_table(spark, data_dir, "service_logs")), *events)
 
 
 def is_request_event() -> Column:
@@ -106,4 +113,4 @@ def request_traces(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def service_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each day's finished requests down by outcome and error type."""
-    return daily_outcomes(read_parsed_logs(spark, data_dir))
+    return daily_outcomes(read_parsed_logs(spark, data_dir, *CLOSING_EVENTS))

@@ -66,9 +66,19 @@ def value_positions(frame: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return positioned(counts, keys, [value], "weight")
 
 
+def _value_at(value: str, position: str) -> str:
+    return f"max(CASE WHEN before <= {position} THEN `{value}` END)"
+
+
+def _quantile(value: str, step: int, steps: int) -> str:
+    scaled = f"{step} * (total - 1)"
+    lower, upper = (f"double({_value_at(value, f'({scaled} + {up}) div {steps}')})" for up in (0, steps - 1))
+    return f"{lower} + ({upper} - {lower}) * ({step} * (max(total) - 1) % {steps} / {steps})"
+
+
 def value_at_position(value: str, position: str) -> Column:
     """Aggregate positioned rows to the value at a zero-based position, given as SQL over ``total``."""
-    return F.expr(f"max(CASE WHEN before <= {position} THEN `{value}` END)")
+    return F.expr(_value_at(value, position))
 
 
 def quantile(value: str, step: int, steps: int) -> Column:
@@ -76,12 +86,9 @@ def quantile(value: str, step: int, steps: int) -> Column:
 
     The position is worked out in integers, so a quantile that falls on a value is exactly that value.
     """
-    scaled = f"({step} * (total - 1))"
-    lower = value_at_position(value, f"{scaled} div {steps}").cast("double")
-    upper = value_at_position(value, f"({scaled} + {steps - 1}) div {steps}").cast("double")
-    return lower + (upper - lower) * F.expr(f"{step} * (max(total) - 1) % {steps} / {steps}")
+    return F.expr(_quantile(value, step, steps))
 
 
 def quantile_edges(value: str, steps: int) -> Column:
     """Aggregate positioned rows to the distinct edges of ``steps`` equally filled bins, ends included."""
-    return F.array_distinct(F.array(*(quantile(value, step, steps) for step in range(steps + 1))))
+    return F.expr(f"array_distinct(array({', '.join(_quantile(value, step, steps) for step in range(steps + 1))}))")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.domain import SOURCE_COLUMNS, WEATHER_MEASURES
@@ -12,9 +12,9 @@ from flowgauge.operators.ordering import positioned, quantile
 from flowgauge.readings.features import is_high
 from flowgauge.sources.tables import read_table
 
-# 2**14 registers give distinct counts a standard error under one percent.
-_SKETCH_BITS = 14
-_MEDIAN_ACCURACY = 1000
+# Sketch sizes that give a standard error of 0.8% for distinct counts, and under 0.1% for ranks.
+_VARIETY_BITS = 14
+_RANK_SKETCH_SIZE = 2000
 
 
 def _counts_by_station_and_overall(readings: DataFrame, column: str) -> DataFrame:
@@ -55,21 +55,22 @@ def profile_volumes(readings: DataFrame) -> DataFrame:
 
 def sketch_columns(readings: DataFrame) -> DataFrame:
     """Per source column, the count of present values and estimates of their variety and median."""
-    figures = {}
+    sketches, estimates = {}, {}
     for name in SOURCE_COLUMNS:
-        present = is_present(readings, name)
-        median = F.lit(None)
+        present, count = is_present(readings, name), F.col(f"{name}_count")
+        sketches[f"{name}_count"] = F.count_if(present)
+        sketches[f"{name}_variety"] = F.hll_sketch_agg(F.when(present, F.xxhash64(name)), _VARIETY_BITS)
+        median = F.lit(None).cast("double")
         if name in (*WEATHER_MEASURES, "traffic_volume"):
-            median = F.percentile_approx(F.when(present, F.col(name)), 0.5, _MEDIAN_ACCURACY)
-        sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(name)), _SKETCH_BITS)
-        figures[name] = {
-            "present_count": F.count_if(present),
-            "distinct_estimate": F.hll_sketch_estimate(sketch),
-            "median_estimate": median.cast("double"),
+            values = F.when(present, F.col(name).cast("double"))
+            sketches[f"{name}_ranks"] = F.kll_sketch_agg_double(values, _RANK_SKETCH_SIZE)
+            median = F.when(count > 0, F.kll_sketch_get_quantile_double(f"{name}_ranks", F.lit(0.5)))
+        estimates[name] = {
+            "present_count": count,
+            "distinct_estimate": F.hll_sketch_estimate(f"{name}_variety"),
+            "median_estimate": median,
         }
-    profile = readings.agg(*(F.struct(*named(row)).alias(name) for name, row in figures.items()))
-    rows = {name: {figure: F.col(name)[figure] for figure in row} for name, row in figures.items()}
-    return profile.select(one_row_each("column_name", rows))
+    return readings.agg(*named(sketches)).select(one_row_each("column_name", estimates))
 
 
 def bucket_by_hour(events: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def bucket_by_hour(events: DataFrame) -> DataFrame:
         F.count("value").alias("value_count"),
     )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.sum(F.when(F.col("by_type"), F.col(name)))
 
     commonest_first = F.when(F.col("event_type").isNotNull(), F.struct(-F.col("events"), "event_type"))

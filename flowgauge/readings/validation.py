@@ -28,7 +28,10 @@ def faults(readings: DataFrame) -> dict[str, Column]:
 
 
 def is_valid(readings: DataFrame) -> Column:
-    return ~reduce(operator.or_, faults(readings).values())
+    """Whether a reading has none of the :func:`faults`. Never null."""
+    require_columns(readings, SOURCE_COLUMNS, "The readings table")
+    in_domain = F.expr(f"weather_main IN {KNOWN_WEATHER} AND traffic_volume >= 0")
+    return is_present(readings, *REQUIRED_SOURCE_COLUMNS) & in_domain
 
 
 def invalid_readings(readings: DataFrame) -> DataFrame:

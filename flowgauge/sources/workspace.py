@@ -115,6 +115,9 @@ class Table:
         return None, changes
 
     def _write(self, rows: DataFrame, suffix: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        if partition_by:
+            # Few files per partition, while a huge partition is still written by many tasks.
+            rows = rows.hint("rebalance", *partition_by)
         with self.versions.adding(suffix) as path:
             rows.write.parquet(path, partitionBy=list(partition_by))
         self._schema = rows.schema

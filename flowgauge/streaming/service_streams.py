@@ -10,7 +10,7 @@ from flowgauge.functions.columns import first_name_where
 from flowgauge.learners.store import SavedModel
 from flowgauge.modeling.training import load_or_train
 from flowgauge.monitoring.latency import LATENCY_LIMIT_MS, latency_samples
-from flowgauge.monitoring.logs import STARTED, is_closing, parse_logs
+from flowgauge.monitoring.logs import CLOSING_EVENTS, RESPONDED, STARTED, is_closing, parse_logs
 from flowgauge.serving.requests import rejected_requests, screen
 from flowgauge.serving.scoring import answer_requests
 from flowgauge.session import materialize
@@ -106,7 +106,7 @@ def stream_latency_sla(
     samples, hourly = out.table("latency_samples", ["log_id"]), out.table("hourly_latency", ["hour_start"])
 
     def recount(batch: DataFrame) -> None:
-        arrived = samples.upsert(latency_samples(parse_logs(batch), hour_start(F.col("logged_at")).alias("hour_start")))
+        arrived = samples.upsert(latency_samples(parse_logs(batch, RESPONDED), hour_start(F.col("logged_at")).alias("hour_start")))
         recounted = hourly_latency(_stored_around(samples, arrived, "hour_start"))
         hourly.upsert(recounted.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi"))
 
@@ -129,6 +129,6 @@ def stream_unanswered_requests(
             changed, matters = changed.join(standing, "request_id", "left"), matters | F.col("standing")
         alerts.upsert(changed.where(matters).drop("standing"))
 
-    logs = parse_logs(table_stream(out, data_dir, "service_logs", batches))
+    logs = parse_logs(table_stream(out, data_dir, "service_logs", batches), STARTED, *CLOSING_EVENTS)
     catch_up(request_states(logs), out, "request_alerts", update)
     return alerts.read().dropna(subset="alert")

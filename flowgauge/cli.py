@@ -28,6 +28,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     audits.preprocess_report,
     audits.lag_alignment_audit,
     deliveries.ingest_raw_files,
+    deliveries.delivered_features,
     deliveries.read_raw_csv,
     deliveries.csv_schema_check,
     features.preprocess_features,

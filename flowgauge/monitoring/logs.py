@@ -105,8 +105,9 @@ def daily_outcomes(parsed: DataFrame) -> DataFrame:
 
 def request_traces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Piece each request together from its log lines, and set aside the lines that are no events."""
-    parsed = read_parsed_logs(spark, data_dir)
-    other_lines = parsed.where(~is_request_event()).select("log_id", "pod", "logged_at", "message")
+    unless_event = F.when(~is_request_event(), F.col("message"))
+    parsed = materialize(read_parsed_logs(spark, data_dir).withColumn("message", unless_event))
+    other_lines = parsed.dropna(subset="message").select("log_id", "pod", "logged_at", "message")
     Workspace(spark, out_dir).table("other_log_lines").replace(other_lines.distinct())
     return trace_requests(parsed)
 

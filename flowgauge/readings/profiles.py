@@ -10,7 +10,7 @@ from flowgauge.functions.clock import hour_start
 from flowgauge.functions.columns import either, finite, is_present, named, one_row_each
 from flowgauge.operators.ordering import positioned, quantile
 from flowgauge.readings.features import is_high
-from flowgauge.sources.tables import read_table
+from flowgauge.sources.tables import read_table, small_table
 
 # Sketch sizes that give a standard error of 0.8% for distinct counts, and under 0.1% for ranks.
 _VARIETY_BITS = 14
@@ -19,38 +19,32 @@ _RANK_SKETCH_SIZE = 2000
 
 def _counts_by_station_and_overall(readings: DataFrame, column: str) -> DataFrame:
     """The ``weight`` of each value per station, and over all stations under a null station."""
-    by_station = readings.groupBy("station_id", column).count()
-    scopes = F.explode(F.array("station_id", F.lit(None))).alias("station_id")
-    both = by_station.select(scopes, column, "count")
-    return both.groupBy("station_id", column).agg(F.sum("count").alias("weight"))
+    sets = [["station_id", column], [column]]
+    return readings.groupingSets(sets, "station_id", column).agg(F.count("*").alias("weight"))
 
 
 def profile_volumes(readings: DataFrame) -> DataFrame:
     """Class counts, volume statistics and weather values per station and, under null, overall."""
     volume, weight = F.col("traffic_volume"), F.col("weight")
     volume_counts = _counts_by_station_and_overall(readings.where(volume.isNotNull()), "traffic_volume")
-    volumes = (
-        positioned(volume_counts, ["station_id"], ["traffic_volume"], "weight")
-        .groupBy(F.col("station_id").alias("measured_station"))
+    volumes = positioned(volume_counts, ["station_id"], ["traffic_volume"], "weight")
+    weather = _counts_by_station_and_overall(readings, "weather_main").withColumnRenamed("weight", "rows")
+    overall_even_if_empty = small_table(readings.sparkSession, [{"rows": 0}], "rows BIGINT")
+    return (
+        volumes.unionByName(weather, allowMissingColumns=True)
+        .unionByName(overall_even_if_empty, allowMissingColumns=True)
+        .groupBy("station_id")
         .agg(
-            F.sum(either(is_high(), 0, weight)).alias("normal_rows"),
+            F.sum("rows").alias("row_count"),
+            F.sum(either(~is_high(), weight, 0)).alias("normal_rows"),
             F.sum(either(is_high(), weight, 0)).alias("high_rows"),
             F.min(volume).alias("volume_min"),
             F.max(volume).alias("volume_max"),
             (F.sum(volume.cast("double") * weight) / F.sum(weight)).alias("volume_mean"),
             quantile("traffic_volume", 1, 2).alias("volume_median"),
+            F.sort_array(F.collect_list("weather_main")).alias("weather_values"),
         )
     )
-    weather = (
-        _counts_by_station_and_overall(readings, "weather_main")
-        .groupBy("station_id")
-        .agg(F.sum(weight).alias("row_count"), F.sort_array(F.collect_list("weather_main")).alias("weather_values"))
-    )
-    return (
-        weather.join(volumes, F.col("station_id").eqNullSafe(F.col("measured_station")), "left")
-        .select("station_id", "row_count", *volumes.columns[1:], "weather_values")
-        .fillna(0, ["normal_rows", "high_rows"])
-    )
 
 
 def sketch_columns(readings: DataFrame) -> DataFrame:

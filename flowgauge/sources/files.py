@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,6 +46,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def count_inputs(frame: DataFrame) -> int:
+    """How many files ``frame`` reads. ``inputFiles`` would fetch a huge table's paths one call at a time."""
+    return len(frame._jdf.inputFiles())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file; fails if it exists."""
     system, location = _locate(spark, path)

@@ -92,10 +92,10 @@ def spread(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = frame.inputFiles()
-    if 0 < len(paths) < cores and sum(files.size(spark, unquote(p)) for p in paths) < cores * _ROW_GROUP_BYTES:
-        return frame.repartition(cores)
-    return frame
+    if not 0 < files.count_inputs(frame) < cores:
+        return frame
+    stored_bytes = sum(files.size(spark, unquote(path)) for path in frame.inputFiles())
+    return frame.repartition(cores) if stored_bytes < cores * _ROW_GROUP_BYTES else frame
 
 
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

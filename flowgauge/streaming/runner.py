@@ -7,9 +7,10 @@ so a replayed batch changes nothing that it had already written.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.sources import files
 from flowgauge.sources.tables import declared_schema, read_table, table_path
@@ -17,6 +18,7 @@ from flowgauge.sources.workspace import Workspace
 
 BATCHES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _MOST_FILES_PER_BATCH = 1000
 _SMALLEST_FILE_BYTES = 1 << 18
 _LARGEST_FILE_BYTES = 128 << 20
@@ -37,10 +39,21 @@ def table_stream(out: Workspace, data_dir: str, name: str, batches: int = BATCHE
             busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
             inbox.replace(table.repartition(batches * math.ceil(max(busy_cores, batch_bytes / _LARGEST_FILE_BYTES))))
         table, folder = inbox.read(), inbox.versions.newest()
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), _MOST_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(files.count_inputs(table) / batches), _MOST_FILES_PER_BATCH)
     return spark.readStream.schema(declared_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, where it may outgrow memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def catch_up(stream: DataFrame, out: Workspace, name: str, handle: Callable[[DataFrame], object]) -> None:
     """Pass every batch that the checkpoint ``name`` has not seen to ``handle``, then stop.
 

@@ -18,11 +18,27 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flowgauge.plans.run import SAMPLE_FEATURES
 from flowgauge.sources.tables import declared_schema, read_table
 from flowgauge.sources.workspace import Workspace
 
 START = datetime(2024, 1, 1)
+SAMPLE_FEATURES = {
+    "temp": 281.5,
+    "rain_1h": 0.4,
+    "snow_1h": 0,
+    "clouds_all": 75,
+    "hour": 17,
+    "month": 4,
+    "day_of_week": 3,
+    "is_weekend": 0,
+    "is_holiday": 0,
+    "weather_main": "Rain",
+    "lag_1h_volume": 5600,
+    "lag_24h_volume": 5750,
+    "lag_168h_volume": 5900,
+    "rolling_3h_volume": 5100,
+    "rolling_24h_volume": 3450,
+}
 
 
 def hour(count: float) -> datetime:

@@ -145,6 +145,8 @@ FAILURES = {
     continuous.training_cycle: "NOT promoted",
 }
 
+_OUT_DIR_HINT = "folder for the model, tables and reports; default: a new one under spark.checkpoint.dir"
+
 
 def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     description = inspect.getdoc(job)
@@ -154,11 +156,11 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if isinstance(default, bool):
-            command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction, help=f"default: {default}")
-        elif default is None:
-            command.add_argument(flag)
+            reading = {"action": argparse.BooleanOptionalAction}
         else:
-            command.add_argument(flag, default=default, type=type(default), help=f"default: {default}")
+            reading = {"type": str if default is None else type(default)}
+        hint = _OUT_DIR_HINT if name == "out_dir" else f"default: {default}"
+        command.add_argument(flag, default=default, help=hint, **reading)
     command.add_argument("--save-to", metavar="FOLDER", help="store the whole result there as a table")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="result rows to print; default: 20")
     if job in FAILURES:

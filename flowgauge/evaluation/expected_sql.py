@@ -86,7 +86,8 @@ constant AS (SELECT run_id, label, majority_class AS prediction, score FROM {_TE
 SELECT run_id, majority_class, m.accuracy, m.f1_weighted, b.accuracy AS baseline_accuracy,
     b.f1_weighted AS baseline_f1_weighted, m.accuracy - b.accuracy AS accuracy_gain,
     m.f1_weighted - b.f1_weighted AS f1_weighted_gain
-FROM majority JOIN {_metrics(_TEST, "run_id")} m USING (run_id) JOIN {_metrics("constant", "run_id")} b USING (run_id)"""
+FROM majority JOIN {_metrics(_TEST, "run_id")} m USING (run_id)
+JOIN {_metrics("constant", "run_id")} b USING (run_id)"""
 
 _GATE_CHECKS = {
     "accuracy_above_minimum": "t.accuracy >= lowest",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def wall_time(moment: datetime | None) -> Column:
     """A zoneless literal; ``lit`` would read the value in the local time zone."""
     return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -141,9 +141,12 @@ class Booster:
         if upcoming * self.settings.trees_per_pass < self.settings.max_iter:
             self.cohorts[upcoming] = []
 
-    def _histograms(self, number: int, levels: list, block: Block, answers: Answers, per_cell: np.ndarray) -> np.ndarray:
+    def _histograms(
+        self, number: int, levels: list, block: Block, answers: Answers, per_cell: np.ndarray
+    ) -> np.ndarray:
         """Slope and curvature by node and cell, each record counting for the tree whose lot it drew."""
         trees = self.settings.trees_per_pass
+        # A multiplicative hash with another odd factor for each cohort deals the lots anew.
         shuffled = block.draws * np.uint32(pow(0x9E3779B1, number + 1, 1 << 32))
         nodes = (shuffled >> 16).astype(np.intp) % trees
         for questions in levels:

@@ -112,7 +112,9 @@ class Holdout:
     score_on: Column
 
 
-def score_held_out(records: DataFrame, holdouts: Mapping[int | str, Holdout], recipes: Mapping[str, Recipe]) -> DataFrame:
+def score_held_out(
+    records: DataFrame, holdouts: Mapping[int | str, Holdout], recipes: Mapping[str, Recipe]
+) -> DataFrame:
     """Fit every recipe for every holdout, and score the records that the holdout kept from it.
 
     Adds ``holdout`` and ``candidate`` (the keys of the two mappings), ``score`` and ``prediction``.

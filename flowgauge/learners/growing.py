@@ -171,7 +171,9 @@ def _finish_in_place(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int,
             grower = copy.deepcopy(growers[fit])
             held = [(block, Answers(grower.grid, block.cells)) for _, block in own]
             while not grower.done:
-                grower.advance(_add_up((fit, grower.summarize(*block)) for block in held)[fit])
+                grower.advance(_add_up((fit, grower.summarize(block, answers)) for block, answers in held)[fit])
+                for block, answers in held:
+                    block.settle(fit, grower.finished_trees(), answers)
             yield from _sum_rows({fit: grower.model()})
 
     by_fit = blocks.select(F.explode("fits").alias("fit"), "content").repartitionById(len(growers), "fit")
@@ -244,8 +246,8 @@ def _settle(finished: dict[int, tuple[Grid, Forest]], batches: Iterator[pa.Recor
     for block in _blocks(batches):
         if fits := [fit for fit in block.fits if fit in finished]:
             answers = Answers(finished[fits[0]][0], block.cells)
-            forests = {fit: finished[fit][1] for fit in fits}
-            block.settled = {fit: (trees.trees, block.total(fit, trees, answers)) for fit, trees in forests.items()}
+            for fit in fits:
+                block.settle(fit, finished[fit][1], answers)
         yield _block_row(block)
 
 

@@ -86,7 +86,8 @@ def shapley_values(model: TreeModel, records: DataFrame) -> DataFrame:
             for tree in trees:
                 tree.add_to(values, answers)
             lists = pa.FixedSizeListArray.from_arrays(values.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
-            yield pa.record_batch({"record_id": batch["record_id"], "probability": model.chance(answers), "values": lists})
+            chances = model.chance(answers)
+            yield pa.record_batch({"record_id": batch["record_id"], "probability": chances, "values": lists})
 
     inputs = records.select("record_id", *GRID_FEATURES)
     return inputs.mapInArrow(explain, "record_id BIGINT, probability DOUBLE, values ARRAY<DOUBLE>")

@@ -55,8 +55,9 @@ class Grid:
     def cells(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """Features by records: the cell of each value, from the columns ``GRID_FEATURES``."""
         *numbers, weather = columns
-        scales = zip(numbers, self.upper_edges, self.encoder.means, self.encoder.deviations)
-        bins = [np.searchsorted(edges, (np.asarray(x, float) - mean) / deviation) for x, edges, mean, deviation in scales]
+        scales = zip(numbers, self.encoder.means, self.encoder.deviations)
+        standardized = ((np.asarray(values, float) - mean) / deviation for values, mean, deviation in scales)
+        bins = list(map(np.searchsorted, self.upper_edges, standardized))
         learned = pc.index_in(weather, pa.array(self.encoder.categories, weather.type))
         bins.append(learned.fill_null(len(self.encoder.categories)).to_numpy())
         return (np.stack(bins) + self.starts[:, None]).astype(np.uint16)
@@ -205,6 +206,10 @@ class Block:
         counted, total = self.settled.get(fit, (0, 0.0))
         return total + forest.part(counted, forest.trees).total(answers)
 
+    def settle(self, fit: int, forest: Forest | None, answers: Answers) -> None:
+        if forest is not None:
+            self.settled[fit] = forest.trees, self.total(fit, forest, answers)
+
 
 def balancing_weights(class_rows: Sequence[int]) -> np.ndarray:
     """The weight of a record of each class that gives the classes present equal totals."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import asdict
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +20,7 @@ from flowgauge.domain import (
     TUNED_MODEL,
     VOTING_MODEL,
 )
+from flowgauge.functions.clock import utc_now
 from flowgauge.learners.boosting import BoostedTrees
 from flowgauge.learners.classifiers import Classifier, Recipe, SoftVoting, fit, predict
 from flowgauge.learners.store import SavedModel, load_model, save_model
@@ -82,7 +82,7 @@ def train(records: DataFrame, out: Workspace, split: Strata | None = None, versi
         "high_traffic_volume": HIGH_TRAFFIC_VOLUME,
         "class_names": list(CLASS_NAMES),
         "data_hash": content["fingerprint"],
-        "trained_at": datetime.now(UTC).isoformat(),
+        "trained_at": utc_now().isoformat(),
         "selected_model": describe_choice(model_name, recipe),
         "split": split_counts(split),
         "split_rule": asdict(split),
@@ -117,7 +117,9 @@ def predictions_by_split(classifier: Classifier, assigned: DataFrame) -> DataFra
     return predict(classifier, spread(assigned)).select("record_id", "label", "split_name", "probability", "prediction")
 
 
-def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION) -> DataFrame:
+def train_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION
+) -> DataFrame:
     """Fit the final classifier on the train and validation sets, save it, and score every record with it."""
     records = read_usable(spark, data_dir)
     model = train(records, model_workspace(spark, data_dir, out_dir), version=version)

@@ -35,6 +35,7 @@ def compare_categories(records: DataFrame, features: Sequence[str] = CATEGORY_FE
 
     expected = F.coalesce("expected", F.lit(0.0))
     term_if_lacking = psi_term(expected, F.lit(0.0))
+    # One row per feature, and so safe to broadcast.
     per_feature = reference.groupBy("feature").agg(
         F.count("*").alias("known_values"), F.sum(term_if_lacking).alias("psi_if_all_lacking")
     )
@@ -50,6 +51,7 @@ def compare_categories(records: DataFrame, features: Sequence[str] = CATEGORY_FE
         )
     )
     index = F.col("psi_if_all_lacking") + F.col("correction")
+    # Rounding can leave a batch that equals the reference a hair below zero.
     index = either(index < 0, 0.0, index)
     return per_batch.join(F.broadcast(per_feature), "feature", "left").select(
         *keys,

@@ -9,14 +9,14 @@ from flowgauge.domain import CLASS_NAMES, FEATURES, TARGET, TASK_TYPE
 from flowgauge.functions.columns import either, first_name_where, is_true
 from flowgauge.functions.json_values import boolean_at, number_at, string_at, value_at, with_json_object
 from flowgauge.session import materialize
-from flowgauge.sources.tables import read_table
+from flowgauge.sources.tables import read_table, spread
 from flowgauge.sources.workspace import Workspace
 
 _HTTP_OK = 200
 
 
 def _with_answers(probes: DataFrame) -> DataFrame:
-    with_health = with_json_object(probes, "health", F.col("health_body"))
+    with_health = with_json_object(spread(probes), "health", F.col("health_body"))
     return with_json_object(with_health, "answer", F.col("predict_body"))
 
 

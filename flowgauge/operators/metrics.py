@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.columns import finite, is_finite, named, ratio
+from flowgauge.functions.columns import finite, is_finite, ratio
 from flowgauge.operators.ordering import SLICE, sliced, sum_before
 
 # The label and prediction behind each cell of the confusion matrix.

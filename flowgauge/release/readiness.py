@@ -81,10 +81,9 @@ def _deployment() -> dict[str, Column]:
 
 def cover_revisions(workflow_runs: DataFrame) -> DataFrame:
     """Per revision, the expected workflows that are missing or unsuccessful."""
-    needed = workflow_runs.drop("trigger_event")
-    return _results(latest_workflow_runs(needed)).select(
-        "commit_sha", *named(_shortfalls(EXPECTED_WORKFLOWS)), _all_succeeded(EXPECTED_WORKFLOWS).alias("all_successful")
-    )
+    results = _results(latest_workflow_runs(workflow_runs.drop("trigger_event")))
+    verdict = _all_succeeded(EXPECTED_WORKFLOWS).alias("all_successful")
+    return results.select("commit_sha", *named(_shortfalls(EXPECTED_WORKFLOWS)), verdict)
 
 
 def check_deployment(runs: DataFrame, workflow_runs: DataFrame) -> DataFrame:

@@ -55,8 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def application_folder(spark: SparkSession) -> str:
     """This Spark application's own part of the shared folder."""
-    shared_folder(spark)
-    return f"{spark.sparkContext.getCheckpointDir()}/flowgauge"
+    return f"{shared_folder(spark)}/flowgauge-{spark.sparkContext.applicationId}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

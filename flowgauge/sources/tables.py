@@ -53,6 +53,7 @@ SCHEMAS = {
         event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING""",
 }
 
+_LEAST_BYTES_PER_TASK = 48 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -88,14 +89,15 @@ def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row.
 
     A Parquet row group is read by one task, so a few small files would leave most cores idle.
-    An input that is large enough to occupy every core is not shuffled.
+    An input that is large enough to occupy every core is not shuffled, and neither is a tiny one.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if not 0 < files.count_inputs(frame) < cores:
         return frame
     stored_bytes = sum(files.size(spark, unquote(path)) for path in frame.inputFiles())
-    return frame.repartition(cores) if stored_bytes < cores * _ROW_GROUP_BYTES else frame
+    tasks = min(cores, stored_bytes // _LEAST_BYTES_PER_TASK)
+    return frame.repartition(tasks) if tasks > 1 and stored_bytes < cores * _ROW_GROUP_BYTES else frame
 
 
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

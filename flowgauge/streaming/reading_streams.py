@@ -77,5 +77,6 @@ def stream_next_hour_features(
         stations.upsert(next_hour_rows(volumes))
 
     readings = table_stream(out, data_dir, "traffic_readings", batches)
-    catch_up(readings.where(is_valid(readings)).select("station_id", *_RECENT_FIELDS), out, "next_hour_features", update)
+    valid = readings.where(is_valid(readings)).select("station_id", *_RECENT_FIELDS)
+    catch_up(valid, out, "next_hour_features", update)
     return stations.read().select("station_id", "next_hour", *HISTORY_FEATURES)

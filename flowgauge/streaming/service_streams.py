@@ -106,7 +106,8 @@ def stream_latency_sla(
     samples, hourly = out.table("latency_samples", ["log_id"]), out.table("hourly_latency", ["hour_start"])
 
     def recount(batch: DataFrame) -> None:
-        arrived = samples.upsert(latency_samples(parse_logs(batch, RESPONDED), hour_start(F.col("logged_at")).alias("hour_start")))
+        hour = hour_start(F.col("logged_at")).alias("hour_start")
+        arrived = samples.upsert(latency_samples(parse_logs(batch, RESPONDED), hour))
         recounted = hourly_latency(_stored_around(samples, arrived, "hour_start"))
         hourly.upsert(recounted.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi"))
 

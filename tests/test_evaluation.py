@@ -66,7 +66,7 @@ def test_figures_of_a_known_confusion_matrix(spark, runs_dir, tmp_path):
     assert [round(figure, 4) for figure in balance[1:5]] == [0.9758, 0.0016, 0.0055, 0.0035]
     worth = by_key(value.cost_benefit_report(spark, runs_dir, tmp_path), "run_id")[1]
     assert (worth.model_value, worth.majority_value, worth.incremental_value) == (21804, -6770, 28574)
-    assert any(line.startswith("Run 1 earns 21804") for line in report_lines(spark, tmp_path, "cost_benefit_summary.txt"))
+    assert any("Run 1 earns 21804" in line for line in report_lines(spark, tmp_path, "cost_benefit_summary.txt"))
 
 
 def test_gate_accepts_figures_on_the_bound_and_fails_checks_without_figures(spark, runs_dir, tmp_path):
@@ -86,6 +86,7 @@ def test_trials_within_the_tolerance_share_a_rank(spark, many_tasks, tmp_path):
     shared = {"run_id": 1, "stage": "search", "fold": 1, "params": {"max_iter": 10, "learning_rate": 0.5}}
     rows = [{"score_id": n, "candidate": name, "f1_macro": f1, **shared} for n, (name, f1) in enumerate(fits)]
     ranked = trials.search_trial_ranking(spark, write_table(tmp_path, "search_scores", rows), tmp_path / "out")
-    assert {row.candidate: row.trial_rank for row in ranked.collect()} == {"a": 2, "b": 1, "c": 1, "d": 4, "e": 4, "f": 6}
+    ranks = {row.candidate: row.trial_rank for row in ranked.collect()}
+    assert ranks == {"a": 2, "b": 1, "c": 1, "d": 4, "e": 4, "f": 6}
     params = '"{""class_weight"":null,""l2_regularization"":null,""learning_rate"":0.5,""max_iter"":10,'
     assert sum(params in line for line in report_lines(spark, tmp_path / "out", "search_trials.csv")) == 6

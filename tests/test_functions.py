@@ -14,7 +14,8 @@ def texts(spark, values):
 def test_only_text_that_is_one_json_value_parses(spark):
     valid = ['{"a": 1}', ' \r\n{"a": 1, "a": 2}\n', "[]", "null", '"x"', "12"]
     # Broken on purpose, made up for this test.
-    broken = [None, "", " ", '{"a": 1} x', '{"a": 1}]', '{"a": 1}{}', "1, 2", "1, 2]", "{'a': 1}", '{"a": NaN}', '{"a":']
+    broken = [None, "", " ", '{"a": 1} x', '{"a": 1}]', '{"a": 1}{}', "1, 2", "1, 2]"]
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a":']
     parsed = json_values.with_json(texts(spark, valid + broken), "document", F.col("text"))
     assert [row.text for row in parsed.where("document IS NOT NULL").select("text").collect()] == valid
 
@@ -50,4 +51,4 @@ def test_the_clock_knows_no_daylight_saving(spark):
     skipped_in_session_zone = datetime(2024, 3, 10, 2, 30, 0, 7)
     time = F.col("time")
     row = spark.createDataFrame([(skipped_in_session_zone,)], "time TIMESTAMP_NTZ")
-    assert tuple(row.select(hour_start(time), epoch_micros(time)).first()) == (datetime(2024, 3, 10, 2), 1710037800000007)
+    assert row.select(hour_start(time), epoch_micros(time)).first() == (datetime(2024, 3, 10, 2), 1710037800000007)

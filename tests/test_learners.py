@@ -1,7 +1,7 @@
 """The learners against independent calculations, on records that the tests draw themselves."""
 
 import math
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,7 @@ def walk(model, cells, tree: int, known=GRID_FEATURES, depth: int = 0, node: int
         yes = cells[column] == question if GRID_FEATURES[column] == "weather_main" else cells[column] >= question
         return walk(model, cells, tree, known, depth + 1, 2 * node + int(yes))
     covers = forest.covers.reshape(forest.trees << (depth + 1), -1).sum(axis=1)[2 * node : 2 * node + 2]
-    return sum(covers[way] * walk(model, cells, tree, known, depth + 1, 2 * node + way) for way in (0, 1)) / covers.sum()
+    return np.average([walk(model, cells, tree, known, depth + 1, 2 * node + way) for way in (0, 1)], weights=covers)
 
 
 def cells_of(model, row: dict) -> np.ndarray:
@@ -93,9 +93,18 @@ def test_limits_on_trees_and_leaves_hold(models):
     assert models[0][1].forest.trees == 20
 
 
-def test_models_are_identical_however_the_work_is_divided(records, models, monkeypatch):
+def test_models_are_identical_however_the_work_is_divided_and_when_caches_are_lost(spark, records, models, monkeypatch):
+    one_pass, passes = growing._one_pass, count(1)
+
+    def pass_after_losing_executors(*arguments):
+        if next(passes) == 8:
+            spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(growing, "_one_pass", pass_after_losing_executors)
     monkeypatch.setattr(growing, "_FAN_IN", 3)
     divided = growing.grow(records.repartition(3), samples(), RECIPES, undivided_records=0, records_per_task=450)
+    assert next(passes) > 8
     for whole, parts in zip(sum(models, []), sum(divided, [])):
         assert np.array_equal(whole.forest.values, parts.forest.values)
         assert np.array_equal(np.concatenate(whole.forest.levels), np.concatenate(parts.forest.levels))

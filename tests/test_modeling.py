@@ -66,7 +66,8 @@ def test_split_sizes_are_exact(normal, high):
 
 
 def test_folds_are_even_in_total_and_by_class(spark, tmp_path):
-    rows = [record(n, high_traffic=int(n < 13)) for n in range(31)] + [record(99, high_traffic=2), record(98, hour=None)]
+    rows = [record(n, high_traffic=int(n < 13)) for n in range(31)]
+    rows += [record(99, high_traffic=2), record(98, hour=None)]
     folds = splits.stratified_folds(spark, write_table(tmp_path, "feature_records", rows)).collect()
     for labels, expected in [((0,), [3, 3, 4, 4, 4]), ((1,), [2, 2, 3, 3, 3]), ((0, 1), [6, 6, 6, 6, 7])]:
         assert sorted(Counter(row.fold for row in folds if row.label in labels).values()) == expected
@@ -87,7 +88,8 @@ def test_the_model_beats_the_rule_and_records_its_split(spark, data_dir, out_dir
     assert accuracy(row for row in trained.values() if row.split_name == "test") > rule_accuracy
     assert {row[:3] for row in trained.values()} == set(map(tuple, splits.stratified_split(spark, data_dir).collect()))
     card = Workspace(spark, out_dir).read_document("train_metadata.json")
-    assert {name: part["rows"] for name, part in card["split"].items()} == Counter(r.split_name for r in trained.values())
+    sizes = {name: part["rows"] for name, part in card["split"].items()}
+    assert sizes == Counter(row.split_name for row in trained.values())
 
 
 def test_test_records_and_row_order_influence_nothing(spark, table, trained, tmp_path):
@@ -143,7 +145,7 @@ def test_evaluation_counts_the_saved_models_test_predictions(spark, data_dir, ou
     assert summary.cv_f1_mean > 0.9 and not any(name.endswith("above_minimum") for name in summary.failed_checks)
 
     out, names = Workspace(spark, out_dir), ("latest_metrics", "model_metadata", "quality_gate_report")
-    saved = ({"run_id": 1, "report_name": name, "body": json.dumps(out.read_document(f"{name}.json"))} for name in names)
+    saved = ({"run_id": 1, "report_name": n, "body": json.dumps(out.read_document(f"{n}.json"))} for n in names)
     assert cross_check(table_of(spark, tmp_path, "report_files", saved)).first().consistent
 
 

@@ -113,7 +113,8 @@ def test_clock_lookback_crosses_segments(spark, series_rows):
     frame = spark.createDataFrame(series_rows, "key INT, time TIMESTAMP_NTZ, value BIGINT")
 
     def columns(window):
-        return {"lag": F.max("value").over(hours_earlier(window, 40)), "n": F.count("*").over(previous_hours(window, 40))}
+        lag = F.max("value").over(hours_earlier(window, 40))
+        return {"lag": lag, "rows": F.count("*").over(previous_hours(window, 40))}
 
     expected = []
     for row in series_rows:

@@ -15,6 +15,7 @@ from flowgauge.learners.extra_trees import ExtraTrees
 from flowgauge.learners.growing import grow
 from flowgauge.learners.mllib import Logistic, RandomForest
 from flowgauge.session import concurrently
+from flowgauge.sources.tables import spread
 
 
 class Classifier(Protocol):
@@ -122,7 +123,7 @@ def score_held_out(
     fitted = fit_all(records, [holdout.fit_on for holdout in holdouts.values()], list(recipes.values()))
     parts = []
     for (name, holdout), models in zip(holdouts.items(), fitted):
-        scored = records.where(holdout.score_on).withColumn("holdout", F.lit(name))
+        scored = spread(records.where(holdout.score_on), 1 / len(holdouts)).withColumn("holdout", F.lit(name))
         for candidate, model in zip(recipes, models):
             scored = model.score(scored, {candidate: {}})
         parts.append(scored)

@@ -14,8 +14,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import starmap
 from typing import Any, Protocol
 
 import numpy as np
@@ -30,13 +29,14 @@ from flowgauge.learners.encoding import Encoder, learn_encoders
 from flowgauge.learners.trees import GRID_FEATURES, Answers, Block, Forest, Grid, TreeModel
 from flowgauge.operators.feature_values import all_values
 from flowgauge.session import concurrently, materialize, ship_package
+from flowgauge.sources.tables import spread
 
 BINS_PER_FEATURE = 64
 
-# This many binned records take a megabyte, less than their sums would, so they aren't worth dividing.
-UNDIVIDED_RECORDS = 30_000
-# The most records that a task holds, which keeps its part of a pass to a few seconds per fit.
-RECORDS_PER_TASK = 2_000_000
+# A block of this many binned records takes a megabyte, less than its sums, so it isn't worth dividing.
+BLOCK_RECORDS = 30_000
+# Up to this size the records are dealt out to the cores. A larger input is binned where it is read.
+DEALT_RECORDS_PER_CORE = 2_000_000
 
 # Records times fits that a task should have, to outweigh sending its sums.
 _LEAST_WORK_PER_TASK = 15_000
@@ -79,8 +79,8 @@ def grow(
     records: DataFrame,
     samples: Sequence[Column],
     recipes: Sequence[TreeRecipe],
-    undivided_records: int = UNDIVIDED_RECORDS,
-    records_per_task: int = RECORDS_PER_TASK,
+    block_records: int = BLOCK_RECORDS,
+    dealt_records_per_core: int = DEALT_RECORDS_PER_CORE,
 ) -> list[list[TreeModel]]:
     """Fit every recipe on every sample, and return the models by sample and recipe.
 
@@ -92,7 +92,7 @@ def grow(
     ship_package(spark)
     memberships = F.array(*(F.when(condition, number) for number, condition in enumerate(samples)))
     draw = F.xxhash64(F.lit(f"trees:{SEED}"), "record_id").alias("draw")
-    rows = records.select(F.explode(memberships).alias("sample"), "label", draw, *GRID_FEATURES)
+    rows = spread(records).select(F.explode(memberships).alias("sample"), "label", draw, *GRID_FEATURES)
     rows = rows.where(F.col("sample").isNotNull())
     encoders, slots = concurrently(spark, lambda: learn_encoders(rows, len(samples)), lambda: _count_slots(rows))
     if len(encoders) < len(samples):
@@ -101,19 +101,20 @@ def grow(
     growers, sizes = {}, []
     for sample, encoder in sorted(encoders.items()):
         grid = _grid(encoder, [slots[sample, number] for number in range(len(NUMERIC_FEATURES))])
-        total, high = (int(count) for count in slots[sample, 0][:, 1:].sum(axis=0))
-        sizes.append(total)
+        size, high = (int(count) for count in slots[sample, 0][:, 1:].sum(axis=0))
+        sizes.append(size)
         for recipe in recipes:
-            growers[len(growers)] = recipe.start(len(growers), grid, [total - high, high])
+            growers[len(growers)] = recipe.start(len(growers), grid, [size - high, high])
 
     fits = [range(sample * len(recipes), (sample + 1) * len(recipes)) for sample in range(len(samples))]
     layout = [(growers[own[0]].grid, own) for own in fits]
-    if max(sizes) <= undivided_records:
-        models = _finish_in_place(_pack(rows, len(samples), layout), growers)
+    cores, total = spark.sparkContext.defaultParallelism, sum(sizes)
+    if max(sizes) <= block_records:
+        models = _finish_in_place(_pack(_deal(rows, len(samples), len(samples)), layout, block_records), growers)
     else:
-        busy_cores = min(spark.sparkContext.defaultParallelism, sum(sizes) * len(recipes) / _LEAST_WORK_PER_TASK)
-        tasks = math.ceil(max(busy_cores, sum(sizes) / records_per_task))
-        models = _run_passes(_pack(rows, tasks, layout), tasks, growers)
+        if total <= cores * dealt_records_per_core:
+            rows = _deal(rows, len(samples), min(cores, math.ceil(total * len(recipes) / _LEAST_WORK_PER_TASK)))
+        models = _run_passes(_pack(rows, layout, block_records), growers)
     return [[models[fit] for fit in own] for own in fits]
 
 
@@ -148,42 +149,53 @@ def _grid(encoder: Encoder, slots_by_feature: Sequence[np.ndarray]) -> Grid:
     return Grid(encoder, upper_edges)
 
 
-def _pack(rows: DataFrame, tasks: int, samples: Sequence[tuple[Grid, range]]) -> DataFrame:
-    """Deal the rows evenly to ``tasks`` partitions, each holding few samples, and bin them into blocks."""
+def _deal(rows: DataFrame, samples: int, tasks: int) -> DataFrame:
+    """Divide the rows evenly among ``tasks`` partitions, so that each serves few samples and sends few sums."""
+    position = F.col("sample") * tasks + F.pmod(F.shiftright("draw", 32), tasks)
+    return rows.repartitionById(tasks, (position / samples).cast("int"))
+
+
+def _pack(rows: DataFrame, samples: Sequence[tuple[Grid, range]], block_records: int) -> DataFrame:
+    """Bin each partition's rows into blocks, by the grid of their sample."""
+
+    def block_of(sample: int, pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+        (grid, fits), own = samples[sample], pa.concat_batches(pieces)
+        labels, draws = own["label"].to_numpy().astype(np.uint8), own["draw"].to_numpy().astype(np.uint32)
+        return _block_row(Block(fits, grid.cells(own.select(GRID_FEATURES).columns), labels, draws))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = defaultdict(list)
         for batch in batches:
             for sample in pc.unique(batch["sample"]).to_pylist():
-                (grid, fits), own = samples[sample], batch.filter(pc.equal(batch["sample"], sample))
-                labels, draws = own["label"].to_numpy().astype(np.uint8), own["draw"].to_numpy().astype(np.uint32)
-                yield _block_row(Block(fits, grid.cells(own.select(GRID_FEATURES).columns), labels, draws))
+                waiting[sample].append(batch.filter(pc.equal(batch["sample"], sample)))
+                if sum(map(len, waiting[sample])) >= block_records:
+                    yield block_of(sample, waiting.pop(sample))
+        yield from starmap(block_of, waiting.items())
 
-    position = F.col("sample") * tasks + F.pmod(F.shiftright("draw", 32), tasks)
-    dealt = rows.repartitionById(tasks, (position / len(samples)).cast("int"))
-    return dealt.sortWithinPartitions("sample").mapInArrow(pack, _BLOCKS)
+    return rows.mapInArrow(pack, _BLOCKS)
 
 
 def _finish_in_place(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
-    """Run all passes of fits whose records are undivided, and so have no sums to exchange, in one job."""
+    """Run all passes in one job when each fit has a single block, and so no sums to exchange."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, own in groupby(_contents(batches), key=itemgetter(0)):
+        for fit, block in _contents(batches):
             grower = copy.deepcopy(growers[fit])
-            held = [(block, Answers(grower.grid, block.cells)) for _, block in own]
+            answers = Answers(grower.grid, block.cells)
             while not grower.done:
-                grower.advance(_add_up((fit, grower.summarize(block, answers)) for block, answers in held)[fit])
-                for block, answers in held:
-                    block.settle(fit, grower.finished_trees(), answers)
+                grower.advance(grower.summarize(block, answers))
+                block.settle(fit, grower.finished_trees(), answers)
             yield from _sum_rows({fit: grower.model()})
 
     by_fit = blocks.select(F.explode("fits").alias("fit"), "content").repartitionById(len(growers), "fit")
     return dict(_contents(by_fit.mapInArrow(finish, _SUMS).toArrow().to_batches()))
 
 
-def _run_passes(blocks: DataFrame, tasks: int, growers: dict[int, Grower]) -> dict[int, TreeModel]:
+def _run_passes(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
     """Advance ``growers``, one job per pass, until all are done."""
     cached = [materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
+        tasks = cached[0].select(F.spark_partition_id().alias("task")).agg(F.max("task") + 1).first()[0]
         passes = 0
         while active := {fit: grower for fit, grower in growers.items() if not grower.done}:
             passes += 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -85,14 +86,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return found.to(schema)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work per row.
+def spread(frame: DataFrame, share: float = 1.0) -> DataFrame:
+    """Deal a small input out to the cores, or to a ``share`` of them, ahead of costly work per row.
 
     A Parquet row group is read by one task, so a few small files would leave most cores idle.
     An input that is large enough to occupy every core is not shuffled, and neither is a tiny one.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = math.ceil(spark.sparkContext.defaultParallelism * share)
     if not 0 < files.count_inputs(frame) < cores:
         return frame
     stored_bytes = sum(files.size(spark, unquote(path)) for path in frame.inputFiles())

@@ -22,7 +22,10 @@ from flowgauge.sources import files
 
 _MARKER = "_SUCCESS"
 _CHANGES = "-changes"
+# A change set that stands for all earlier ones since the last full version.
+_ALL_CHANGES = "-all-changes"
 _MOST_CHANGE_SETS = 32
+_REWRITE_AT_SHARE = 0.25
 
 
 class Versions:
@@ -77,8 +80,14 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once; creates the table if it is absent."""
-        if len(self._live_paths()[1]) >= _MOST_CHANGE_SETS:
-            self.replace(self.read())
+        base_path, change_paths = self._live_paths()
+        if len(change_paths) >= _MOST_CHANGE_SETS:
+            # Keep reading cheap. A large table is rewritten only once the changes are a fair part of it.
+            changed_bytes = sum(files.size(self.spark, path) for path in change_paths)
+            if base_path and changed_bytes < _REWRITE_AT_SHARE * files.size(self.spark, base_path):
+                self._write(self._winners(self._in_sequence(change_paths)), _ALL_CHANGES)
+            else:
+                self.replace(self.read())
         return self.append(rows)
 
     def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -90,20 +99,23 @@ class Table:
         if len(paths) == 1 or not self.keys:
             return only(self._scan(*paths))
 
-        numbered = (self._scan(path).withColumn("_age", F.lit(no)) for no, path in enumerate(change_paths))
-        changes = only(reduce(DataFrame.unionByName, numbered))
+        changes = only(self._in_sequence(change_paths))
         if base_path is None:
             return self._winners(changes)
         # Stored rows that no change touches pass by the merge.
         base, changed_keys = only(self._scan(base_path)), changes.select(*self.keys)
         if self.order:
             contested = base.join(changed_keys, self.keys, "left_semi")
-            changes = changes.unionByName(contested.withColumn("_age", F.lit(-1)))
+            changes = changes.unionByName(contested.withColumn("_sequence", F.lit(-1)))
         untouched = base.join(changed_keys, self.keys, "left_anti")
         return self._winners(changes).unionByName(untouched)
 
+    def _in_sequence(self, change_paths: Sequence[str]) -> DataFrame:
+        numbered = (self._scan(path).withColumn("_sequence", F.lit(no)) for no, path in enumerate(change_paths))
+        return reduce(DataFrame.unionByName, numbered)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.order, "_age"]).drop("_age")
+        return latest_per_key(rows, self.keys, [*self.order, "_sequence"]).drop("_sequence")
 
     def _live_paths(self) -> tuple[str | None, list[str]]:
         """The last full version, if any, and the later change sets from old to new."""
@@ -111,7 +123,8 @@ class Table:
         for path in self.versions.newest_first():
             if not path.endswith(_CHANGES):
                 return path, changes
-            changes.insert(0, path)
+            if not (changes and changes[0].endswith(_ALL_CHANGES)):
+                changes.insert(0, path)
         return None, changes
 
     def _write(self, rows: DataFrame, suffix: str, partition_by: Sequence[str] = ()) -> DataFrame:

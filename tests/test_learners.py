@@ -93,7 +93,8 @@ def test_limits_on_trees_and_leaves_hold(models):
     assert models[0][1].forest.trees == 20
 
 
-def test_models_are_identical_however_the_work_is_divided_and_when_caches_are_lost(spark, records, models, monkeypatch):
+@pytest.mark.parametrize("dealt_records", [0, 1000])
+def test_models_are_identical_however_the_work_is_divided(spark, records, models, monkeypatch, dealt_records):
     one_pass, passes = growing._one_pass, count(1)
 
     def pass_after_losing_executors(*arguments):
@@ -103,7 +104,8 @@ def test_models_are_identical_however_the_work_is_divided_and_when_caches_are_lo
 
     monkeypatch.setattr(growing, "_one_pass", pass_after_losing_executors)
     monkeypatch.setattr(growing, "_FAN_IN", 3)
-    divided = growing.grow(records.repartition(3), samples(), RECIPES, undivided_records=0, records_per_task=450)
+    monkeypatch.setattr(growing, "_LEAST_WORK_PER_TASK", 1500)
+    divided = growing.grow(records.repartition(5), samples(), RECIPES, 100, dealt_records)
     assert next(passes) > 8
     for whole, parts in zip(sum(models, []), sum(divided, [])):
         assert np.array_equal(whole.forest.values, parts.forest.values)

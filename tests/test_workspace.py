@@ -26,14 +26,18 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("order", "winner"), [((), "written last"), (["stamp"], "stamped last")])
-def test_upserts_give_the_same_rows_before_and_after_compaction(spark, tmp_path, monkeypatch, order, winner):
+@pytest.mark.parametrize(("rewrite_at", "compacted"), [(0, "00000004"), (100, "00000004-all-changes")])
+def test_compaction_changes_no_row(spark, tmp_path, monkeypatch, order, winner, rewrite_at, compacted):
     monkeypatch.setattr(workspace, "_MOST_CHANGE_SETS", 2)
+    monkeypatch.setattr(workspace, "_REWRITE_AT_SHARE", rewrite_at)
     table = Workspace(spark, tmp_path).table("things", ["key"], order)
-    table.upsert(rows(spark, ("a", 9, "stamped last"), ("b", 1, "untouched")))
-    for _ in range(2):
-        table.upsert(rows(spark, ("a", 5, "written last")))
-        assert content(table) == {"a": winner, "b": "untouched"}
-    assert (tmp_path / "tables/things/00000003").is_dir()
+    table.replace(rows(spark, ("a", 9, "stamped last"), ("b", 1, "untouched")))
+    expected = {"a": winner, "b": "untouched"}
+    for key in "cde":
+        table.upsert(rows(spark, ("a", 5, "written last"), (key, 1, "new")))
+        expected[key] = "new"
+        assert content(table) == expected
+    assert (tmp_path / "tables/things" / compacted).is_dir()
 
 
 def test_absent_outputs(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ from flowgauge.sources.workspace import Workspace
 
 SELECTION_REPORT = "hyperparameter_search_results.json"
 
+# Jobs in several threads of one application may share a workspace, which takes one writer at a time.
+_saving = threading.Lock()
+
 
 def describe_choice(model_name: str, recipe: Recipe) -> dict:
     """A model and its settings, as selection reports and model cards record them."""
@@ -87,8 +91,9 @@ def train(records: DataFrame, out: Workspace, split: Strata | None = None, versi
         "split": split_counts(split),
         "split_rule": asdict(split),
     }
-    model = save_model(out, classifier, card)
-    out.write_document("train_metadata.json", {"status": "trained", "model_path": model.path, **card})
+    with _saving:
+        model = save_model(out, classifier, card)
+        out.write_document("train_metadata.json", {"status": "trained", "model_path": model.path, **card})
     return model
 
 

@@ -53,10 +53,15 @@ def positioned(
         F.count("*").over(group).alias("_pieces"),
     ).where("_pieces > 1")
 
-    return rows.join(F.broadcast(straddling), F.struct(*piece) == F.col("_piece"), "left").select(
-        *frame.columns,
-        (F.coalesce("_offset", F.lit(0)) + sum_before(amount, piece, order)).alias("before"),
-        F.coalesce("_total", F.sum(amount).over(Window.partitionBy(*piece))).alias("total"),
+    within_slice = {"before": sum_before(amount, piece, order), "total": F.sum(amount).over(Window.partitionBy(*piece))}
+    return (
+        rows.withColumns(within_slice)
+        .join(F.broadcast(straddling), F.struct(*piece) == F.col("_piece"), "left")
+        .select(
+            *frame.columns,
+            F.expr("before + coalesce(_offset, 0) AS before"),
+            F.expr("coalesce(_total, total) AS total"),
+        )
     )
 
 

@@ -69,6 +69,12 @@ def test_figures_of_a_known_confusion_matrix(spark, runs_dir, tmp_path):
     assert any("Run 1 earns 21804" in line for line in report_lines(spark, tmp_path, "cost_benefit_summary.txt"))
 
 
+def test_estimated_auc_of_scores_that_equal_the_prediction_is_the_balanced_accuracy(spark, runs_dir):
+    estimates = by_key(scores.approx_roc_auc(spark, runs_dir), "run_id", "split_name")
+    assert estimates[1, "test"][2:] == (3713, 4369, pytest.approx(0.978496, abs=0.004))
+    assert estimates[5, "test"][2:] == (2, 0, None) and (3, "test") not in estimates
+
+
 def test_gate_accepts_figures_on_the_bound_and_fails_checks_without_figures(spark, runs_dir, tmp_path):
     result = gate.quality_gate(spark, runs_dir, tmp_path)
     assert_matches_sql(result, expected_sql.QUALITY_GATE, runs_dir)

@@ -34,9 +34,28 @@ def accuracy(rows) -> float:
     return float(np.mean([row.prediction == row.label for row in rows]))
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    """Records whose volume follows the hour of the day, with some that can't be used or are wildly off."""
+    draw, rows = np.random.default_rng(7), []
+
+    def volume(at: int) -> float:
+        return float(3800 + 2500 * np.sin((at % 24 - 6.5) * np.pi / 12) + draw.normal(0, 100))
+
+    for n in range(800):
+        history = {"lag_1h_volume": volume(n - 1), "lag_24h_volume": volume(n), "lag_168h_volume": volume(n)}
+        weather = {"temp": draw.normal(280, 8), "weather_main": str(draw.choice(KNOWN_WEATHER[:4]))}
+        label = int(volume(n) >= 3800)
+        rows.append(record(n, f"batch {n % 3}", hour=n % 24, high_traffic=label, **history, **weather))
+    odd = [{"temp": math.nan}, {"rain_1h": math.inf}, {"hour": None}, {"weather_main": None}, {"high_traffic": None}]
+    odd += [{"high_traffic": 2}, {"weather_main": ""}, {"weather_main": "Grésil"}, {"temp": 0.0}, {"snow_1h": 1e12}]
+    rows += [rows[n] | {"record_id": -1 - n} | changes for n, changes in enumerate(odd)]
+    return write_table(tmp_path_factory.mktemp("records"), "feature_records", rows)
+
+
 @pytest.fixture(scope="module")
 def table(data_dir):
-    return load_pandas(data_dir, "feature_records").set_index("record_id", drop=False)
+    return load_pandas(data_dir, "feature_records").replace(math.inf, math.nan).set_index("record_id", drop=False)
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +104,7 @@ def test_the_saved_encoder_encodes_further_records(spark, tmp_path):
 
 
 def test_the_model_beats_the_rule_and_records_its_split(spark, data_dir, out_dir, trained, rule_accuracy):
+    assert len(trained) == 804
     assert accuracy(row for row in trained.values() if row.split_name == "test") > rule_accuracy
     assert {row[:3] for row in trained.values()} == set(map(tuple, splits.stratified_split(spark, data_dir).collect()))
     card = Workspace(spark, out_dir).read_document("train_metadata.json")
@@ -163,6 +183,14 @@ def test_backtest_reports_a_scheme_without_test_records(spark, tmp_path):
     assert schemes["time"][1:] == (90, 0, 0, 0, 0, 0, 0, None, None)
 
 
+@pytest.mark.parametrize("job", [alternatives.train_random_forest, alternatives.train_extra_trees])
+def test_forests_beat_the_rule_on_the_same_split(spark, data_dir, trained, rule_accuracy, job):
+    scored = job(spark, data_dir).collect()
+    assert {row[:3] for row in scored} == {row[:3] for row in trained.values()}
+    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored)
+    assert accuracy(row for row in scored if row.split_name == "test") > rule_accuracy
+
+
 def test_the_vote_is_the_mean_of_three_accurate_models(spark, data_dir, rule_accuracy):
     tested = alternatives.soft_voting_ensemble(spark, data_dir).where("split_name = 'test'").toPandas()
     chances = tested[["p_extra_trees", "p_forest", "p_logistic"]]
@@ -191,6 +219,7 @@ def test_shuffling_the_history_costs_most(spark, data_dir, out_dir, trained):
     assert sorted(row.feature for row in ranking) == sorted(FEATURES)
     assert ranking[0].feature.startswith("lag_") and ranking[0].importance > 0.05
     assert ranking[0].test_rows == sum(row.split_name == "test" for row in trained.values())
+    assert {row.importance for row in ranking if row.feature in ("month", "rolling_3h_volume")} == {0.0}
     example = Workspace(spark, out_dir).read_document("local_explanation.json")
     assert example["probability"] == trained[example["record_id"]].probability
 

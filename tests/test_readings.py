@@ -105,9 +105,11 @@ def test_a_stopped_merge_can_be_repeated_and_a_repeated_one_changes_nothing(spar
     assert_matches_sql(table.read().drop("reading_id"), expected_sql.PREPROCESS_FEATURES, odd_dir)
 
 
-def test_sketched_profile_is_close_to_the_exact_one(spark, larger_data_dir):
-    table = load_pandas(larger_data_dir, "traffic_readings")
-    profile = by_key(profiles.approx_raw_profile(spark, larger_data_dir), "column_name")
+@pytest.mark.parametrize("source", ["odd_dir", "larger_data_dir"])
+def test_sketched_profile_is_close_to_the_exact_one(spark, request, source):
+    data_dir = request.getfixturevalue(source)
+    table = load_pandas(data_dir, "traffic_readings").replace(math.inf, math.nan)
+    profile = by_key(profiles.approx_raw_profile(spark, data_dir), "column_name")
     assert list(profile) == list(SOURCE_COLUMNS)
     for name, row in profile.items():
         values = table[name].dropna()
@@ -117,3 +119,14 @@ def test_sketched_profile_is_close_to_the_exact_one(spark, larger_data_dir):
             assert np.quantile(values, 0.495) <= row.median_estimate <= np.quantile(values, 0.505)
         else:
             assert row.median_estimate is None
+
+
+def test_hourly_buckets_of_odd_events(spark, tmp_path):
+    events = [(0.1, 1, "b", 1.0), (0.2, 1, "B", math.nan), (0.3, None, None, 2.0), (0.4, 2, None, math.inf)]
+    events += [(None, 1, "a", 1.0), (5, None, None, None)]
+    rows = [
+        {"event_id": 1, "ts": at and hour(at), "user_id": user, "event_type": kind, "value": value}
+        for at, user, kind, value in events
+    ]
+    buckets = profiles.hourly_event_buckets(spark, write_table(tmp_path, "events", rows))
+    assert_same_rows(buckets.collect(), [(hour(0), 4, 2, 1.5, "B"), (hour(5), 1, 0, None, None)])

@@ -1,38 +1,26 @@
-"""Training tree ensembles on Spark, any number of them in the same passes over the data.
-
-Records are binned once and cached as compact blocks. In each pass, every task sums up its blocks
-for all unfinished fits, a shuffle brings each fit's sums together, and the fit takes its next step.
-The sums have a fixed size, so records never move again, and a search over fifty fits takes no more
-passes than its longest fit. A lost executor only costs recomputing its blocks.
-"""
+"""Training tree ensembles on Spark, any number of them in the same passes over the data."""
 
 from __future__ import annotations
 
-import copy
 import math
-import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 from itertools import starmap
-from typing import Any, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.domain import NUMERIC_FEATURES, SEED
-from flowgauge.learners.encoding import Encoder, learn_encoders
-from flowgauge.learners.trees import GRID_FEATURES, Answers, Block, Forest, Grid, TreeModel
-from flowgauge.operators.feature_values import all_values
-from flowgauge.session import concurrently, materialize, ship_package
+from flowgauge.domain import SEED
+from flowgauge.learners.binning import learn_grids
+from flowgauge.learners.passes import BLOCK_SCHEMA, Grower, block_row, finish_in_place, run_passes
+from flowgauge.learners.trees import GRID_FEATURES, Block, Grid, TreeModel
+from flowgauge.session import ship_package
 from flowgauge.sources.tables import spread
 
-BINS_PER_FEATURE = 64
-
 # A block of this many binned records takes a megabyte, less than its sums, so it isn't worth dividing.
 BLOCK_RECORDS = 30_000
 # Up to this size the records are dealt out to the cores. A larger input is binned where it is read.
@@ -40,34 +28,6 @@ DEALT_RECORDS_PER_CORE = 2_000_000
 
 # Records times fits that a task should have, to outweigh sending its sums.
 _LEAST_WORK_PER_TASK = 15_000
-# The most partial sums of one fit that are added up in one place.
-_FAN_IN = 32
-_PASSES_PER_SETTLING = 7
-_BLOCKS = "fits ARRAY<INT>, content BINARY"
-_SUMS = "fit INT, source INT, content BINARY"
-
-
-class NoTrainingRecordsError(ValueError):
-    """A model was to be fitted on no records at all."""
-
-
-class Grower(Protocol):
-    """A fit in progress."""
-
-    grid: Grid
-    done: bool
-
-    def summarize(self, block: Block, answers: Answers) -> list[np.ndarray]:
-        """Whole numbers that describe a block and can be added up over blocks."""
-
-    def advance(self, sums: list[np.ndarray]) -> None:
-        """Take one step, given the sums over all blocks."""
-
-    def finished_trees(self) -> Forest | None:
-        """Trees that won't change any more and whose total :meth:`summarize` needs."""
-
-    def model(self) -> TreeModel:
-        """The result, once ``done``."""
 
 
 class TreeRecipe(Protocol):
@@ -94,59 +54,22 @@ def grow(
     draw = F.xxhash64(F.lit(f"trees:{SEED}"), "record_id").alias("draw")
     rows = spread(records).select(F.explode(memberships).alias("sample"), "label", draw, *GRID_FEATURES)
     rows = rows.where(F.col("sample").isNotNull())
-    encoders, slots = concurrently(spark, lambda: learn_encoders(rows, len(samples)), lambda: _count_slots(rows))
-    if len(encoders) < len(samples):
-        raise NoTrainingRecordsError("There are too few usable records to fit on.")
 
-    growers, sizes = {}, []
-    for sample, encoder in sorted(encoders.items()):
-        grid = _grid(encoder, [slots[sample, number] for number in range(len(NUMERIC_FEATURES))])
-        size, high = (int(count) for count in slots[sample, 0][:, 1:].sum(axis=0))
-        sizes.append(size)
-        for recipe in recipes:
-            growers[len(growers)] = recipe.start(len(growers), grid, [size - high, high])
+    growers, layout, sizes = {}, [], []
+    for grid, class_rows in learn_grids(rows, len(samples)):
+        fits = range(len(growers), len(growers) + len(recipes))
+        growers |= {fit: recipe.start(fit, grid, class_rows) for fit, recipe in zip(fits, recipes)}
+        layout.append((grid, fits))
+        sizes.append(sum(class_rows))
 
-    fits = [range(sample * len(recipes), (sample + 1) * len(recipes)) for sample in range(len(samples))]
-    layout = [(growers[own[0]].grid, own) for own in fits]
     cores, total = spark.sparkContext.defaultParallelism, sum(sizes)
     if max(sizes) <= block_records:
-        models = _finish_in_place(_pack(_deal(rows, len(samples), len(samples)), layout, block_records), growers)
+        models = finish_in_place(_pack(_deal(rows, len(samples), len(samples)), layout, block_records), growers)
     else:
         if total <= cores * dealt_records_per_core:
             rows = _deal(rows, len(samples), min(cores, math.ceil(total * len(recipes) / _LEAST_WORK_PER_TASK)))
-        models = _run_passes(_pack(rows, layout, block_records), growers)
-    return [[models[fit] for fit in own] for own in fits]
-
-
-def _count_slots(rows: DataFrame) -> dict[tuple[int, int], np.ndarray]:
-    """Per sample and feature, ascending rows of (greatest value, records, high records) by fine slot.
-
-    Slots are logarithmic, so their number is bounded whatever the values, an outlier costs no
-    resolution, and unlike a quantile sketch the result doesn't depend on the order of the records.
-    """
-    slot = F.expr("floor(signum(value) * log1p(abs(value)) * 256)")
-    counted = (
-        all_values(rows, ["sample", "label"])
-        .groupBy("sample", "feature_no", slot.alias("slot"))
-        .agg(F.max("value"), F.count("*"), F.sum("label"))
-        .drop("slot")
-    )
-    slots = defaultdict(list)
-    for sample, feature_no, *figures in zip(*counted.toArrow().to_pydict().values()):
-        slots[sample, feature_no].append(figures)
-    return {key: np.array(sorted(figures)) for key, figures in slots.items()}
-
-
-def _grid(encoder: Encoder, slots_by_feature: Sequence[np.ndarray]) -> Grid:
-    """Merge each feature's slots into bins that hold about equally many records."""
-    upper_edges = []
-    for slots, mean, deviation in zip(slots_by_feature, encoder.means, encoder.deviations):
-        greatest, ends = slots[:, 0], slots[:, 1].cumsum()
-        if len(slots) > BINS_PER_FEATURE:
-            targets = ends[-1] * np.arange(1, BINS_PER_FEATURE + 1) / BINS_PER_FEATURE
-            greatest = np.unique(greatest[np.searchsorted(ends, targets)])
-        upper_edges.append(((greatest[:-1] - mean) / deviation).tolist())
-    return Grid(encoder, upper_edges)
+        models = run_passes(_pack(rows, layout, block_records), growers)
+    return [[models[fit] for fit in fits] for _, fits in layout]
 
 
 def _deal(rows: DataFrame, samples: int, tasks: int) -> DataFrame:
@@ -161,7 +84,7 @@ def _pack(rows: DataFrame, samples: Sequence[tuple[Grid, range]], block_records:
     def block_of(sample: int, pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
         (grid, fits), own = samples[sample], pa.concat_batches(pieces)
         labels, draws = own["label"].to_numpy().astype(np.uint8), own["draw"].to_numpy().astype(np.uint32)
-        return _block_row(Block(fits, grid.cells(own.select(GRID_FEATURES).columns), labels, draws))
+        return block_row(Block(fits, grid.cells(own.select(GRID_FEATURES).columns), labels, draws))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
@@ -172,133 +95,4 @@ def _pack(rows: DataFrame, samples: Sequence[tuple[Grid, range]], block_records:
                     yield block_of(sample, waiting.pop(sample))
         yield from starmap(block_of, waiting.items())
 
-    return rows.mapInArrow(pack, _BLOCKS)
-
-
-def _finish_in_place(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
-    """Run all passes in one job when each fit has a single block, and so no sums to exchange."""
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, block in _contents(batches):
-            grower = copy.deepcopy(growers[fit])
-            answers = Answers(grower.grid, block.cells)
-            while not grower.done:
-                grower.advance(grower.summarize(block, answers))
-                block.settle(fit, grower.finished_trees(), answers)
-            yield from _sum_rows({fit: grower.model()})
-
-    by_fit = blocks.select(F.explode("fits").alias("fit"), "content").repartitionById(len(growers), "fit")
-    return dict(_contents(by_fit.mapInArrow(finish, _SUMS).toArrow().to_batches()))
-
-
-def _run_passes(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
-    """Advance ``growers``, one job per pass, until all are done."""
-    cached = [materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        tasks = cached[0].select(F.spark_partition_id().alias("task")).agg(F.max("task") + 1).first()[0]
-        passes = 0
-        while active := {fit: grower for fit, grower in growers.items() if not grower.done}:
-            passes += 1
-            if passes % _PASSES_PER_SETTLING == 0 and any(g.finished_trees() for g in active.values()):
-                finished = {fit: (g.grid, trees) for fit, g in active.items() if (trees := g.finished_trees())}
-                settled = cached[-1].mapInArrow(partial(_settle, finished), _BLOCKS)
-                cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK))
-            growers.update(_one_pass(cached[-1], tasks, active))
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-    finally:
-        for frame in cached:
-            frame.unpersist()
-    return {fit: grower.model() for fit, grower in growers.items()}
-
-
-def _one_pass(blocks: DataFrame, tasks: int, active: dict[int, Grower]) -> dict[int, Grower]:
-    context = blocks.sparkSession.sparkContext
-    shared = context.broadcast(active)
-    try:
-        sums, sources = blocks.mapInArrow(partial(_summarize, shared), _SUMS), tasks
-        while sources > _FAN_IN:
-            sources = math.ceil(sources / _FAN_IN)
-            reducers = min(len(active) * sources, tasks)
-            merged = sums.repartitionById(reducers, F.col("fit") * sources + F.col("source") % sources)
-            sums = merged.mapInArrow(lambda batches: _sum_rows(_add_up(_contents(batches))), _SUMS)
-        if len(active) * sources <= _FAN_IN:
-            # So few sums that fetching them is quicker than another stage.
-            return _advanced(active, sums.toArrow().to_batches())
-        by_fit = sums.repartitionById(min(len(active), context.defaultParallelism), "fit")
-        return dict(_contents(by_fit.mapInArrow(partial(_advance, shared), _SUMS).toArrow().to_batches()))
-    finally:
-        shared.destroy()
-
-
-def _summarize(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def per_block() -> Iterator[tuple[int, list[np.ndarray]]]:
-        for block in _blocks(batches):
-            if fits := [fit for fit in block.fits if fit in shared.value]:
-                answers = Answers(shared.value[fits[0]].grid, block.cells)
-                yield from ((fit, shared.value[fit].summarize(block, answers)) for fit in fits)
-
-    return _sum_rows(_add_up(per_block()))
-
-
-def _advance(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _sum_rows(_advanced(shared.value, batches))
-
-
-def _advanced(growers: dict[int, Grower], batches: Iterable[pa.RecordBatch]) -> dict[int, Grower]:
-    advanced = {}
-    for fit, sums in _add_up(_contents(batches)).items():
-        # A copy, because a task that is retried in the same worker must find the state unchanged.
-        advanced[fit] = copy.deepcopy(growers[fit])
-        advanced[fit].advance(sums)
-    return advanced
-
-
-def _settle(finished: dict[int, tuple[Grid, Forest]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        if fits := [fit for fit in block.fits if fit in finished]:
-            answers = Answers(finished[fits[0]][0], block.cells)
-            for fit in fits:
-                block.settle(fit, finished[fit][1], answers)
-        yield _block_row(block)
-
-
-def _add_up(parts: Iterable[tuple[int, list[np.ndarray]]]) -> dict[int, list[np.ndarray]]:
-    totals: dict[int, list[np.ndarray]] = {}
-    for fit, arrays in parts:
-        if fit in totals:
-            for total, array in zip(totals[fit], arrays):
-                total += array.astype(np.int64, copy=False)
-        else:
-            totals[fit] = [array.astype(np.int64) for array in arrays]
-    return totals
-
-
-def _dumps(content: Any) -> bytes:
-    """Compressed, because sums are mostly zeros and Spark copies a cell several times on its way."""
-    plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
-    return len(plain).to_bytes(8) + pa.compress(plain, "lz4", asbytes=True)
-
-
-def _loads(cell: pa.Scalar) -> Any:
-    packed = cell.as_buffer()
-    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "lz4"))
-
-
-def _sum_rows(contents: dict[int, Any]) -> Iterator[pa.RecordBatch]:
-    source = pa.array([TaskContext.get().partitionId()], pa.int32())
-    for fit, content in contents.items():
-        yield pa.record_batch({"fit": pa.array([fit], pa.int32()), "source": source, "content": [_dumps(content)]})
-
-
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    for batch in batches:
-        yield from zip(batch["fit"].to_pylist(), map(_loads, batch["content"]))
-
-
-def _block_row(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"fits": pa.array([list(block.fits)], pa.list_(pa.int32())), "content": [_dumps(block)]})
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    return (_loads(cell) for batch in batches for cell in batch["content"])
+    return rows.mapInArrow(pack, BLOCK_SCHEMA)

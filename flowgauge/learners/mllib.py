@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.domain import FEATURES, SEED
-from flowgauge.learners.encoding import Encoder, feature_columns, learn_encoder
-from flowgauge.learners.growing import NoTrainingRecordsError
+from flowgauge.learners.encoding import Encoder, NoTrainingRecordsError, feature_columns, learn_encoder
 from flowgauge.learners.trees import balancing_weights
 from flowgauge.session import concurrently, materialize
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgauge.domain import FEATURES, NUMERIC_FEATURES, TASK_TYPE
-from flowgauge.learners import growing, store
+from flowgauge.learners import growing, passes, store
 from flowgauge.learners.boosting import BoostedTrees
 from flowgauge.learners.classifiers import SoftVoting, fit, predict
+from flowgauge.learners.encoding import NoTrainingRecordsError
 from flowgauge.learners.extra_trees import ExtraTrees
 from flowgauge.learners.mllib import Logistic, RandomForest
 from flowgauge.learners.shapley import expected_log_odds, shapley_values
@@ -95,18 +96,18 @@ def test_limits_on_trees_and_leaves_hold(models):
 
 @pytest.mark.parametrize("dealt_records", [0, 1000])
 def test_models_are_identical_however_the_work_is_divided(spark, records, models, monkeypatch, dealt_records):
-    one_pass, passes = growing._one_pass, count(1)
+    one_pass, made = passes._one_pass, count(1)
 
     def pass_after_losing_executors(*arguments):
-        if next(passes) == 8:
+        if next(made) == 8:
             spark.catalog.clearCache()
         return one_pass(*arguments)
 
-    monkeypatch.setattr(growing, "_one_pass", pass_after_losing_executors)
-    monkeypatch.setattr(growing, "_FAN_IN", 3)
+    monkeypatch.setattr(passes, "_one_pass", pass_after_losing_executors)
+    monkeypatch.setattr(passes, "_FAN_IN", 3)
     monkeypatch.setattr(growing, "_LEAST_WORK_PER_TASK", 1500)
     divided = growing.grow(records.repartition(5), samples(), RECIPES, 100, dealt_records)
-    assert next(passes) > 8
+    assert next(made) > 8
     for whole, parts in zip(sum(models, []), sum(divided, [])):
         assert np.array_equal(whole.forest.values, parts.forest.values)
         assert np.array_equal(np.concatenate(whole.forest.levels), np.concatenate(parts.forest.levels))
@@ -131,7 +132,7 @@ def test_one_class_unseen_weather_and_no_records(records):
     (boosted, extra), *_ = growing.grow(records, [F.expr("label = 1 AND record_id < 20")], RECIPES)
     hail = records.limit(5).withColumn("weather_main", F.lit("Hail"))
     assert all(row.prediction == 1 for model in (boosted, extra) for row in predict(model, hail).collect())
-    with pytest.raises(growing.NoTrainingRecordsError):
+    with pytest.raises(NoTrainingRecordsError):
         fit(BoostedTrees(), records.where("record_id < 0"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge.functions.columns import either
 from flowgauge.monitoring.logs import RESPONDED, read_parsed_logs
 from flowgauge.operators.ordering import positioned, value_at_position
 from flowgauge.session import materialize
@@ -26,16 +27,27 @@ def latency_samples(parsed: DataFrame, *columns: Column | str) -> DataFrame:
 def latency_by_version(parsed: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
     """Per model version, exact percentiles (observed values, not interpolated) and the verdict."""
     samples = latency_samples(parsed, F.coalesce("model_version", F.lit("unknown")).alias("model_version"))
+    # Only distinct latencies are sorted. Each version also gets a row of no weight that holds its moments.
+    sets, is_whole = [["model_version", "latency_ms"], ["model_version"]], F.grouping("latency_ms") == 1
+    counts = (
+        samples.withColumn("sample", F.col("latency_ms"))
+        .groupingSets(sets, *sets[0])
+        .agg(
+            either(is_whole, 0, F.count("*")).alias("weight"),
+            F.when(is_whole, F.avg("sample")).alias("mean"),
+            F.when(is_whole, F.stddev_samp("sample")).alias("stdev"),
+        )
+    )
     return (
-        positioned(samples, ["model_version"], ["latency_ms", "log_id"])
+        positioned(counts, ["model_version"], ["latency_ms"], "weight")
         .groupBy("model_version")
         .agg(
-            F.count("*").alias("samples"),
+            F.sum("weight").alias("samples"),
             *(value_at_position("latency_ms", f"total * {p} div 100").alias(n) for n, p in PERCENTILES.items()),
             F.min("latency_ms").alias("min_ms"),
             F.max("latency_ms").alias("max_ms"),
-            F.avg("latency_ms").alias("mean_ms"),
-            F.coalesce(F.stddev_samp("latency_ms"), F.lit(0.0)).alias("stdev_ms"),
+            F.max("mean").alias("mean_ms"),
+            F.coalesce(F.max("stdev"), F.lit(0.0)).alias("stdev_ms"),
         )
         .withColumn("sla_met", F.col("p99_ms") < limit_ms)
     )

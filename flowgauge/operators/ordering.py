@@ -94,6 +94,11 @@ def quantile(value: str, step: int, steps: int) -> Column:
     return F.expr(_quantile(value, step, steps))
 
 
+def quantiles(value: str, steps: int) -> Column:
+    """Aggregate positioned rows to the array of all quantiles from ``0 / steps`` to ``steps / steps``."""
+    return F.expr(f"array({', '.join(_quantile(value, step, steps) for step in range(steps + 1))})")
+
+
 def quantile_edges(value: str, steps: int) -> Column:
     """Aggregate positioned rows to the distinct edges of ``steps`` equally filled bins, ends included."""
-    return F.expr(f"array_distinct(array({', '.join(_quantile(value, step, steps) for step in range(steps + 1))}))")
+    return F.array_distinct(quantiles(value, steps))

@@ -5,32 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.functions.clock import hour_start
+from flowgauge.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_start
 from flowgauge.functions.columns import finite
 from flowgauge.sources.workspace import Workspace
 from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
 
 
-def hourly_totals(events: DataFrame) -> DataFrame:
+def hourly_totals(events: DataFrame, close_after: str | None = None) -> DataFrame:
     """Per hour and event type, the number of events and the sum and maximum of their finite values."""
-    value = finite(F.col("value"))
+    hour, value = hour_start(F.col("ts")), finite(F.col("value"))
+    timed = events.where(F.col("ts").isNotNull()).select(
+        hour.alias("hour_start"),
+        # A watermark needs an instant, so the wall clock is read as UTC.
+        F.timestamp_micros(epoch_micros(hour) + MICROS_PER_HOUR).alias("hour_end"),
+        F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
+        "value",
+    )
+    if close_after:
+        timed = timed.withWatermark("hour_end", close_after)
     return (
-        events.where(F.col("ts").isNotNull())
-        .groupBy(
-            hour_start(F.col("ts")).alias("hour_start"), F.coalesce("event_type", F.lit("unknown")).alias("event_type")
-        )
+        timed.groupBy("hour_start", "hour_end", "event_type")
         .agg(F.count("*").alias("event_count"), F.sum(value).alias("value_sum"), F.max(value).alias("value_max"))
+        .drop("hour_end")
     )
 
 
 def stream_hourly_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    close_after: str | None = None,
 ) -> DataFrame:
     """Keep hourly counts and totals per event type up to date.
 
-    There is no watermark, since no event is too late; the state is three numbers per hour and type.
+    By default no event is too late, and the state holds three numbers per hour and type for good.
+    With ``close_after``, such as "3 days", an hour that far behind the newest one leaves the state
+    and ignores further events.
     """
     out = Workspace(spark, out_dir)
     totals = out.table("hourly_events", ["hour_start", "event_type"])
-    catch_up(hourly_totals(table_stream(out, data_dir, "events", batches)), out, "hourly_events", totals.upsert)
+    events = table_stream(out, data_dir, "events", batches)
+    catch_up(hourly_totals(events, close_after), out, "hourly_events", totals.upsert)
     return totals.read()

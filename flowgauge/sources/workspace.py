@@ -21,6 +21,7 @@ from flowgauge.session import concurrently, fresh_folder
 from flowgauge.sources import files
 
 _MARKER = "_SUCCESS"
+_MERGE_RULE = "_keys_and_order.json"
 _CHANGES = "-changes"
 # A change set that stands for all earlier ones since the last full version.
 _ALL_CHANGES = "-all-changes"
@@ -132,7 +133,8 @@ class Table:
             # Few files per partition, while a huge partition is still written by many tasks.
             rows = rows.hint("rebalance", *partition_by)
         with self.versions.adding(suffix) as path:
-            rows.write.parquet(path, partitionBy=list(partition_by))
+            files.write_bytes(self.spark, f"{path}/{_MERGE_RULE}", json.dumps([self.keys, self.order]).encode())
+            rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
         self._schema = rows.schema
         return self._scan(path)
 
@@ -155,6 +157,12 @@ class Workspace:
     def table(self, name: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(f"tables/{name}"), keys, order)
 
+    def read_table(self, name: str) -> DataFrame:
+        """The current rows of a stored table, merged by the keys that it was written with."""
+        newest = self.table(name).versions.newest()
+        rule = json.loads(files.read_bytes(self.spark, f"{newest}/{_MERGE_RULE}")) if newest else ()
+        return self.table(name, *rule).read()
+
     def report(self, name: str) -> Versions:
         return Versions(self.spark, self.path(f"reports/{name}"))
 

@@ -105,6 +105,18 @@ def test_a_stopped_merge_can_be_repeated_and_a_repeated_one_changes_nothing(spar
     assert_matches_sql(table.read().drop("reading_id"), expected_sql.PREPROCESS_FEATURES, odd_dir)
 
 
+def test_a_refresh_makes_up_for_an_earlier_one_that_was_stopped(spark, tmp_path):
+    data_dir, out_dir = write_table(tmp_path, "traffic_readings", [reading(n, 1, n) for n in range(400)], "a"), tmp_path
+    refresh.incremental_feature_refresh(spark, data_dir, out_dir)
+    write_table(tmp_path, "traffic_readings", [reading(900, 1, 390, received_at=hour(400)), reading(901, 1, 500)], "b")
+    with interrupted(Table, "upsert", after=True):
+        refresh.incremental_feature_refresh(spark, data_dir, out_dir)
+    write_table(tmp_path, "traffic_readings", [reading(902, 2, 1000)], "c")
+    refresh.incremental_feature_refresh(spark, data_dir, out_dir)
+    stored = features.load_processed(spark, data_dir, out_dir).drop("reading_id")
+    assert_matches_sql(stored, expected_sql.PREPROCESS_FEATURES, data_dir)
+
+
 @pytest.mark.parametrize("source", ["odd_dir", "larger_data_dir"])
 def test_sketched_profile_is_close_to_the_exact_one(spark, request, source):
     data_dir = request.getfixturevalue(source)

@@ -38,6 +38,7 @@ def test_compaction_changes_no_row(spark, tmp_path, monkeypatch, order, winner,
         expected[key] = "new"
         assert content(table) == expected
     assert (tmp_path / "tables/things" / compacted).is_dir()
+    assert sorted(Workspace(spark, tmp_path).read_table("things").collect()) == sorted(table.read().collect())
 
 
 def test_absent_outputs(spark, tmp_path):
@@ -45,7 +46,7 @@ def test_absent_outputs(spark, tmp_path):
     assert out.read_document("nothing.json") is None
     assert not out.table("nothing").exists()
     with pytest.raises(FileNotFoundError):
-        out.table("nothing").read()
+        out.read_table("nothing")
 
 
 def test_the_newest_document_is_read_and_older_ones_stay(spark, tmp_path):

@@ -115,20 +115,24 @@ def class_gaps(outcomes: DataFrame, limit: float = CLASS_GAP_LIMIT) -> DataFrame
     )
 
 
-def held_out_counts_and_majority() -> list[Column]:
-    """Aggregate a run's outcomes per split to its test counts and the other splits' ``majority_class``."""
+def held_out_counts_and_majority(training_split: str | None = None) -> list[Column]:
+    """Aggregate a run's outcomes per split to its test counts and its ``majority_class``.
+
+    That is the commonest label of ``training_split``, by default of all splits but the test.
+    """
     is_test, counts = F.col("split_name") == "test", Confusion()
-    lead_of_high = F.sum(F.when(~is_test, counts.positives - counts.negatives))
+    is_training = F.col("split_name") == training_split if training_split else ~is_test
+    lead_of_high = F.sum(F.when(is_training, counts.positives - counts.negatives))
     test_counts = (F.sum(F.when(is_test, F.col(name))).alias(name) for name in OUTCOMES)
     return [*test_counts, is_true(lead_of_high > 0).cast("int").alias("majority_class")]
 
 
-def against_baseline(split_outcomes: DataFrame) -> DataFrame:
+def against_baseline(split_outcomes: DataFrame, training_split: str | None = None) -> DataFrame:
     """Per run, its test results beside those of always answering the commonest training class."""
     model = Confusion()
     baseline = model.if_always(F.col("majority_class"))
     names = ("accuracy", "f1_weighted")
-    runs = split_outcomes.groupBy("run_id").agg(*held_out_counts_and_majority()).dropna(subset="tp")
+    runs = split_outcomes.groupBy("run_id").agg(*held_out_counts_and_majority(training_split)).dropna(subset="tp")
     return runs.select(
         "run_id",
         "majority_class",

@@ -100,8 +100,8 @@ class Booster:
         trees = min(self.best_trees if self.stops_early else self.forest.trees, self.settings.max_iter)
         return TreeModel(self.grid, self.forest.part(0, trees), self.offset, gives_log_odds=True)
 
-    def finished_trees(self) -> Forest:
-        return self.forest
+    def finished_trees(self) -> Forest | None:
+        return self.forest if self.forest.trees else None
 
     def summarize(self, block: Block, answers: Answers) -> list[np.ndarray]:
         """A block's watched loss, and what each cohort needs to know of it."""

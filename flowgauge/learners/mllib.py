@@ -19,6 +19,13 @@ from flowgauge.session import concurrently, materialize
 
 _LEAST_RECORDS_PER_TASK = 2_000
 _MOST_RECORDS_PER_TASK = 500_000
+_COLUMNS = {
+    "featuresCol": "inputs",
+    "weightCol": "weight",
+    "probabilityCol": "chances",
+    "rawPredictionCol": "raw_chances",
+    "predictionCol": "likelier_class",
+}
 
 
 @dataclass
@@ -32,8 +39,7 @@ class MllibModel:
         """Add a column of chances per output, each with its own features replaced."""
         for name, replaced in outputs.items():
             encoded = records.withColumn("inputs", array_to_vector(self.encoder.inputs(feature_columns(replaced))))
-            # A model that has only seen class 0 gives a single chance.
-            chance = F.coalesce(F.get(vector_to_array("chances"), 1), F.lit(0.0))
+            chance = vector_to_array("chances")[1]
             records = self.model.transform(encoded).select(*records.columns, chance.alias(name))
         return records
 
@@ -57,6 +63,7 @@ def _prepare(records: DataFrame) -> tuple[Encoder, DataFrame, int]:
         .sortWithinPartitions("record_id")
         .select(
             array_to_vector(encoder.inputs(feature_columns())).alias("inputs"),
+            # The metadata tells MLlib that there are two classes, also if only one occurs.
             F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             F.get(F.lit(balancing_weights(class_rows).tolist()), F.col("label")).alias("weight"),
         )
@@ -64,15 +71,6 @@ def _prepare(records: DataFrame) -> tuple[Encoder, DataFrame, int]:
     return encoder, materialize(prepared), rows
 
 
-_COLUMNS = {
-    "featuresCol": "inputs",
-    "weightCol": "weight",
-    "probabilityCol": "chances",
-    "rawPredictionCol": "raw_chances",
-    "predictionCol": "likelier_class",
-}
-
-
 @dataclass(frozen=True)
 class RandomForest:
     """Settings of a class-balanced forest whose trees each grow on a bootstrap sample."""
@@ -82,7 +80,9 @@ class RandomForest:
 
     def fit(self, records: DataFrame) -> MllibModel:
         encoder, prepared, _ = _prepare(records)
-        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.max_depth, seed=SEED, **_COLUMNS)
+        forest = RandomForestClassifier(
+            numTrees=self.trees, maxDepth=self.max_depth, cacheNodeIds=True, seed=SEED, **_COLUMNS
+        )
         return MllibModel(encoder, forest.fit(prepared))
 
 

@@ -30,7 +30,7 @@ _SUMS = "fit INT, source INT, content BINARY"
 # The most partial sums of one fit that are added up in one place.
 _FAN_IN = 32
 # How often the cached blocks take in the trees that have been finished since.
-_PASSES_PER_SETTLING = 7
+_PASSES_PER_SETTLING = 5
 
 
 class Grower(Protocol):
@@ -76,8 +76,8 @@ def run_passes(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeM
         passes = 0
         while active := {fit: grower for fit, grower in growers.items() if not grower.done}:
             passes += 1
-            if passes % _PASSES_PER_SETTLING == 0 and any(g.finished_trees() for g in active.values()):
-                finished = {fit: (g.grid, trees) for fit, g in active.items() if (trees := g.finished_trees())}
+            finished = {fit: (own.grid, trees) for fit, own in active.items() if (trees := own.finished_trees())}
+            if finished and passes % _PASSES_PER_SETTLING == 0:
                 settled = cached[-1].mapInArrow(partial(_settle, finished), BLOCK_SCHEMA)
                 cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK))
             growers.update(_one_pass(cached[-1], tasks, active))

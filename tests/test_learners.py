@@ -132,6 +132,8 @@ def test_one_class_unseen_weather_and_no_records(records):
     (boosted, extra), *_ = growing.grow(records, [F.expr("label = 1 AND record_id < 20")], RECIPES)
     hail = records.limit(5).withColumn("weather_main", F.lit("Hail"))
     assert all(row.prediction == 1 for model in (boosted, extra) for row in predict(model, hail).collect())
+    never_high = fit(RandomForest(2, 2), records.where("label = 0"))
+    assert {row.probability for row in predict(never_high, hail).collect()} == {0.0}
     with pytest.raises(NoTrainingRecordsError):
         fit(BoostedTrees(), records.where("record_id < 0"))
 

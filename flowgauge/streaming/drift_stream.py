@@ -10,7 +10,7 @@ from flowgauge.operators.feature_values import feature_name, list_of_feature
 from flowgauge.operators.stability import FEWEST_EDGES, has_drifted, psi
 from flowgauge.sources.tables import read_table
 from flowgauge.sources.workspace import Workspace
-from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
+from flowgauge.streaming.runner import BATCHES, catch_up, small_state, table_stream
 
 
 def frozen_bins(reference: DataFrame, out: Workspace) -> dict[str, list]:
@@ -53,5 +53,5 @@ def stream_drift_monitor(
     drift = out.table("drift_bins", ["batch_name", "feature", "bin_no"])
     arriving = table_stream(out, data_dir, "feature_records", batches).where(~is_reference())
     counted = histograms(arriving, bins["edges"], ["batch_name"])
-    catch_up(counted, out, "drift_bins", lambda changed: drift.upsert(bin_rows(changed, bins)))
+    catch_up(counted, out, "drift_bins", lambda changed: drift.upsert(bin_rows(changed, bins)), small_state(spark))
     return drift.read()

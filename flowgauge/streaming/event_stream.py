@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_start
 from flowgauge.functions.columns import finite
 from flowgauge.sources.workspace import Workspace
-from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
+from flowgauge.streaming.runner import BATCHES, catch_up, small_state, table_stream
 
 
 def hourly_totals(events: DataFrame, close_after: str | None = None) -> DataFrame:
@@ -46,5 +46,5 @@ def stream_hourly_events(
     out = Workspace(spark, out_dir)
     totals = out.table("hourly_events", ["hour_start", "event_type"])
     events = table_stream(out, data_dir, "events", batches)
-    catch_up(hourly_totals(events, close_after), out, "hourly_events", totals.upsert)
+    catch_up(hourly_totals(events, close_after), out, "hourly_events", totals.upsert, small_state(spark))
     return totals.read()

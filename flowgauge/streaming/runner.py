@@ -7,7 +7,7 @@ so a replayed batch changes nothing that it had already written.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,13 @@ from flowgauge.sources.workspace import Workspace
 
 BATCHES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Settings for a stream whose state may outgrow memory.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 _MOST_FILES_PER_BATCH = 1000
 _SMALLEST_FILE_BYTES = 1 << 18
 _LARGEST_FILE_BYTES = 128 << 20
@@ -43,24 +49,38 @@ def table_stream(out: Workspace, data_dir: str, name: str, batches: int = BATCHE
     return spark.readStream.schema(declared_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream with few groups: every state partition costs a file per batch, so have few."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, where it may outgrow memory."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
-def catch_up(stream: DataFrame, out: Workspace, name: str, handle: Callable[[DataFrame], object]) -> None:
+def catch_up(
+    stream: DataFrame,
+    out: Workspace,
+    name: str,
+    handle: Callable[[DataFrame], object],
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Pass every batch that the checkpoint ``name`` has not seen to ``handle``, then stop.
 
-    For an aggregating stream, a batch holds the groups that changed.
+    For an aggregating stream, a batch holds the groups that changed. ``settings`` apply to this
+    stream alone, which copies the session's settings as it starts.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", out.path(f"checkpoints/{name}"))
-    query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(availableNow=True).start()
+    with _configured(out.spark, settings or {}):
+        query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

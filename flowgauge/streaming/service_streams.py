@@ -15,7 +15,7 @@ from flowgauge.serving.requests import rejected_requests, screen
 from flowgauge.serving.scoring import answer_requests
 from flowgauge.session import materialize
 from flowgauge.sources.workspace import Table, Workspace
-from flowgauge.streaming.runner import BATCHES, catch_up, state_on_disk, table_stream
+from flowgauge.streaming.runner import BATCHES, LARGE_STATE, catch_up, table_stream
 
 CLIENT_TIMEOUT_SECONDS = 10
 
@@ -132,6 +132,5 @@ def stream_unanswered_requests(
 
     logs = parse_logs(table_stream(out, data_dir, "service_logs", batches), STARTED, *CLOSING_EVENTS)
     # No line is too late, so every request's two times stay in the state.
-    with state_on_disk(spark):
-        catch_up(request_states(logs), out, "request_alerts", update)
+    catch_up(request_states(logs), out, "request_alerts", update, LARGE_STATE)
     return alerts.read().dropna(subset="alert")

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flowgauge.domain import BOOSTING_SETTINGS
+from flowgauge.domain import BOOSTING_SETTINGS, SEED
 from flowgauge.learners.trees import (
     NO_SPLIT,
     Answers,
@@ -36,6 +36,9 @@ from flowgauge.learners.trees import (
 _UNIT = 2.0**20
 # The least curvature (sum of second derivatives) that a leaf must hold.
 _LEAST_CURVATURE = 1.0
+# The trees of a cohort would all begin alike, so their upper nodes are offered only some of the features.
+_OFFERED_SHARE = 0.4
+_LEVELS_WITH_ALL_FEATURES = 2
 # Given enough records, one in ten only watches the loss, and the fit ends when that stops falling.
 _WATCH_ONE_IN = 10
 _WATCH_FROM_ROWS = 200
@@ -94,6 +97,7 @@ class Booster:
         # The levels of each unfinished cohort, by its number.
         self.cohorts: dict[int, list[np.ndarray]] = {0: []}
         self.best_loss, self.best_trees = math.inf, 0
+        self.random = np.random.default_rng(SEED)
         self.done = False
 
     def model(self) -> TreeModel:
@@ -168,6 +172,9 @@ class Booster:
             return slope * slope / (np.maximum(curvature, least) + penalty)
 
         gains = (merit(*yes) + merit(*no) - merit(*whole)) * (np.minimum(yes[1], no[1]) >= least)
+        if trees > 1 and len(levels) < self.depth - _LEVELS_WITH_ALL_FEATURES:
+            offered = self.random.random((*gains.shape[:2], len(self.grid.widths))) < _OFFERED_SHARE
+            gains *= np.repeat(offered, self.grid.widths, axis=-1)
         questions, gains = gains.argmax(axis=-1), gains.max(axis=-1)
         leaves = 1 + sum((level.reshape(trees, -1) != NO_SPLIT).sum(axis=1, keepdims=True) for level in levels)
         places = np.argsort(np.argsort(-gains, axis=1, stable=True), axis=1)

@@ -57,6 +57,7 @@ def metric_rows(metrics: DataFrame, target: float = QUALITY_TARGET) -> DataFrame
 
 def fold_rows(fold_outcomes: DataFrame) -> DataFrame:
     """One row per run, headline metric and fold, beside the mean and spread over the run's folds."""
+    # Predictions are already counted, so this window holds one row per fold.
     folds = Window.partitionBy("run_id", "metric")
     return (
         headline_metrics(fold_outcomes, "run_id", "fold")

@@ -84,13 +84,13 @@ def describe_split(assigned: DataFrame) -> DataFrame:
     """Per split and class, its size, its share, and the weight that gives the classes equal totals."""
     sets = F.explode(F.array("split_name", F.when(~is_test(), "train_plus_validation")))
     counts = assigned.select(sets.alias("split_name"), "label").dropna().groupBy("split_name", "label")
-    classes = Window.partitionBy("split_name")
-    class_rows, split_rows = F.col("class_rows"), F.sum("class_rows").over(classes)
+    both_classes = Window.partitionBy("split_name")
+    class_rows, split_rows = F.col("class_rows"), F.sum("class_rows").over(both_classes)
     return counts.agg(F.count("*").alias("class_rows")).withColumns(
         {
             "split_rows": split_rows,
             "class_share": class_rows / split_rows,
-            "class_weight": split_rows / (F.count("*").over(classes) * class_rows),
+            "class_weight": split_rows / (F.count("*").over(both_classes) * class_rows),
         }
     )
 

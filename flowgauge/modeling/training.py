@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import threading
 from dataclasses import asdict
 
@@ -36,6 +37,7 @@ from flowgauge.sources.workspace import Workspace
 
 SELECTION_REPORT = "hyperparameter_search_results.json"
 
+_log = logging.getLogger(__name__)
 # Jobs in several threads of one application may share a workspace, which takes one writer at a time.
 _saving = threading.Lock()
 
@@ -72,7 +74,10 @@ def train(records: DataFrame, out: Workspace, split: Strata | None = None, versi
     The settings are those of the selection saved in the workspace, if there is one.
     """
     split = split or draw_split(records)
-    model_name, recipe = follow_choice(_saved_choice(out))
+    choice = _saved_choice(out)
+    model_name, recipe = follow_choice(choice)
+    if isinstance(choice, dict) and choice.get("model_name") != model_name:
+        _log.warning("%s was selected, but is only a yardstick; training %s.", choice.get("model_name"), model_name)
     classifier, content = concurrently(
         out.spark,
         lambda: fit(recipe, with_split(records, split).where(~is_test())),
@@ -106,8 +111,7 @@ def model_workspace(spark: SparkSession, data_dir: str, out_dir: str | None) ->
     """Where the model is kept: ``out_dir``, or else a folder for this application and these very records."""
     if out_dir:
         return Workspace(spark, out_dir)
-    path = table_path(data_dir, "feature_records")
-    identity = f"{files.qualified(spark, path)} {files.size(spark, path)} {files.modified_at(spark, path)}"
+    identity = files.identity(spark, table_path(data_dir, "feature_records"))
     return Workspace(spark, f"{application_folder(spark)}/model-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
 
 

@@ -16,8 +16,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.session import materialize
+
 _BITS = 64
-_BITS_PER_SCAN = 10
+_BITS_PER_COUNT = 10
 _FETCH_ROWS = 20_000
 
 # Given the sizes of classes 0 and 1, the sizes of the parts within each class.
@@ -67,11 +69,11 @@ class _Search:
 def deal(records: DataFrame, salt: str, part_sizes: PartSizes, fetch_rows: int = _FETCH_ROWS) -> Strata:
     """Find the ranges that give every part its exact size.
 
-    Each scan of the two key columns narrows the search for every range end a thousandfold, until at
-    most ``fetch_rows`` candidates remain: two scans for 20 million records, four for 20 trillion.
+    Each count narrows the search for every range end a thousandfold, until at most ``fetch_rows``
+    candidates remain. The records are scanned twice; further counts read only the candidates.
     """
     draws = records.select("label", _draw(salt).alias("draw"))
-    unknown_bits = _BITS - _BITS_PER_SCAN
+    unknown_bits = _BITS - _BITS_PER_COUNT
     buckets = _count_buckets(draws, F.lit(0), unknown_bits)
     class_rows = [sum(count for _, count in buckets[label, 0]) for label in (0, 1)]
     sizes = [list(parts) for parts in part_sizes(*class_rows)]
@@ -84,9 +86,10 @@ def deal(records: DataFrame, salt: str, part_sizes: PartSizes, fetch_rows: int =
     while searches and unknown_bits:
         prefix = F.shiftright("draw", unknown_bits)
         few_left = max(search.among for search in searches) <= fetch_rows
-        unknown_bits = 0 if few_left else max(unknown_bits - _BITS_PER_SCAN, 0)
+        unknown_bits = 0 if few_left else max(unknown_bits - _BITS_PER_COUNT, 0)
         candidates = draws.where(prefix.isin([search.prefix for search in searches]))
-        buckets = _count_buckets(candidates, prefix, unknown_bits)
+        draws = candidates if few_left else materialize(candidates)
+        buckets = _count_buckets(draws, prefix, unknown_bits)
         searches = [search.narrowed(buckets[search.label, search.prefix]) for search in searches]
     return Strata(salt, sizes, [[s.prefix for s in searches if s.label == label] for label in (0, 1)])
 

@@ -76,7 +76,10 @@ def version_history(entries: DataFrame) -> DataFrame:
 
 
 def current_versions(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per model of ``runs``, its current version, all versions to roll back to, and the next ones."""
+    """Per model of ``runs``, its current version, all versions to roll back to, and the next ones.
+
+    The list is a model's every version in one row. :func:`version_history` gives the same as rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct(*TRAINING_ORDER, "model_version")))["model_version"]
     registered = entries.groupBy("model_name").agg(in_order.alias("versions"))
     current = F.col("current_version")

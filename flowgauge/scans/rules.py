@@ -23,8 +23,8 @@ CREDENTIAL_PATTERNS = {
     "assignment": r"""(?iU)(api[_-]?key|password|secret|token)\s*[:=]\s*['"][^'"]{8,}""",
 }
 
-# Planning wording, matched with case as part of any text; each scan bars one more phrase of its own.
-_PLANNING_PHRASES = (
+# Planning wording that each of the two scans bars, matched with case as part of any text.
+SECURITY_PHRASES = (
     "CLAUDE",
     "AI assistant",
     "estimated marks",
@@ -33,9 +33,19 @@ _PLANNING_PHRASES = (
     "marking strategy",
     "to maximise marks",
     "tier-three roadmap",
+    "prompt-engineering",
+)
+EVIDENCE_PHRASES = (
+    "CLAUDE",
+    "AI assistant",
+    "estimated marks",
+    "estimated score",
+    "+marks",
+    "marking strategy",
+    "to maximise marks",
+    "tier-three roadmap",
+    "TIER3_COMPLETE_IMPLEMENTATION",
 )
-SECURITY_PHRASES = (*_PLANNING_PHRASES, "prompt-engineering")
-EVIDENCE_PHRASES = (*_PLANNING_PHRASES, "TIER3_COMPLETE_IMPLEMENTATION")
 
 # Wording matched as whole words in any case, by kind: each phrase and the pattern that finds it.
 WHOLE_WORD_PHRASES = {

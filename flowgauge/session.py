@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -41,6 +42,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -49,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="flowgauge-")
     if context.getCheckpointDir() is None:
@@ -75,20 +80,27 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also on executors that don't have it installed."""
-    package = Path(__file__).parent
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
     with _shipping:
-        application = spark.sparkContext.applicationId
         # A package that is not a folder came as an archive through --py-files, so executors have it.
-        if application in _shipped_to or not package.is_dir():
+        if context.applicationId in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        path = f"{fresh_folder(spark, 'code')}/flowgauge-tasks.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _shipped_to.add(application)
+        if _is_local(spark):
+            search_path = filter(None, [context.environment.get("PYTHONPATH"), str(package.parent)])
+            context.environment["PYTHONPATH"] = os.pathsep.join(search_path)
+        else:
+            path = f"{fresh_folder(spark, 'code')}/flowgauge-tasks.zip"
+            files.write_bytes(spark, path, _zipped(package))
+            context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    return content.getvalue()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

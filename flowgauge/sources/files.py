@@ -26,10 +26,10 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """Milliseconds since the epoch at which a file or folder last changed."""
+def identity(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder does: its full path, its size and its time of change."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    return f"{qualified(spark, path)} {size(spark, path)} {system.getFileStatus(location).getModificationTime()}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -30,23 +30,32 @@ _SMALLEST_FILE_BYTES = 1 << 18
 _LARGEST_FILE_BYTES = 128 << 20
 
 
+def _as_several_files(table: DataFrame, path: str, name: str, out: Workspace, batches: int) -> str:
+    """The folder to which a table that is one file has been dealt out, once per workspace."""
+    spark, inbox = out.spark, out.table(f"inbox/{name}")
+    source = {"file": files.identity(spark, path)}
+    if not inbox.exists():
+        out.write_document(f"inbox/{name}.json", source)
+        batch_bytes = files.size(spark, path) / batches
+        busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
+        inbox.replace(table.repartition(batches * math.ceil(max(busy_cores, batch_bytes / _LARGEST_FILE_BYTES))))
+    elif out.read_document(f"inbox/{name}.json") != source:
+        raise ValueError(f"{path} has changed since its stream began. Keep a table that grows as a folder of files.")
+    return inbox.versions.newest()
+
+
 def table_stream(out: Workspace, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """A table as a stream with its declared schema, in which the present rows make up ``batches`` batches.
+    """A table as a stream with its declared schema, in which the present files make up ``batches`` batches.
 
     A folder is read where it is, and a later run picks up the files added since. Spark would take
     a table that is one file in a single batch, so its rows are first dealt out to several files.
     """
-    spark, folder = out.spark, table_path(data_dir, name)
+    spark, path, schema = out.spark, table_path(data_dir, name), declared_schema(name)
     table = read_table(spark, data_dir, name)
-    if not files.is_folder(spark, folder):
-        inbox = out.table(f"inbox/{name}")
-        if not inbox.exists():
-            batch_bytes = files.size(spark, folder) / batches
-            busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
-            inbox.replace(table.repartition(batches * math.ceil(max(busy_cores, batch_bytes / _LARGEST_FILE_BYTES))))
-        table, folder = inbox.read(), inbox.versions.newest()
-    files_per_batch = min(math.ceil(files.count_inputs(table) / batches), _MOST_FILES_PER_BATCH)
-    return spark.readStream.schema(declared_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    folder = path if files.is_folder(spark, path) else _as_several_files(table, path, name, out, batches)
+    present = files.count_inputs(spark.read.schema(schema).parquet(folder))
+    files_per_batch = min(math.ceil(present / batches), _MOST_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flowgauge.domain import (
     FEATURES,
@@ -19,7 +20,13 @@ from flowgauge.domain import (
 )
 from flowgauge.functions.columns import is_true
 from flowgauge.operators.latest import latest_per_key
-from flowgauge.operators.series import hours_earlier, look_back_hours, look_back_rows, previous_hours
+from flowgauge.operators.series import (
+    look_back_hours,
+    look_back_rows,
+    mean_of_previous_hours,
+    mean_of_previous_rows,
+    value_hours_earlier,
+)
 from flowgauge.readings.validation import invalid_readings, is_valid
 from flowgauge.session import concurrently
 from flowgauge.sources.tables import read_table
@@ -43,10 +50,14 @@ def hourly_readings(readings: DataFrame, columns: Sequence[str] = FEATURE_INPUTS
 def with_row_history(series: DataFrame, keys: Sequence[str], volume: str) -> DataFrame:
     """Add the lag and rolling features, counted in rows, and drop the rows with too short a history."""
 
+    def mean(window: WindowSpec, rows: int) -> Column:
+        if isinstance(series.schema[volume].dataType, IntegralType):
+            return mean_of_previous_rows(F.col(volume), window, rows)
+        return F.avg(volume).over(window.rowsBetween(-rows, -1))
+
     def history(window: WindowSpec) -> dict[str, Column]:
         lags = {name: F.lag(volume, rows).over(window).cast("double") for name, rows in LAGS.items()}
-        means = {name: F.avg(volume).over(window.rowsBetween(-n, -1)) for name, n in ROLLING_MEANS.items()}
-        return lags | means
+        return lags | {name: mean(window, rows) for name, rows in ROLLING_MEANS.items()}
 
     with_history = look_back_rows(series, keys, "date_time", [volume], LONGEST_LAG, history)
     return with_history.dropna(subset=list(LAGS))
@@ -71,11 +82,8 @@ def clock_history(readings: DataFrame) -> DataFrame:
 
     def history(window: WindowSpec) -> dict[str, Column]:
         volume = F.col("traffic_volume")
-        columns = {name: F.max(volume).over(hours_earlier(window, n)).cast("double") for name, n in LAGS.items()}
-        for name, count in ROLLING_MEANS.items():
-            frame = previous_hours(window, count)
-            columns[name] = F.when(F.count(volume).over(frame) >= count, F.avg(volume).over(frame))
-        return columns
+        lags = {name: value_hours_earlier(volume, window, hours).cast("double") for name, hours in LAGS.items()}
+        return lags | {name: mean_of_previous_hours(volume, window, hours) for name, hours in ROLLING_MEANS.items()}
 
     hourly = hourly_readings(readings, ["traffic_volume"]).drop(*ARRIVAL_ORDER)
     return look_back_hours(hourly, ["station_id"], "date_time", LONGEST_LAG, history)

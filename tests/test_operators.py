@@ -12,7 +12,7 @@ from flowgauge.operators.fingerprint import fingerprints
 from flowgauge.operators.joins import attach
 from flowgauge.operators.metrics import approximate_auc, outcomes_with_auc
 from flowgauge.operators.ordering import positioned, quantile, value_positions
-from flowgauge.operators.series import hours_earlier, look_back_hours, look_back_rows, previous_hours
+from flowgauge.operators.series import look_back_hours, look_back_rows, mean_of_previous_hours, value_hours_earlier
 from flowgauge.operators.strata import deal
 from tests.support import assert_same_rows, by_key, hour
 
@@ -91,7 +91,7 @@ def series_rows():
         3: [5],
         4: range(-473_400, -473_300),
     }
-    return [(key, hour(at), draw.randrange(100)) for key, hours in times.items() for at in hours]
+    return [(key, hour(at), draw.randrange(-20, 100)) for key, hours in times.items() for at in hours]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -113,13 +113,14 @@ def test_clock_lookback_crosses_segments(spark, series_rows):
     frame = spark.createDataFrame(series_rows, "key INT, time TIMESTAMP_NTZ, value BIGINT")
 
     def columns(window):
-        lag = F.max("value").over(hours_earlier(window, 40))
-        return {"lag": lag, "rows": F.count("*").over(previous_hours(window, 40))}
+        value = F.col("value")
+        return {"lag": value_hours_earlier(value, window, 40), "mean": mean_of_previous_hours(value, window, 40)}
 
     expected = []
     for row in series_rows:
         ago = {(row[1] - time).total_seconds() / 3600: value for key, time, value in series_rows if key == row[0]}
-        expected.append((*row, ago.get(40), sum(0 < hours <= 40 for hours in ago)))
+        recent = [value for hours, value in ago.items() if 0 < hours <= 40]
+        expected.append((*row, ago.get(40), sum(recent) / len(recent) if len(recent) >= 40 else None))
     assert_same_rows(look_back_hours(frame, ["key"], "time", 40, columns, segment_days=2).collect(), expected)
 
 

@@ -34,6 +34,7 @@ def odd_readings() -> list[dict]:
         reading(30_005, 1, 1802, holiday="none"),
         reading(30_006, 1, 1803, temp=math.nan, weather_main="clear", traffic_volume=-1, **late),
         reading(30_007, 1, 1804, rain_1h=math.inf, **late),
+        *(reading(29_000 + at, 1, at + 1700, traffic_volume=2**63 - 1) for at in range(2)),
         reading(30_008, 4, 0, date_time=None, traffic_volume=None, weather_main=None),
     ]
     return rows + rows[-20:] + [rows[200]] * 300

@@ -8,6 +8,7 @@ vector per sentence, and the trained machine becomes one score per word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -20,10 +21,12 @@ from flowgauge.llm.arrays import numbered, portions
 
 GAP_DECAY = 0.75
 DEGREE = 3
-_SUBSEQUENCES_AT_ONCE = 200_000
+_SUBSEQUENCES_AT_ONCE = 30_000
 _WORDS_AT_ONCE = 20_000
 _NEWTON_STEPS = 40
 
+Sentence = tuple[str, ...]
+
 
 @cache
 def _layout(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,11 +63,12 @@ class LandmarkKernel:
         postings = []
         for numbers, letters in _by_length(self.landmarks):
             keys, weights, norms = _subsequences(letters)
-            shares = (weights / norms[:, None]).ravel()
-            postings.append(pd.DataFrame({"key": keys.ravel(), "landmark": numbers.repeat(len(weights)), "share": shares}))
+            holders, shares = numbers.repeat(len(weights)), (weights / norms[:, None]).ravel()
+            postings.append(pd.DataFrame({"key": keys.ravel(), "landmark": holders, "share": shares}))
         index = pd.concat(postings).groupby(["key", "landmark"], as_index=False).sum()
         keys, self._starts, self._sizes = np.unique(index["key"], return_index=True, return_counts=True)
-        self._keys, self._holders, self._shares = pd.Index(keys), index["landmark"].to_numpy(), index["share"].to_numpy()
+        self._keys = pd.Index(keys)
+        self._holders, self._shares = index["landmark"].to_numpy(), index["share"].to_numpy()
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
         width = len(self.landmarks)
@@ -76,11 +80,12 @@ class LandmarkKernel:
             (rows, triples), sizes = np.divmod(hits, len(weights)), self._sizes[entries[hits]]
             postings = np.arange(sizes.sum()) + (self._starts[entries[hits]] - np.cumsum(sizes) + sizes).repeat(sizes)
             cells = (rows * width).repeat(sizes) + self._holders[postings]
-            sums = np.bincount(cells, (weights[triples] / norms[rows]).repeat(sizes) * self._shares[postings], len(numbers) * width)
-            similarities[numbers] = sums.reshape(-1, width)
-        return np.prod([similarities] * DEGREE, axis=0)
+            products = (weights[triples] / norms[rows]).repeat(sizes) * self._shares[postings]
+            cosines = np.bincount(cells, products, len(numbers) * width).reshape(-1, width).astype(np.float32)
+            similarities[numbers] = math.prod([cosines] * DEGREE)
+        return similarities
 
-    def of_sentences(self, sentences: Sequence[Sequence[str]]) -> np.ndarray:
+    def of_sentences(self, sentences: Sequence[Sentence]) -> np.ndarray:
         lengths = np.fromiter(map(len, sentences), np.int64, len(sentences))
         sums = np.zeros((len(sentences), len(self.landmarks)), np.float32)
         for rows in portions(lengths, _WORDS_AT_ONCE):
@@ -96,7 +101,8 @@ def _squared_hinge_minimum(features: np.ndarray, signs: np.ndarray, cost: float)
     """Newton's method with step halving on the primal problem of a linear support vector machine."""
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * np.square((1 - signs * (features @ weights)).clip(0)).sum(dtype=np.float64)
+        shortfalls = (1 - signs * (features @ weights)).clip(0)
+        return weights @ weights / 2 + cost * np.square(shortfalls).sum(dtype=np.float64)
 
     weights = np.zeros(features.shape[1], np.float32)
     for _ in range(_NEWTON_STEPS):
@@ -104,8 +110,8 @@ def _squared_hinge_minimum(features: np.ndarray, signs: np.ndarray, cost: float)
         support = features[inside]
         hessian = support.T @ support + np.eye(len(weights)) / (2 * cost)
         step = np.linalg.solve(hessian, support.T @ signs[inside]).astype(np.float32) - weights
-        current = loss(weights)
-        better = next((trial for half in range(10) if loss(trial := weights + step / 2**half) < current * (1 - 1e-6)), None)
+        to_beat = loss(weights) * (1 - 1e-6)
+        better = next((trial for halvings in range(10) if loss(trial := weights + step / 2**halvings) < to_beat), None)
         if better is None:
             break
         weights = better
@@ -122,12 +128,13 @@ class SentenceMachine:
 
     @classmethod
     def fit(
-        cls, positives: Sequence[Sequence[str]], negatives: Sequence[Sequence[str]], landmarks: Sequence[str], cost: float
+        cls, positives: Sequence[Sentence], negatives: Sequence[Sentence], landmarks: Sequence[str], cost: float
     ) -> SentenceMachine:
         kernel = LandmarkKernel(landmarks)
         values, vectors = np.linalg.eigh(kernel(landmarks).astype(np.float64))
         whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-        features = np.pad(kernel.of_sentences([*positives, *negatives]) @ whitening, [(0, 0), (0, 1)], constant_values=1)
+        features = kernel.of_sentences([*positives, *negatives]) @ np.pad(whitening, [(0, 0), (0, 1)])
+        features[:, -1] = 1
         signs = np.repeat(np.float32([1, -1]), [len(positives), len(negatives)])
         weights = _squared_hinge_minimum(features, signs, cost)
         return cls(kernel, whitening @ weights[:-1], float(weights[-1]))

@@ -2,16 +2,18 @@
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean,
 and a toxic text has at least one toxic sentence. Training therefore alternates: Spark picks each
-sampled text's most suspect sentences, and the machine is fitted on those. The toxic ones are also
-shown with a character inserted. A text's score is a calibrated function of all its sentences' margins.
+sampled text's most suspect sentences, and the machine is fitted on those. Each toxic one is also
+shown with a character inserted, and as a clean one without its suspect words. A text's score is a
+calibrated function of the highest margins among all its sentences.
 """
 
 from __future__ import annotations
 
 import random
 import string
+import sys
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, filterfalse
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.llm.arrays import numbered, portions
 from flowgauge.llm.columns import or_empty, words_of
-from flowgauge.llm.string_kernel import SentenceMachine
+from flowgauge.llm.string_kernel import Sentence, SentenceMachine
 from flowgauge.session import materialize, ship_package
 
 THRESHOLD = 0.3
@@ -35,11 +37,12 @@ _CLEANING = (
     (r" (?<=(?<!\S)\S )(?=\S(?!\S))", ""),
     (rf"\S{{{WORD_CHARACTERS}}}", "$0 "),
 )
-_SUSPECTS_PER_TEXT = 2
+_STEM_CHARACTERS = 5
+_SUSPECTS_PER_TEXT = 3
+_WITNESS_QUANTILES = (0.5, 0.95)
 _SUSPECT_WORDS = 20_000
 _CACHED_WORDS = 600_000
 _BYTES_AT_ONCE = 4 << 20
-_DOUBTFUL_MARGIN = -0.5
 
 WordScorer = Callable[[Sequence[str]], Sequence[float]]
 
@@ -50,8 +53,8 @@ class Training:
 
     texts_per_class: int = 2500
     landmarks: int = 256
-    cost: float = 2.0
-    passes: int = 3
+    cost: float = 1.0
+    passes: int = 2
     seed: int = 42
 
 
@@ -79,7 +82,7 @@ class _Sentences:
         lines = pc.split_pattern(texts, "\n")
         words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lines.flatten()))
         line_numbers, places = numbered(words.value_lengths().to_numpy())
-        self.words = words.flatten()
+        self.words, self.bias = words.flatten(), bias
         self.starts = np.flatnonzero(places % SENTENCE_WORDS == 0)
         self.owners = numbered(lines.value_lengths().to_numpy())[0][line_numbers[self.starts]]
         self.firsts = np.searchsorted(self.owners, np.arange(len(texts)))
@@ -88,18 +91,26 @@ class _Sentences:
         self.margins = bias + np.add.reduceat(scores[distinct.indices.to_numpy()], self.starts)
 
     def evidence(self) -> np.ndarray:
-        """Per text: one, its highest margin, and a measure of how many sentences are suspect."""
-        suspicion = np.add.reduceat((self.margins - _DOUBTFUL_MARGIN).clip(0), self.firsts)
-        return np.column_stack([np.ones(len(self.firsts)), np.maximum.reduceat(self.margins, self.firsts), np.log1p(suspicion)])
+        """Per text: one, its highest margin, and the mean over its suspects, of which absent ones count as empty."""
+        suspects = self._suspects()
+        means = self.bias + np.bincount(self.owners[suspects], self.margins[suspects] - self.bias) / _SUSPECTS_PER_TEXT
+        return np.column_stack([np.ones(len(means)), np.maximum.reduceat(self.margins, self.firsts), means])
 
-    def suspects(self) -> Iterator[list[list[str]]]:
+    def suspects(self) -> list[list[list[str]]]:
         """Each text's sentences with the highest margins, highest first."""
-        order, ends = np.lexsort((-self.margins, self.owners)), np.append(self.starts[1:], len(self.words))
-        for ranked in np.split(order, self.firsts[1:]):
-            yield [self.words[self.starts[at] : ends[at]].to_pylist() for at in ranked[:_SUSPECTS_PER_TEXT]]
+        found, ends = [[] for _ in self.firsts], np.append(self.starts[1:], len(self.words))
+        for at in self._suspects():
+            found[self.owners[at]].append(self.words[self.starts[at] : ends[at]].to_pylist())
+        return found
 
+    def _suspects(self) -> np.ndarray:
+        ranks = np.arange(len(self.owners)) - self.firsts[self.owners]
+        return np.lexsort((-self.margins, self.owners))[ranks < _SUSPECTS_PER_TEXT]
 
-def _read(batches: Iterator[pa.RecordBatch], scorer: WordScorer, bias: float) -> Iterator[tuple[pa.RecordBatch, _Sentences]]:
+
+def _read(
+    batches: Iterator[pa.RecordBatch], scorer: WordScorer, bias: float
+) -> Iterator[tuple[pa.RecordBatch, _Sentences]]:
     known: dict[str, float] = {}
 
     def remembering(words: Sequence[str]) -> list[float]:
@@ -124,26 +135,26 @@ def _examined(sample: DataFrame, scorer: WordScorer, bias: float = 0.0) -> tuple
 
     schema = "draw LONG, toxic BOOLEAN, suspects ARRAY<ARRAY<STRING>>, evidence ARRAY<DOUBLE>"
     found = sample.select("draw", "toxic", "text").mapInArrow(examine, schema).toArrow().sort_by("draw")
-    return found["toxic"].to_numpy(), found["suspects"].to_pylist(), np.array(found["evidence"].to_pylist())
+    suspects = [[tuple(map(sys.intern, words)) for words in sentences.as_py()] for sentences in found["suspects"]]
+    return found["toxic"].to_numpy(), suspects, np.array(found["evidence"].to_pylist())
 
 
 def _associations(sample: DataFrame, toxic_texts: int, clean_texts: int) -> dict[str, float]:
-    """The words that are most typical of toxic texts. They only pick the first suspects and the landmarks."""
-    mentions = sample.select("toxic", F.explode(F.array_distinct(words_of("text"))).alias("word"))
-    counts = mentions.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    strength = F.expr(f"toxic * ln((toxic + 1) / {toxic_texts} / ((clean + 1) / {clean_texts}))")
+    """The words and stems most typical of toxic texts. They only pick the first suspects and the landmarks."""
+    stems = F.regexp_extract_all("text", F.lit(rf"(\S{{{_STEM_CHARACTERS}}})\S*"), 1)
+    mentions = sample.select("toxic", F.explode(F.array_union(words_of("text"), stems)).alias("word"))
+    counts = mentions.groupBy("word").agg(F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean"))
+    strength = F.expr(f"sqrt(toxic) * ln(toxic / {toxic_texts} / ((clean + 1) / {clean_texts}))")
     ranked = counts.select("word", strength.alias("strength")).where("strength > 0").orderBy(F.desc("strength"), "word")
     return dict(ranked.limit(_SUSPECT_WORDS).collect())
 
 
-def _with_insertions(sentence: Sequence[str], dice: random.Random) -> list[str]:
-    """Double one character of each word, or put a foreign one in."""
-
-    def altered(word: str) -> str:
-        at = dice.randrange(1, len(word))
-        return word[:at] + dice.choice([word[at], dice.choice(string.ascii_lowercase + string.digits)]) + word[at:]
-
-    return [altered(word) if len(word) > 1 else word for word in sentence]
+def _disguised(sentence: Sentence, scores: Mapping[str, float], dice: random.Random) -> Sentence:
+    """Double one character of the most suspect word, or put a foreign one in."""
+    word = max(sentence, key=scores.get)
+    at = dice.randrange(len(word) + 1)
+    inserted = dice.choice([word[at : at + 1], dice.choice(string.ascii_lowercase + string.digits)])
+    return tuple(word[:at] + inserted + word[at:] if other == word else other for other in sentence)
 
 
 def _probabilities(evidence: np.ndarray, calibration: np.ndarray) -> np.ndarray:
@@ -164,23 +175,41 @@ def _calibration(evidence: np.ndarray, toxic: np.ndarray, prior: float) -> np.nd
     return weights
 
 
+def _witnesses(
+    toxic: np.ndarray, suspects: list[list[Sentence]], scores: Mapping[str, float]
+) -> dict[Sentence, Sentence]:
+    """The sentences of toxic texts that are more suspect than clean texts get, each with its harmless remainder.
+
+    A text's most suspect sentence has a lower bar to clear than its others.
+    """
+    peaks = [[max(map(scores.get, sentence)) for sentence in sentences] for sentences in suspects]
+    lower, upper = np.quantile([max(peaks[at]) for at in np.flatnonzero(~toxic)], _WITNESS_QUANTILES)
+    return {
+        sentence: tuple(word for word in sentence if scores[word] < peak and scores[word] <= upper) or ("",)
+        for at in np.flatnonzero(toxic)
+        for sentence, peak in zip(suspects[at], peaks[at])
+        if peak == max(peaks[at]) >= lower or (peak > upper and 4 * peak >= max(peaks[at]))
+    }
+
+
 def _fit(sample: DataFrame, associations: dict[str, float], prior: float, settings: Training) -> ToxicityModel:
     def strength(word: str) -> float:
-        return associations.get(word, 0.0) ** 2
+        return sum(associations.get(part, 0.0) ** 2 for part in {word, word[:_STEM_CHARACTERS]})
 
     scorer, dice, negatives = (lambda words: list(map(strength, words))), random.Random(settings.seed), {}
     toxic, suspects, evidence = _examined(sample, scorer)
-    nominated = Counter(max(sentence, key=strength) for at in np.flatnonzero(toxic) for sentence in suspects[at])
-    insults = sorted(filter(strength, nominated), key=strength, reverse=True)[: max(1, settings.landmarks * 2 // 3)]
 
     for _ in range(settings.passes):
-        positives = list({tuple(suspects[at][0]): None for at in np.flatnonzero(toxic)})
-        negatives |= {tuple(sentence): None for at in np.flatnonzero(~toxic) for sentence in suspects[at]}
-        harmless = sorted(set(chain.from_iterable(negatives)) - {"", *insults})
-        lookalikes = [harmless[at] for at in np.argsort(np.negative(scorer(harmless)), kind="stable")]
-        altered = [_with_insertions(sentence, dice) for sentence in positives]
+        negatives |= {sentence: None for at in np.flatnonzero(~toxic) for sentence in suspects[at]}
+        words = sorted(set(chain(*negatives, *chain(*suspects))))
+        scores = dict(zip(words, scorer(words)))
+        witnesses = _witnesses(toxic, suspects, scores)
+        positives = [*witnesses, *(_disguised(sentence, scores, dice) for sentence in witnesses)]
+        named = Counter(max(sentence, key=scores.get) for sentence in witnesses)
+        insults = [word for word, _ in named.most_common(max(1, settings.landmarks * 2 // 3)) if word]
+        lookalikes = sorted(set(chain(*negatives)) - {"", *insults}, key=lambda word: (-scores[word], word))
         landmarks = (insults + lookalikes)[: settings.landmarks]
-        machine = SentenceMachine.fit(positives + altered, list(negatives), landmarks, settings.cost)
+        machine = SentenceMachine.fit(positives, [*negatives, *witnesses.values()], landmarks, settings.cost)
         scorer = machine.word_scores
         toxic, suspects, evidence = _examined(sample, scorer, machine.bias)
     return ToxicityModel(prior, machine, _calibration(evidence, toxic, prior))
@@ -206,8 +235,9 @@ def train_toxicity_model(
     verdicts = materialize(verdicts.withColumn("draw", F.xxhash64("id", F.lit(settings.seed))))
     prior = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
 
-    toxic, clean = (verdicts.where(side).orderBy("draw").limit(settings.texts_per_class) for side in ("toxic", "NOT toxic"))
-    drawn = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(toxic.union(clean)), "id")
+    in_turn = verdicts.orderBy("draw")
+    toxic, clean = (in_turn.where(side).limit(settings.texts_per_class) for side in ("toxic", "NOT toxic"))
+    drawn = docs.select(id_col, text_col).toDF("id", "text").join(F.broadcast(toxic.union(clean)), "id")
     sample = materialize(drawn.groupBy("draw", "toxic").agg(_cleaned(F.max("text")).alias("text")))
     toxic_texts, clean_texts = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     associations = _associations(sample, toxic_texts, clean_texts) if toxic_texts and clean_texts else {}
@@ -217,7 +247,7 @@ def train_toxicity_model(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Give every row its ``doc_id``, a ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold`` on), without a shuffle.
+    """Give every row its ``doc_id``, a ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` on.
 
     The score depends on the whole text and on nothing else. A null text scores as an empty one. Ids
     may be null or repeated. Other columns are ignored.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping
 from itertools import groupby
 
@@ -33,11 +33,12 @@ _FURNITURE_NAMES = frozenset(
     ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments reply replies
     discussion""".split()
 )
-_ARTICLE_TAGS = frozenset({"article", "main"})
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
+_SEPARATORS = " \t\r\n|·•>/»"
 _MOSTLY_LINKS = 0.8
-# The share of a ratio that smoothing carries across the edge of a layout element.
-_ACROSS_PLAIN, _ACROSS_NAMED = 0.5, 0.2
+_FAIR_PART = 0.2
+# The share of a ratio that smoothing carries across the edge of a layout element, and that counts outside the region.
+_ACROSS_PLAIN, _ACROSS_NAMED, _OUTSIDE_REGION = 0.5, 0.2, 0.15
 
 
 def _totals_below(paths: list[TagPath], amounts: Counter[TagPath]) -> Counter[TagPath]:
@@ -47,39 +48,60 @@ def _totals_below(paths: list[TagPath], amounts: Counter[TagPath]) -> Counter[Ta
     return totals
 
 
-def _eligible(paths: list[TagPath], length: Counter[TagPath]) -> tuple[set[TagPath], set[TagPath]]:
-    """The paths outside all page furniture, and those that the page itself declares to be its article.
+def _is_landmark(path: TagPath) -> bool:
+    return path.tag in ("main", "article", "h1")
 
-    An element that holds most of the text along with a headline or an article only wraps the page,
-    whatever it is called, unless it is a comment thread. An article's own header is part of it.
+
+def _outside_furniture(paths: list[TagPath], length: Counter[TagPath]) -> list[TagPath]:
+    """The paths below no element that the page marks as a menu, an advert, a comment or the like.
+
+    An element that holds most of the text and all headlines and articles only wraps the page, whatever
+    it is called. A header that holds the headline of an article is part of that article.
     """
-    below = _totals_below(paths, length)
-    landmarks = _totals_below(paths, Counter(path for path in paths if path.tag in _ARTICLE_TAGS or path.tag == "h1"))
-    eligible, declared = {paths[0]}, set()
+    below, landmarks = _totals_below(paths, length), _totals_below(paths, Counter(filter(_is_landmark, paths)))
+    in_landmark = {paths[0]: False}
     for path in paths[1:]:
         marks = (path.names & _FURNITURE_NAMES) | ({path.tag} & _FURNITURE_TAGS)
-        own_header = marks == {"header"} and landmarks[path] and path.parent in declared
+        own_header = marks == {"header"} and landmarks[path] and in_landmark.get(path.parent)
         wraps_page = 2 * below[path] > below[paths[0]] and landmarks[path] == landmarks[paths[0]] > 0
-        if path.parent in eligible and (not marks or own_header or wraps_page or path.tag in ("body", "main", "h1")):
-            eligible.add(path)
-            if path.parent in declared or path.tag in _ARTICLE_TAGS:
-                declared.add(path)
-    return eligible, declared
+        if path.parent in in_landmark and (not marks or own_header or wraps_page or path.tag in ("body", "main", "h1")):
+            in_landmark[path] = in_landmark[path.parent] or _is_landmark(path)
+    return list(in_landmark)
+
 
+def _article_region(paths: list[TagPath], length: Counter[TagPath]) -> dict[TagPath, TagPath]:
+    """Where the page suggests its article lies, as each path's topmost ancestor there.
 
-def _smoothed(paths: list[TagPath], ratios: Mapping[TagPath, float], declared: set[TagPath]) -> dict[TagPath, float]:
+    That is in ``article`` elements, else in the smallest box with a headline and a fair part of the
+    text, else in ``main``.
+    """
+    below = _totals_below(paths, length)
+    headlines = _totals_below(paths, Counter(path for path in paths if path.tag == "h1"))
+    boxes = (path for path in paths if headlines[path] and path.tag not in ("html", "body", "h1"))
+    headed = sorted((path for path in boxes if below[path] >= _FAIR_PART * below[paths[0]]), key=below.get)
+    tops = {path for path in paths if path.tag == "article"} or set(headed[:1])
+    region = {}
+    for path in paths:
+        if path.parent in region or path in tops or (not tops and path.tag == "main"):
+            region[path] = region.get(path.parent, path)
+    return region
+
+
+def _smoothed(
+    paths: list[TagPath], ratios: Mapping[TagPath, float], region: Mapping[TagPath, TagPath]
+) -> dict[TagPath, float]:
     """Raise each path's ratio to that of its neighbours in the tree of paths, faded by the layout edges between."""
 
-    def passed_on(path: TagPath) -> float:
-        if path.tag not in LAYOUT or (path.parent in declared and path.tag != "article"):
+    def across(path: TagPath) -> float:
+        if path.tag not in LAYOUT or (path.parent in region and region[path].tag == "article"):
             return 1.0
-        return _ACROSS_NAMED if path.names or path.tag in _ARTICLE_TAGS else _ACROSS_PLAIN
+        return _ACROSS_NAMED if path.names or region.get(path) is path else _ACROSS_PLAIN
 
-    smooth = defaultdict(float, ratios)
+    smooth = {path: ratios.get(path, 0) * (1 if path in region else _OUTSIDE_REGION) for path in paths}
     for path in reversed(paths[1:]):
-        smooth[path.parent] = max(smooth[path.parent], smooth[path] * passed_on(path))
+        smooth[path.parent] = max(smooth[path.parent], smooth[path] * (1 if path.parent in region else across(path)))
     for path in paths[1:]:
-        smooth[path] = max(smooth[path], smooth[path.parent] * passed_on(path))
+        smooth[path] = max(smooth[path], smooth[path.parent] * across(path))
     return smooth
 
 
@@ -88,8 +110,9 @@ def _without_link_blocks(nodes: list[TextNode]) -> list[TextNode]:
     kept = []
     for _, grouped in groupby(nodes, lambda node: node.block):
         block = list(grouped)
-        linked = sum(len(node.text.strip()) for node in block if node.in_link and "h1" not in (node.path.tag, node.path.parent.tag))
-        if not linked or linked < _MOSTLY_LINKS * sum(len(node.text.strip(" \t\r\n|·•>/»")) for node in block):
+        links = (node for node in block if node.in_link and "h1" not in (node.path.tag, node.path.parent.tag))
+        linked = sum(len(node.text.strip()) for node in links)
+        if not linked or linked < _MOSTLY_LINKS * sum(len(node.text.strip(_SEPARATORS)) for node in block):
             kept += block
     return kept
 
@@ -98,22 +121,21 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of the paths that score at least ``threshold`` times the best, one per line."""
     paths, nodes = read_page(html)
     nodes = _without_link_blocks(nodes)
-    count, length, marks = Counter(), Counter(), Counter()
+    count, length, marks = Counter(), Counter(), Counter(paths)
     for node in nodes:
         if text := node.text.strip():
             count[node.path] += 1
             length[node.path] += len(text)
             marks[node.path] += len(_PUNCTUATION.findall(text))
-
-    eligible, declared = _eligible(paths, length)
-    paths = [path for path in paths if path in eligible]
+    paths = _outside_furniture(paths, length)
+    region = _article_region(paths, length)
 
     def smooth_ratio(amounts: Counter[TagPath]) -> dict[TagPath, float]:
         """The geometric mean of the amount per node and in all, so that one long notice cannot outweigh an article."""
-        return _smoothed(paths, {path: amounts[path] / math.sqrt(count[path]) for path in paths if count[path]}, declared)
+        return _smoothed(paths, {path: amounts[path] / math.sqrt(count[path]) for path in count}, region)
 
     text_ratio, mark_ratio = smooth_ratio(length), smooth_ratio(marks)
-    scores = {path: math.sqrt(text_ratio[path] * (1 + mark_ratio[path])) for path in paths}
+    scores = {path: math.sqrt(text_ratio[path] * mark_ratio[path]) for path in paths}
     least = threshold * max(scores.values())
     content = (node for node in nodes if node.path in scores and scores[node.path] >= least)
     blocks = ("".join(node.text for node in block).split() for _, block in groupby(content, lambda node: node.block))

@@ -34,7 +34,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False)
 class TagPath:
-    """The way from the root to an element. Elements share it if their tags and the words that name them agree."""
+    """The way from the root to an element, shared by elements whose tags and naming words agree.
+
+    Layout elements without a name can only be told apart by their position, so each has its own.
+    """
 
     parent: TagPath | None
     tag: str
@@ -83,9 +86,10 @@ class _PageReader(HTMLParser):
         names = frozenset(map(str.lower, _NAME_PARTS.findall(named)))
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
         step = (parent, tag, names, parent.unseen or tag in _UNSEEN or bool(hidden))
-        if step not in self.paths:
-            self.paths[step] = TagPath(*step)
-        self.open.append(self.paths[step])
+        identity = (*step, self.block) if tag in LAYOUT and not names else step
+        if identity not in self.paths:
+            self.paths[identity] = TagPath(*step)
+        self.open.append(self.paths[identity])
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

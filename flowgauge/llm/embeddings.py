@@ -93,13 +93,12 @@ def _tiled(encoded: DataFrame, tile: int) -> DataFrame:
     grids = visits.groupBy(*inverted_list).agg(
         F.ceil(F.count_if(F.col("probe") == 0) / tile).alias("rows"), F.ceil(F.count("*") / tile).alias("columns")
     )
-    placed = attach(visits, grids.where("rows > 0"), inverted_list, broadcast_bytes=BROADCAST_BYTES).withColumns(
-        {"own_row": F.expr("if(probe = 0, pmod(xxhash64(node), rows), -1)"), "own_column": F.expr("pmod(hash(node), columns)")}
-    )
-    tiles = """array_union(
-        transform(sequence(0L, rows - 1), at -> named_struct('tile_row', at, 'tile_column', own_column)),
-        if(probe = 0, transform(sequence(0L, columns - 1), at -> named_struct('tile_row', own_row, 'tile_column', at)), array())
-    )"""
+    own_row, own_column = F.expr("if(probe = 0, pmod(xxhash64(node), rows), -1)"), F.expr("pmod(hash(node), columns)")
+    placed = attach(visits, grids.where("rows > 0"), inverted_list, broadcast_bytes=BROADCAST_BYTES)
+    placed = placed.withColumns({"own_row": own_row, "own_column": own_column})
+    down = "transform(sequence(0L, rows - 1), at -> named_struct('tile_row', at, 'tile_column', own_column))"
+    across = "transform(sequence(0L, columns - 1), at -> named_struct('tile_row', own_row, 'tile_column', at))"
+    tiles = f"array_union({down}, if(probe = 0, {across}, array()))"
     return placed.select("*", F.inline(F.expr(tiles))).selectExpr(
         f"struct({', '.join(inverted_list)}, tile_row, tile_column) AS tile",
         "tile_row = own_row AS is_member",
@@ -179,7 +178,8 @@ def embedding_components(
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("digest", "coalesce(links, 0) + copies - 1 AS n_links", "minimum")
     )
-    return attach(materialize(rows.select("vec_id", "digest")), classes, ["digest"], "left", BROADCAST_BYTES).selectExpr(
+    members = materialize(rows.select("vec_id", "digest"))
+    return attach(members, classes, ["digest"], "left", BROADCAST_BYTES).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(minimum, vec_id) AS component_id",

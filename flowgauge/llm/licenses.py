@@ -77,7 +77,7 @@ class LicenseMatcher:
         return sorted(enough, key=lambda template: template.size)
 
     def _passages(self, text: str, templates: list[Template]) -> Iterator[tuple[int, Match]]:
-        """Every match of a passage that starts and ends in template wording, with its number of shared bigrams."""
+        """Every match of a passage that starts in template wording, with its number of shared bigrams."""
         sizes = [template.size for template in templates]
         vocabulary = {word for template in templates for bigram in template.bigrams for word in bigram}
         segments = [(found, words) for found in _SEGMENT.finditer(text) if (words := normalized_words(found[0]))]
@@ -88,13 +88,15 @@ class LicenseMatcher:
             for closing, words in map(segments.__getitem__, range(first, len(segments))):
                 size_before = len(bigrams)
                 bigrams.update(pairwise(last_word + words))
-                size, repeats_itself, last_word = len(bigrams), last_word and len(bigrams) == size_before, words[-1:]
-                if size * self.size_ratio > sizes[-1] or repeats_itself and words == segments[first][1]:
+                # A segment that adds nothing only repeats the passage.
+                if (size := len(bigrams)) * self.size_ratio > sizes[-1] or (last_word and size == size_before):
                     break
-                for template in templates[bisect_left(sizes, size * self.size_ratio) : bisect_right(sizes, size / self.size_ratio)]:
+                last_word, end = words[-1:], closing.start() + len(closing[0].rstrip())
+                fitting = slice(bisect_left(sizes, size * self.size_ratio), bisect_right(sizes, size / self.size_ratio))
+                for template in templates[fitting]:
                     shared = len(bigrams & template.bigrams)
-                    if size > size_before and (dice := 2 * shared / (size + template.size)) >= self.min_dice:
-                        yield shared, Match(opening.start(), closing.start() + len(closing[0].rstrip()), template.license, dice)
+                    if (dice := 2 * shared / (size + template.size)) >= self.min_dice:
+                        yield shared, Match(opening.start(), end, template.license, dice)
 
     def matches(self, text: str) -> list[Match]:
         """Matches that don't overlap, by start. The one with more and closer wording wins; then the first name."""

@@ -48,9 +48,9 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     level = 0.0
     while True:
         full = ceiling <= weight * level
-        words, filled, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(full, ceiling).otherwise(0)), F.sum(F.when(~full, weight.cast("decimal(38,15)")))
-        ).first()
+        # A decimal sum doesn't depend on the order of the rows.
+        amounts = "source_size", F.when(full, ceiling).otherwise(0), F.when(~full, weight.cast("decimal(38,15)"))
+        words, filled, open_weight = sources.agg(*map(F.sum, amounts)).first()
         raised = (share * words - filled) / float(open_weight) if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(weight * level, ceiling))
@@ -77,31 +77,33 @@ def _duel(state: Column, challenger: Column, coin: Column) -> Column:
     return let(F.when(holder_wins, F.array(holder, challenger)).otherwise(F.array(challenger, holder)), outcome)
 
 
-def _rounded_up(undecided: DataFrame, seed: int, fan_in: int) -> DataFrame:
-    """The keys that get one more copy. ``width`` bounds the number of undecided documents of the source."""
-    chosen = []
-    for height in count():
+def _tournament(members: Column, state_type: str, seed: Column) -> Column:
+    """Let the members duel in turn. Each duel's coin is a hash of its challenger."""
+
+    def coin(member: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(member["key"], seed, F.lit("coin")), 11) / 2.0**53
 
-        def draw(key: Column, purpose: str, height: int = height) -> Column:
-            return F.xxhash64(key, F.lit(purpose), F.lit(height), F.lit(seed))
+    start = F.struct(members[0], F.array()).cast(state_type)
+    challengers = F.slice(members, 2, F.size(members))
+    return F.aggregate(challengers, start, lambda state, member: _duel(state, member, coin(member)))
 
-        def tournament(members: Column) -> Column:
-            return F.aggregate(
-                F.slice(members, 2, F.size(members)),
-                F.struct(members[0].alias("holder"), F.slice(members["key"], 1, 0).alias("chosen")).cast(state_type),
-                lambda state, member: _duel(state, member, F.shiftrightunsigned(draw(member["key"], "coin"), 11) / 2.0**53),
-            )
 
-        key_type = undecided.schema["key"].dataType.simpleString()
-        state_type = f"STRUCT<holder: STRUCT<size: LONG, key: {key_type}, mass: DOUBLE>, chosen: ARRAY<{key_type}>>"
+def _rounded_up(undecided: DataFrame, seed: int, fan_in: int) -> DataFrame:
+    """The keys that get one more copy. ``width`` bounds the number of undecided documents of the source."""
+    key_type, chosen = undecided.schema["key"].dataType.simpleString(), []
+    state_type = f"STRUCT<holder: STRUCT<size: LONG, key: {key_type}, mass: DOUBLE>, chosen: ARRAY<{key_type}>>"
+    for height in count():
+        own_seed = F.lit(f"{seed}:{height}")
         narrowed = undecided.withColumn("width", F.ceil(F.col("width") / fan_in))
-        groups = narrowed.groupBy("source", "width", F.pmod(draw(F.col("key"), "group"), "width"))
+        groups = narrowed.groupBy("source", "width", F.pmod(F.xxhash64("key", own_seed), "width"))
         # Large documents meet first, since only they can make up for each other.
         members = groups.agg(F.sort_array(F.collect_list(F.struct("size", "key", "mass")), asc=False).alias("members"))
-        played = materialize(members.select("source", "width", F.inline(F.array(tournament(F.col("members"))))))
+        outcome = _tournament(F.col("members"), state_type, own_seed).alias("outcome")
+        played = materialize(members.select("source", "width", outcome))
 
-        survivors = played.select("source", "width", "holder.*")
-        chosen += [played.select(F.explode("chosen").alias("key")), survivors.where("width = 1 AND 2 * mass >= size").select("key")]
+        survivors = played.select("source", "width", "outcome.holder.*")
+        chosen.append(played.select(F.explode("outcome.chosen").alias("key")))
+        chosen.append(survivors.where("width = 1 AND 2 * mass >= size").select("key"))
         undecided = survivors.where("width > 1")
         if undecided.isEmpty():
             return reduce(DataFrame.unionByName, chosen)

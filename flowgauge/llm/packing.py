@@ -160,7 +160,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Training sequences: ``sequence_id``, ``ids`` (little-endian 32-bit), and their pieces' ``doc_ids`` and ``offsets``.
+    """Training sequences: ``sequence_id``, ``ids`` (little-endian 32-bit), ``doc_ids`` and their ``offsets``.
 
     Odd rows are treated as in ``token_pieces``, and no rows give no sequences.
     """

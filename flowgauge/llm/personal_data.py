@@ -101,7 +101,8 @@ def _mentioning(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     # Marked as such, the function is not run a second time for the filter on its result.
     mentions = mentions_in.asNondeterministic()(F.col(text_col).cast("binary"))
-    found = docs.where(F.col(text_col).rlike(_TELLTALE)).select(row_key(id_col, text_col).alias("key"), mentions.alias("mentions"))
+    telling = docs.where(F.col(text_col).rlike(_TELLTALE))
+    found = telling.select(row_key(id_col, text_col).alias("key"), mentions.alias("mentions"))
     return materialize(found.where(F.size("mentions") > 0).distinct())
 
 
@@ -118,9 +119,9 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
         credit = F.sum(F.col("confidence").cast("decimal(20,9)")).cast("double") / (F.count("*") + 1)
         scored = edges.join(known, "instance", "left").groupBy("pattern")
         scored = scored.agg(credit.alias("confidence"), F.count("confidence").alias("support"))
-        trusted = scored.where((F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
-        vouched = attach(edges, trusted, ["pattern"]).select("instance", "confidence")
-        known = materialize(vouched.unionByName(certain).groupBy("instance").agg(F.max("confidence").alias("confidence")))
+        trusted = scored.where(f"confidence >= {settings.min_confidence} AND support >= {settings.min_support}")
+        vouched = attach(edges, trusted, ["pattern"]).select("instance", "confidence").unionByName(certain)
+        known = materialize(vouched.groupBy("instance").agg(F.max("confidence").alias("confidence")))
     return trusted, known
 
 
@@ -131,7 +132,7 @@ def learn_patterns(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The patterns that ``find_personal_data`` comes to trust, with their ``confidence`` and ``support``, for review."""
+    """The patterns that ``find_personal_data`` comes to trust, with their ``confidence`` and ``support``."""
     return _bootstrap(_mentioning(docs, id_col, text_col).select(F.inline("mentions")), seeds, settings)[0]
 
 
@@ -152,8 +153,8 @@ def find_personal_data(
     """
     mentions = _mentioning(docs, id_col, text_col).select("key", F.posexplode("mentions")).select("key", "pos", "col.*")
     _, known = _bootstrap(mentions, seeds, settings)
-    candidates = mentions.where(F.col("kind") == DISCOVERED)
-    accepted = mentions.where(F.col("kind") != DISCOVERED).unionByName(attach(candidates, known, ["instance"], "left_semi"))
+    discovered = attach(mentions.where(F.col("kind") == DISCOVERED), known, ["instance"], "left_semi")
+    accepted = mentions.where(F.col("kind") != DISCOVERED).unionByName(discovered)
     in_order = F.sort_array(F.collect_list(F.struct("pos", F.struct("start", "end", "kind").alias("span"))))["span"]
 
     key, found = unused_name(docs, "key"), unused_name(docs, "found")

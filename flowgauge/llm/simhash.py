@@ -62,8 +62,8 @@ def _mask(bits: Iterable[int]) -> int:
 
 def _ball(centre: Column, bits: Iterable[int], radius: int) -> Column:
     """All values that differ from ``centre`` in at most ``radius`` of ``bits``."""
-    flips = [_mask(chosen) for size in range(radius + 1) for chosen in combinations(bits, size)]
-    return F.transform(F.expr(f"array({', '.join(f'{flip}L' for flip in flips)})"), lambda flip: centre.bitwiseXOR(flip))
+    flips = ", ".join(f"{_mask(chosen)}L" for size in range(radius + 1) for chosen in combinations(bits, size))
+    return F.transform(F.expr(f"array({flips})"), lambda flip: centre.bitwiseXOR(flip))
 
 
 def _searched_segments(segments: int, max_distance: int) -> Iterator[tuple[range, int]]:

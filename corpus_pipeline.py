@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written to the shared folder, and read back by the next."""
+    """Apply the stages to the folder's ``documents``. Each is written to the shared folder and read back."""
     folder, docs = fresh_folder(spark, "corpus"), read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -1,62 +1,55 @@
-"""Finding the bins on which trees are grown, from counts that don't depend on the order of the records."""
+"""Finding the bins on which trees are grown, from exact quantiles that don't depend on the order of the records."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.domain import NUMERIC_FEATURES
-from flowgauge.learners.encoding import Encoder, NoTrainingRecordsError, learn_encoders
+from flowgauge.learners.encoding import NoTrainingRecordsError, learn_encoders
 from flowgauge.learners.trees import Grid
 from flowgauge.operators.feature_values import all_values
-from flowgauge.session import concurrently
+from flowgauge.operators.ordering import positioned
+from flowgauge.session import concurrently, materialize
 
-BINS_PER_FEATURE = 64
+MAX_BINS = 255
 
 
-def learn_grids(rows: DataFrame, samples: int) -> list[tuple[Grid, list[int]]]:
-    """For each ``sample`` number of the labelled ``rows``, its grid and the sizes of its two classes."""
-    encoders, slots = concurrently(rows.sparkSession, lambda: learn_encoders(rows, samples), lambda: _count_slots(rows))
+def learn_grids(rows: DataFrame, samples: int, max_bins: int = MAX_BINS) -> list[tuple[Grid, list[int]]]:
+    """For each sample number, its grid and the sizes of its two classes. A labelled row lists its ``samples``."""
+    members = rows.withColumn("sample", F.explode("samples"))
+    encoders, classes, edges = concurrently(
+        rows.sparkSession,
+        lambda: learn_encoders(members),
+        members.groupBy("sample").agg(F.array(*(F.count_if(F.col("label") == label) for label in (0, 1)))).collect,
+        lambda: _greatest_of_each_bin(rows, max_bins),
+    )
     if len(encoders) < samples:
         raise NoTrainingRecordsError("There are too few usable records to fit on.")
     learned = []
-    for sample in range(samples):
-        by_feature = [slots[sample, number] for number in range(len(NUMERIC_FEATURES))]
-        size, high = (int(count) for count in by_feature[0][:, 1:].sum(axis=0))
-        learned.append((_grid(encoders[sample], by_feature), [size - high, high]))
+    for sample, class_rows in sorted(classes):
+        scales = enumerate(zip(encoders[sample].means, encoders[sample].deviations))
+        upper = [((np.sort(edges[sample, no])[:-1] - mean) / deviation).tolist() for no, (mean, deviation) in scales]
+        learned.append((Grid(encoders[sample], upper), class_rows))
     return learned
 
 
-def _count_slots(rows: DataFrame) -> dict[tuple[int, int], np.ndarray]:
-    """Per sample and feature, ascending rows of (greatest value, records, high records) by fine slot.
+def _greatest_of_each_bin(rows: DataFrame, max_bins: int) -> dict[tuple[int, int], list[float]]:
+    """Per sample and feature: every value if there are at most ``max_bins``, else the ends of equally filled bins.
 
-    Slots are logarithmic, so their number is bounded whatever the values, an outlier costs no
-    resolution, and unlike a quantile sketch the result doesn't depend on the order of the records.
+    Values are counted once for all the samples that share a record, and sorted in slices.
     """
-    slot = F.expr("floor(signum(value) * log1p(abs(value)) * 256)")
-    counted = (
-        all_values(rows, ["sample", "label"])
-        .groupBy("sample", "feature_no", slot.alias("slot"))
-        .agg(F.max("value"), F.count("*"), F.sum("label"))
-        .drop("slot")
-    )
-    slots = defaultdict(list)
-    for sample, feature_no, *figures in zip(*counted.toArrow().to_pydict().values()):
-        slots[sample, feature_no].append(figures)
-    return {key: np.array(sorted(figures)) for key, figures in slots.items()}
-
-
-def _grid(encoder: Encoder, slots_by_feature: Sequence[np.ndarray]) -> Grid:
-    """Merge each feature's slots into bins that hold about equally many records."""
-    upper_edges = []
-    for slots, mean, deviation in zip(slots_by_feature, encoder.means, encoder.deviations):
-        greatest, ends = slots[:, 0], slots[:, 1].cumsum()
-        if len(slots) > BINS_PER_FEATURE:
-            targets = ends[-1] * np.arange(1, BINS_PER_FEATURE + 1) / BINS_PER_FEATURE
-            greatest = np.unique(greatest[np.searchsorted(ends, targets)])
-        upper_edges.append(((greatest[:-1] - mean) / deviation).tolist())
-    return Grid(encoder, upper_edges)
+    keys = ["sample", "feature_no"]
+    shared = all_values(rows, ["samples"]).groupBy("samples", "feature_no", "value").count()
+    counts = shared.select(F.explode("samples").alias("sample"), "feature_no", "value", "count")
+    distinct = materialize(counts.groupBy(*keys, "value").agg(F.sum("count").alias("weight")))
+    # One row per sample and feature, and so safe to broadcast.
+    variety = distinct.groupBy(*keys).agg(F.count("*").alias("variety"))
+    ends_a_bin = f"variety <= {max_bins} OR before * {max_bins} div total < (before + weight) * {max_bins} div total"
+    ends = positioned(distinct, keys, ["value"], "weight").join(F.broadcast(variety), keys).where(ends_a_bin)
+    edges = defaultdict(list)
+    for sample, feature_no, value in ends.select(*keys, "value").collect():
+        edges[sample, feature_no].append(value)
+    return edges

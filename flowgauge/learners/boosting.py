@@ -1,201 +1,160 @@
 """Histogram gradient boosting for log loss: the sums that tasks contribute, and the step taken from them.
 
-MLlib's boosted trees have no leaf limit, no L2 penalty and no Newton step, and need one pass over
-the data for every level of every tree: 1,600 for the default model. This needs 26, because
+Every split is chosen on all training records and all features, and trees grow where the gain is,
+to any depth, until they have their leaves. Done one after the other, that would take a pass over
+the data for every level of every tree, thousands for the default model. This takes about forty:
 
-* trees grow in overlapping cohorts: each pass adds one level to every unfinished cohort, and
-* the trees of a cohort choose their splits side by side, each on its own random lot of the records.
-
-Leaf values are always Newton steps on all training records, and follow one another: each tree's
-gradients are corrected for the steps of the trees before it.
+* trees overlap: each pass begins one, deepens all unfinished ones and finishes one, and
+* the shape of a finished tree serves several rounds, each with a Newton step of its own. With a
+  small learning rate, the trees of consecutive rounds would differ little.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
 
-from flowgauge.domain import BOOSTING_SETTINGS, SEED
+from flowgauge.domain import BOOSTING_SETTINGS
 from flowgauge.learners.trees import (
     NO_SPLIT,
     Answers,
     Block,
     Forest,
     Grid,
+    Tree,
     TreeModel,
     balancing_weights,
     exactly_summable,
     logistic,
 )
 
+ROUNDS_PER_SHAPE = 10
+
 # Gradients are summed as whole multiples of 1 / _UNIT, so the model doesn't depend on partitioning.
 _UNIT = 2.0**20
 # The least curvature (sum of second derivatives) that a leaf must hold.
 _LEAST_CURVATURE = 1.0
-# The trees of a cohort would all begin alike, so their upper nodes are offered only some of the features.
-_OFFERED_SHARE = 0.4
-_LEVELS_WITH_ALL_FEATURES = 2
-# Given enough records, one in ten only watches the loss, and the fit ends when that stops falling.
-_WATCH_ONE_IN = 10
-_WATCH_FROM_ROWS = 200
-_PATIENCE_TREES = 10
+# A smaller gain is rounding noise.
+_LEAST_GAIN = 1e-6
+# A leaf's records are summed up as weights on these log-odds, from which its loss follows for any step.
+_KNOTS = np.linspace(-16, 16, 1025)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of a boosted model. With ``trees_per_pass`` 1, every split is chosen on all records."""
+    """Settings of a boosted model. With ``rounds_per_shape`` 1, every round grows its own tree and costs a pass."""
 
     max_iter: int = BOOSTING_SETTINGS["max_iter"]
     learning_rate: float = BOOSTING_SETTINGS["learning_rate"]
     max_leaf_nodes: int = BOOSTING_SETTINGS["max_leaf_nodes"]
     l2_regularization: float = BOOSTING_SETTINGS["l2_regularization"]
     class_weight: str | None = BOOSTING_SETTINGS["class_weight"]
-    trees_per_pass: int = 16
+    rounds_per_shape: int = ROUNDS_PER_SHAPE
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_leaf_nodes <= 256 or self.class_weight not in (None, "balanced"):
             raise ValueError("Boosted trees take 2 to 256 leaves, and a class weight of 'balanced' or none.")
+        if min(self.max_iter, self.rounds_per_shape) < 1:
+            raise ValueError("Boosted trees need at least one round, in all and per shape.")
 
     def start(self, fit: int, grid: Grid, class_rows: list[int]) -> Booster:
         return Booster(self, fit, grid, class_rows)
 
 
-class _Figures(NamedTuple):
-    """The loss's first two derivatives and what goes with them, per record or summed per leaf."""
-
-    slope: np.ndarray
-    curvature: np.ndarray
-    curvature_times_chance: np.ndarray
-    records: np.ndarray
-
-    def after(self, curvature_times_shift: np.ndarray) -> _Figures:
-        """Slope and curvature of leaves whose log-odds have shifted; exact if a leaf's records are alike."""
-        weight = np.maximum(self.curvature, 1 / _UNIT)
-        odds_factor = np.exp(np.clip(curvature_times_shift / weight, -30, 30))
-        scale = 1 + self.curvature_times_chance / weight * (odds_factor - 1)
-        return self._replace(
-            slope=self.slope + self.curvature * (odds_factor - 1) / scale,
-            curvature=self.curvature * odds_factor / scale**2,
-        )
-
-
 class Booster:
-    """One boosted model in the making."""
+    """One boosted model in the making. Trees go from ``growing`` to ``grown``, and with their values to ``forest``."""
 
     def __init__(self, settings: BoostedTrees, fit: int, grid: Grid, class_rows: list[int]):
         self.settings, self.fit, self.grid = settings, fit, grid
         self.weights = balancing_weights(class_rows) if settings.class_weight else np.ones(2)
         normal, high = np.maximum(self.weights * class_rows, 0.5)
         self.offset = math.log(high / normal)
-        self.stops_early = sum(class_rows) >= _WATCH_FROM_ROWS
-        self.depth = math.ceil(math.log2(settings.max_leaf_nodes))
-        self.forest = Forest([np.empty(0, np.uint16)] * self.depth, np.empty(0))
-        # The levels of each unfinished cohort, by its number.
-        self.cohorts: dict[int, list[np.ndarray]] = {0: []}
-        self.best_loss, self.best_trees = math.inf, 0
-        self.random = np.random.default_rng(SEED)
-        self.done = False
+        self.growing, self.grown, self.forest = [Tree()], [], Forest()
+        self.unstarted = math.ceil(settings.max_iter / settings.rounds_per_shape) - 1
+
+    @property
+    def done(self) -> bool:
+        return not self.growing and not self.grown
 
     def model(self) -> TreeModel:
-        trees = min(self.best_trees if self.stops_early else self.forest.trees, self.settings.max_iter)
-        return TreeModel(self.grid, self.forest.part(0, trees), self.offset, gives_log_odds=True)
+        return TreeModel(self.grid, self.forest, self.offset, gives_log_odds=True)
 
     def finished_trees(self) -> Forest | None:
         return self.forest if self.forest.trees else None
 
     def summarize(self, block: Block, answers: Answers) -> list[np.ndarray]:
-        """A block's watched loss, and what each cohort needs to know of it."""
+        """The histograms of every growing tree, and the leaf sums of the first grown one."""
         log_odds = self.offset + block.total(self.fit, self.forest, answers)
         chance, weight = logistic(log_odds), self.weights[block.labels] * _UNIT
-        trains = (block.draws % _WATCH_ONE_IN != 0) | (not self.stops_early)
-        slope = np.rint(weight * trains * (chance - block.labels))
-        curvature = np.rint(weight * trains * chance * (1 - chance))
-        against_label = np.where(block.labels, -log_odds, log_odds)[~trains]
-
-        sums = [np.rint(weight[~trains] * np.logaddexp(0, against_label)).sum(keepdims=True)]
-        per_cell = np.tile(slope + 1j * curvature, len(block.cells))
-        for number, levels in self.cohorts.items():
-            if len(levels) == self.depth:
-                figures = _Figures(slope, curvature, np.rint(curvature * chance), trains * _UNIT)
-                sums += self._leaf_sums(levels, answers, figures)
-            else:
-                sums.append(self._histograms(number, levels, block, answers, per_cell))
+        # Slope and curvature travel as one complex number, which halves the scattered additions.
+        gradient = np.rint(weight * (chance - block.labels)) + 1j * np.rint(weight * chance * (1 - chance))
+        sums = []
+        for tree in self.growing:
+            histograms, rows = np.zeros(tree.leaves * self.grid.size, complex), tree.leaves_reached(answers)
+            rows *= self.grid.size
+            for cells in block.cells:
+                np.add.at(histograms, rows + cells, gradient)
+            sums.append(np.stack([histograms.real, histograms.imag]))
+        if self.grown:
+            sums += _leaf_sums(self.grown[0], answers, log_odds, weight, block.labels)
         return sums
 
     def advance(self, sums: list[np.ndarray]) -> None:
-        """Take the sums over all blocks: finish the oldest cohort, deepen the others and begin a new one."""
-        loss, *sums = (total / _UNIT for total in sums)
-        measured = self.forest.trees
-        if loss[0] < self.best_loss:
-            self.best_loss, self.best_trees = loss[0], measured
-        stalled = self.stops_early and measured - self.best_trees >= _PATIENCE_TREES
-        self.done = stalled or not self.cohorts
-        if self.done:
-            return
-        upcoming = max(self.cohorts) + 1
-        for number, levels in list(self.cohorts.items()):
-            if len(levels) == self.depth:
-                self.forest = self.forest.joined(self._finished(self.cohorts.pop(number), sums.pop(0), sums.pop(0)))
+        """Take the sums over all blocks: finish one tree, deepen the others and begin a new one."""
+        if self.grown:
+            self.forest = Forest([*self.forest.trees, self._finished(self.grown.pop(0), *sums[-2:])])
+        trees, self.growing = self.growing, []
+        for tree, histograms in zip(trees, sums):
+            deeper = self._deepened(tree, histograms / _UNIT)
+            if tree.leaves < deeper.leaves < self.settings.max_leaf_nodes:
+                self.growing.append(deeper)
+            elif deeper.splits:
+                self.grown.append(deeper)
             else:
-                levels.append(self._next_level(levels, sums.pop(0)))
-        if upcoming * self.settings.trees_per_pass < self.settings.max_iter:
-            self.cohorts[upcoming] = []
-
-    def _histograms(
-        self, number: int, levels: list, block: Block, answers: Answers, per_cell: np.ndarray
-    ) -> np.ndarray:
-        """Slope and curvature by node and cell, each record counting for the tree whose lot it drew."""
-        trees = self.settings.trees_per_pass
-        # A multiplicative hash with another odd factor for each cohort deals the lots anew.
-        shuffled = block.draws * np.uint32(pow(0x9E3779B1, number + 1, 1 << 32))
-        nodes = (shuffled >> 16).astype(np.intp) % trees
-        for questions in levels:
-            nodes += nodes + answers.at(questions, nodes)
-        # Slope and curvature travel as one complex number, which halves the scattered additions.
-        sums = np.zeros((trees << len(levels)) * self.grid.size, complex)
-        np.add.at(sums, (nodes * self.grid.size + block.cells).ravel(), per_cell)
-        return np.stack([sums.real, sums.imag])
-
-    def _next_level(self, levels: list, histograms: np.ndarray) -> np.ndarray:
-        """Each node's most useful question. A tree near its leaf limit keeps only the best of them."""
-        trees = self.settings.trees_per_pass
-        penalty, least = self.settings.l2_regularization / trees, _LEAST_CURVATURE / trees
-        yes = self.grid.yes_totals(histograms.reshape(2, trees, -1, self.grid.size))
+                self.unstarted = 0
+        if self.unstarted:
+            self.growing.append(Tree())
+            self.unstarted -= 1
+
+    def _deepened(self, tree: Tree, histograms: np.ndarray) -> Tree:
+        """Split the leaves that gain most. Half of the leaves still allowed are saved for gains further down."""
+        yes = self.grid.yes_totals(histograms.reshape(2, tree.leaves, self.grid.size))
         whole = yes[..., NO_SPLIT, None]
         no = whole - yes
 
         def merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-            return slope * slope / (np.maximum(curvature, least) + penalty)
-
-        gains = (merit(*yes) + merit(*no) - merit(*whole)) * (np.minimum(yes[1], no[1]) >= least)
-        if trees > 1 and len(levels) < self.depth - _LEVELS_WITH_ALL_FEATURES:
-            offered = self.random.random((*gains.shape[:2], len(self.grid.widths))) < _OFFERED_SHARE
-            gains *= np.repeat(offered, self.grid.widths, axis=-1)
-        questions, gains = gains.argmax(axis=-1), gains.max(axis=-1)
-        leaves = 1 + sum((level.reshape(trees, -1) != NO_SPLIT).sum(axis=1, keepdims=True) for level in levels)
-        places = np.argsort(np.argsort(-gains, axis=1, stable=True), axis=1)
-        splits = (gains > 0) & (leaves + places < self.settings.max_leaf_nodes)
-        return np.where(splits, questions, NO_SPLIT).astype(np.uint16).ravel()
-
-    def _leaf_sums(self, levels: list, answers: Answers, figures: _Figures) -> list[np.ndarray]:
-        """The figures by tree and leaf, and the curvature that the leaves of any two trees share."""
-        trees, width = self.settings.trees_per_pass, 1 << self.depth
-        reached = answers.descend(levels, trees) & (width - 1)
-        own = [[np.bincount(leaf, values, width) for values in figures] for leaf in reached]
-        shared = [np.bincount(a * width + b, figures.curvature, width * width) for a, b in combinations(reached, 2)]
-        return [np.array(own), np.reshape(shared, (-1, width, width))]
-
-    def _finished(self, levels: list, own: np.ndarray, shared: np.ndarray) -> Forest:
-        """Give a cohort's trees their leaf values, one tree after the other."""
-        overlaps = dict(zip(combinations(range(len(own)), 2), shared))
-        leaves = [_Figures(*sums) for sums in own]
-        steps: list[np.ndarray] = []
-        for tree, before in enumerate(leaves):
-            now = before.after(sum(step @ overlaps[earlier, tree] for earlier, step in enumerate(steps)))
-            stiffness = np.maximum(now.curvature, _LEAST_CURVATURE) + self.settings.l2_regularization
-            steps.append(exactly_summable(-self.settings.learning_rate * now.slope / stiffness))
-        return Forest(levels, np.concatenate(steps), np.concatenate([leaf.records for leaf in leaves]))
+            return slope * slope / self._stiffness(curvature)
+
+        gains = (merit(*yes) + merit(*no) - merit(*whole)) * (np.minimum(yes[1], no[1]) >= _LEAST_CURVATURE)
+        questions, gains = gains.argmax(axis=1).tolist(), gains.max(axis=1)
+        best = np.argsort(-gains, stable=True)[: math.ceil((self.settings.max_leaf_nodes - tree.leaves) / 2)]
+        return Tree([*tree.splits, *((leaf, questions[leaf]) for leaf in best.tolist() if gains[leaf] > _LEAST_GAIN)])
+
+    def _finished(self, tree: Tree, class_rows: np.ndarray, weight_at_knots: np.ndarray) -> Tree:
+        """Give the leaves the sum of their Newton steps over the rounds that this shape serves."""
+        rounds_left = self.settings.max_iter - len(self.forest.trees) * self.settings.rounds_per_shape
+        leaves, knots = np.nonzero(weight_at_knots)
+        weight, values = weight_at_knots[leaves, knots] / _UNIT, np.zeros(tree.leaves)
+        for _ in range(min(rounds_left, self.settings.rounds_per_shape)):
+            chance = logistic(_KNOTS[knots] + values[leaves])
+            slope = np.bincount(leaves, weight * chance, tree.leaves) - class_rows[:, 1] * self.weights[1]
+            curvature = np.bincount(leaves, weight * chance * (1 - chance), tree.leaves)
+            values -= self.settings.learning_rate * slope / self._stiffness(curvature)
+        return Tree(tree.splits, exactly_summable(values).tolist(), class_rows.sum(axis=1).tolist())
+
+    def _stiffness(self, curvature: np.ndarray) -> np.ndarray:
+        return np.maximum(curvature, _LEAST_CURVATURE) + self.settings.l2_regularization
+
+
+def _leaf_sums(
+    tree: Tree, answers: Answers, log_odds: np.ndarray, weight: np.ndarray, labels: np.ndarray
+) -> list[np.ndarray]:
+    """Per leaf, its records by class, and their weight shared out between the two knots around their log-odds."""
+    reached, size = tree.leaves_reached(answers), tree.leaves * len(_KNOTS)
+    position = np.clip((log_odds - _KNOTS[0]) / (_KNOTS[1] - _KNOTS[0]), 0, len(_KNOTS) - 2)
+    lower, upper_part = reached * len(_KNOTS) + position.astype(np.intp), np.rint(weight * (position % 1))
+    at_knots = np.bincount(lower, np.rint(weight) - upper_part, size) + np.bincount(lower + 1, upper_part, size)
+    class_rows = np.bincount(2 * reached + labels, minlength=2 * tree.leaves)
+    return [class_rows.reshape(tree.leaves, -1), at_knots.reshape(tree.leaves, -1)]

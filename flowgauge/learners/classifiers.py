@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.learners.binning import MAX_BINS
 from flowgauge.learners.boosting import BoostedTrees
 from flowgauge.learners.extra_trees import ExtraTrees
 from flowgauge.learners.growing import grow
@@ -81,7 +82,9 @@ class SoftVoting:
 Recipe = BoostedTrees | ExtraTrees | RandomForest | Logistic | SoftVoting | Majority
 
 
-def fit_all(records: DataFrame, samples: Sequence[Column], recipes: Sequence[Recipe]) -> list[list[Classifier]]:
+def fit_all(
+    records: DataFrame, samples: Sequence[Column], recipes: Sequence[Recipe], max_bins: int = MAX_BINS
+) -> list[list[Classifier]]:
     """Fit every recipe on every sample, a condition on ``records``; the result is by sample and recipe.
 
     Boosted and extra trees share their passes over the data; the other fits run beside them.
@@ -91,7 +94,7 @@ def fit_all(records: DataFrame, samples: Sequence[Column], recipes: Sequence[Rec
     others = [(number, recipe) for number in range(len(samples)) for recipe in distinct if recipe not in trees]
     grown, *rest = concurrently(
         records.sparkSession,
-        lambda: grow(records, samples, trees) if trees else [],
+        lambda: grow(records, samples, trees, max_bins=max_bins) if trees and samples else [],
         *(partial(recipe.fit, records.where(samples[number])) for number, recipe in others),
     )
     fitted = dict(zip(others, rest))
@@ -100,9 +103,9 @@ def fit_all(records: DataFrame, samples: Sequence[Column], recipes: Sequence[Rec
     return [[fitted[number, recipe] for recipe in recipes] for number in range(len(samples))]
 
 
-def fit(recipe: Recipe, records: DataFrame) -> Classifier:
+def fit(recipe: Recipe, records: DataFrame, max_bins: int = MAX_BINS) -> Classifier:
     """Fit one model on all ``records``, which have ``record_id``, ``label`` and complete features."""
-    return fit_all(records, [F.lit(True)], [recipe])[0][0]
+    return fit_all(records, [F.lit(True)], [recipe], max_bins)[0][0]
 
 
 @dataclass(frozen=True)
@@ -119,10 +122,14 @@ def score_held_out(
     """Fit every recipe for every holdout, and score the records that the holdout kept from it.
 
     Adds ``holdout`` and ``candidate`` (the keys of the two mappings), ``score`` and ``prediction``.
+    A holdout that leaves nothing to fit on answers class 0.
     """
-    fitted = fit_all(records, [holdout.fit_on for holdout in holdouts.values()], list(recipes.values()))
+    sizes = records.agg(*(F.count_if(holdout.fit_on) for holdout in holdouts.values())).first()
+    samples = {name: holdout.fit_on for (name, holdout), size in zip(holdouts.items(), sizes) if size}
+    fitted = dict(zip(samples, fit_all(records, list(samples.values()), list(recipes.values()))))
     parts = []
-    for (name, holdout), models in zip(holdouts.items(), fitted):
+    for name, holdout in holdouts.items():
+        models = fitted.get(name, [ConstantModel(0)] * len(recipes))
         scored = spread(records.where(holdout.score_on), 1 / len(holdouts)).withColumn("holdout", F.lit(name))
         for candidate, model in zip(recipes, models):
             scored = model.score(scored, {candidate: {}})

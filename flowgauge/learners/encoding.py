@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 from flowgauge.domain import FEATURES, NUMERIC_FEATURES, WEATHER
 from flowgauge.session import concurrently
 
-# Every weather value becomes an input of the model, so free text in that column is refused.
-MOST_CATEGORIES = 10_000
-
 
 class NoTrainingRecordsError(ValueError):
     """A model was to be fitted on no records at all."""
@@ -37,36 +35,38 @@ class Encoder:
         scales = zip(NUMERIC_FEATURES, self.means, self.deviations)
         return {name: (features[name] - mean) / deviation for name, mean, deviation in scales}
 
+    def _learned(self) -> Column:
+        """The weather values as one constant, however many there are."""
+        return F.from_json(F.lit(json.dumps(self.categories)), "ARRAY<STRING>")
+
     def indicators(self, features: Mapping[str, Column]) -> Column:
         """One entry per learned weather value; all are 0 for a value that wasn't learned."""
-        return F.array(*((features[WEATHER] == value) for value in self.categories)).cast("array<int>")
+        return F.transform(self._learned(), lambda value: (features[WEATHER] == value).cast("int"))
 
-    def inputs(self, features: Mapping[str, Column]) -> Column:
-        """All inputs as one array, in the order of :meth:`input_names`."""
-        return F.concat(F.array(*self.standardized(features).values()), self.indicators(features))
+    def weather_index(self, features: Mapping[str, Column]) -> Column:
+        """The place of the indicator that is set; one past the last for a value that wasn't learned."""
+        position = F.array_position(self._learned(), features[WEATHER])
+        return F.when(position > 0, position - 1).otherwise(len(self.categories))
 
     def input_names(self) -> list[str]:
         return [*NUMERIC_FEATURES, *(f"{WEATHER}={value}" for value in self.categories)]
 
 
-def learn_encoders(records: DataFrame, samples: int) -> dict[int, Encoder]:
+def learn_encoders(records: DataFrame) -> dict[int, Encoder]:
     """An encoder for each ``sample`` number that occurs in ``records``, whose features are complete."""
     moments = (F.expr(f"array(avg({n}), stddev_pop({n}), min({n}), max({n})) AS {n}") for n in NUMERIC_FEATURES)
-    most = samples * MOST_CATEGORIES
     scales, categories = concurrently(
         records.sparkSession,
         records.groupBy("sample").agg(*moments).collect,
-        records.select("sample", WEATHER).distinct().limit(most + 1).collect,
+        records.select("sample", WEATHER).distinct().collect,
     )
     values = {row["sample"]: sorted(v for sample, v in categories if sample == row["sample"]) for row in scales}
-    if any(len(found) > MOST_CATEGORIES for found in values.values()):
-        raise ValueError(f"{WEATHER} has more than {MOST_CATEGORIES} values and can't be encoded as indicators.")
     return {row["sample"]: Encoder(*_scale_of(row), values[row["sample"]]) for row in scales}
 
 
 def learn_encoder(records: DataFrame) -> Encoder | None:
     """The encoder of all ``records``; ``None`` if there are none."""
-    return learn_encoders(records.withColumn("sample", F.lit(0)), 1).get(0)
+    return learn_encoders(records.withColumn("sample", F.lit(0))).get(0)
 
 
 def _scale_of(moments: Row) -> tuple[list[float], list[float]]:

@@ -6,7 +6,6 @@ each class answers them, and the node keeps the question that lowers Gini impuri
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +15,8 @@ from flowgauge.learners.trees import (
     NO_SPLIT,
     Answers,
     Block,
-    Forest,
     Grid,
+    LevelForest,
     TreeModel,
     balancing_weights,
     exactly_summable,
@@ -32,6 +31,7 @@ class ExtraTrees:
 
     trees: int = 240
     max_depth: int = 12
+    features_per_split: int = 4
 
     def start(self, fit: int, grid: Grid, class_rows: list[int]) -> ExtraGrower:
         return ExtraGrower(self, grid, class_rows)
@@ -45,11 +45,6 @@ class ExtraGrower:
         self.weights = balancing_weights(class_rows)
         self.random = np.random.default_rng(SEED)
         self.levels: list[np.ndarray] = []
-        # Inputs are the numeric features and one indicator per weather value. Each offers a node
-        # the range of questions that the node's ancestors have left undecided.
-        numeric = np.column_stack([grid.starts + 1, grid.starts + grid.widths])[:-1]
-        indicators = np.arange(grid.starts[-1], grid.size - 1)[:, None] + [0, 1]
-        self.open_ranges = np.tile(np.vstack([numeric, indicators]).astype(np.uint16), (settings.trees, 1, 1))
         self.open_nodes = np.arange(settings.trees)
         self.open_rows = np.tile(class_rows, (settings.trees, 1))
         self.chances = self._chance(self.open_rows).astype(np.float32)
@@ -57,7 +52,7 @@ class ExtraGrower:
 
     def model(self) -> TreeModel:
         values = exactly_summable(self.chances.astype(float) / self.settings.trees)
-        return TreeModel(self.grid, Forest(self.levels, values), 0.0, gives_log_odds=False)
+        return TreeModel(self.grid, LevelForest(self.levels, values), 0.0, gives_log_odds=False)
 
     def finished_trees(self) -> None:
         """No tree depends on another."""
@@ -86,35 +81,42 @@ class ExtraGrower:
         best = np.where(divides, self._impurity(yes) + self._impurity(no), np.inf).argmin(axis=0), each
         splits, questions = divides[best], self.questions[best]
 
-        self.levels.append(np.full(len(self.chances), NO_SPLIT, np.uint16))
+        self.levels.append(np.full(len(self.chances), NO_SPLIT, questions.dtype))
         self.levels[-1][self.open_nodes[splits]] = questions[splits]
         no_rows = no[best] * splits[:, None]
         rows = np.stack([no_rows, self.open_rows - no_rows], axis=1)
         nodes = 2 * self.open_nodes[:, None] + [0, 1]
-        ranges = np.stack([self.open_ranges, self.open_ranges], axis=1)
-        inputs = self.inputs[best][splits]
-        ranges[each[splits], 0, inputs, 1] = questions[splits]
-        ranges[each[splits], 1, inputs, 0] = questions[splits] + 1
 
         self.chances = np.repeat(self.chances, 2)
         self.chances[nodes] = self._chance(rows)
         is_mixed = rows.all(axis=-1)
-        self.open_nodes, self.open_rows, self.open_ranges = nodes[is_mixed], rows[is_mixed], ranges[is_mixed]
+        self.open_nodes, self.open_rows = nodes[is_mixed], rows[is_mixed]
         self._draw_questions()
 
+    def _undecided(self) -> tuple[np.ndarray, np.ndarray]:
+        """By open node and feature, the range of questions that the node's ancestors have left open."""
+        each, depth, weather = np.arange(len(self.open_nodes)), len(self.levels), len(self.grid.widths) - 1
+        is_weather = np.arange(len(self.grid.widths)) == weather
+        bounds = np.stack([self.grid.starts + self.grid.widths, self.grid.starts + 1]) - is_weather
+        ranges = np.tile(bounds.astype(np.int32)[:, None], (1, len(each), 1))
+        for level, questions in enumerate(self.levels):
+            asked, yes = questions[self.open_nodes >> (depth - level)], self.open_nodes >> (depth - level - 1) & 1
+            features = self.grid.features_of(asked)
+            narrows = (asked != NO_SPLIT) & (features != weather)
+            ranges[yes[narrows], each[narrows], features[narrows]] = (asked + yes)[narrows]
+        return ranges[1], ranges[0]
+
     def _draw_questions(self) -> None:
-        """For each open node, one random question on each of a few random inputs that have any left."""
+        """For each open node, one random question on each of a few random features that have any left."""
         self.done = len(self.levels) == self.settings.max_depth or not len(self.open_nodes)
         if self.done:
             return
-        first, end = np.moveaxis(self.open_ranges, -1, 0)
-        count = math.ceil(math.sqrt(first.shape[1]))
+        first, end = self._undecided()
         priority = self.random.random(first.shape, np.float32) + (first == end)
-        inputs = np.argsort(priority, axis=1, stable=True)[:, :count]
-        first, end = (np.take_along_axis(bound, inputs, axis=1) for bound in (first, end))
+        features = np.argsort(priority, axis=1, stable=True)[:, : self.settings.features_per_split]
+        first, end = (np.take_along_axis(bound, features, axis=1) for bound in (first, end))
         drawn = first + self.random.random(first.shape) * (end - first)
-        self.inputs = inputs.T.astype(np.uint16)
-        self.questions = np.where(first < end, drawn, NO_SPLIT).T.astype(np.uint16, order="C")
+        self.questions = np.where(first < end, drawn, NO_SPLIT).T.astype(np.min_scalar_type(self.grid.size), order="C")
 
     def _chance(self, rows: np.ndarray) -> np.ndarray:
         weighted = rows * self.weights

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.domain import SEED
-from flowgauge.learners.binning import learn_grids
-from flowgauge.learners.passes import BLOCK_SCHEMA, Grower, block_row, finish_in_place, run_passes
+from flowgauge.learners.binning import MAX_BINS, learn_grids
+from flowgauge.learners.passes import BLOCK_SCHEMA, Grower, block_row, run_passes
 from flowgauge.learners.trees import GRID_FEATURES, Block, Grid, TreeModel
-from flowgauge.session import ship_package
+from flowgauge.session import materialize, ship_package
 from flowgauge.sources.tables import spread
 
-# A block of this many binned records takes a megabyte, less than its sums, so it isn't worth dividing.
+# A block of this many binned records takes a megabyte.
 BLOCK_RECORDS = 30_000
 # Up to this size the records are dealt out to the cores. A larger input is binned where it is read.
 DEALT_RECORDS_PER_CORE = 2_000_000
@@ -41,34 +41,33 @@ def grow(
     recipes: Sequence[TreeRecipe],
     block_records: int = BLOCK_RECORDS,
     dealt_records_per_core: int = DEALT_RECORDS_PER_CORE,
+    max_bins: int = MAX_BINS,
 ) -> list[list[TreeModel]]:
     """Fit every recipe on every sample, and return the models by sample and recipe.
 
     ``records`` has ``record_id``, ``label`` and complete features. A sample is a condition on them;
     its scaling, weather values, bins and class weights are learned from its own records alone.
-    The two sizes decide how the work is divided, which has no influence on the models.
+    A number gets up to ``max_bins`` bins. The two sizes decide how the work is divided, which has
+    no influence on the models.
     """
     spark = records.sparkSession
     ship_package(spark)
-    memberships = F.array(*(F.when(condition, number) for number, condition in enumerate(samples)))
+    memberships = F.array_compact(F.array(*(F.when(condition, number) for number, condition in enumerate(samples))))
     draw = F.xxhash64(F.lit(f"trees:{SEED}"), "record_id").alias("draw")
-    rows = spread(records).select(F.explode(memberships).alias("sample"), "label", draw, *GRID_FEATURES)
-    rows = rows.where(F.col("sample").isNotNull())
+    narrow = materialize(spread(records).select(memberships.alias("samples"), "label", draw, *GRID_FEATURES))
 
     growers, layout, sizes = {}, [], []
-    for grid, class_rows in learn_grids(rows, len(samples)):
+    for grid, class_rows in learn_grids(narrow, len(samples), max_bins):
         fits = range(len(growers), len(growers) + len(recipes))
         growers |= {fit: recipe.start(fit, grid, class_rows) for fit, recipe in zip(fits, recipes)}
         layout.append((grid, fits))
         sizes.append(sum(class_rows))
 
     cores, total = spark.sparkContext.defaultParallelism, sum(sizes)
-    if max(sizes) <= block_records:
-        models = finish_in_place(_pack(_deal(rows, len(samples), len(samples)), layout, block_records), growers)
-    else:
-        if total <= cores * dealt_records_per_core:
-            rows = _deal(rows, len(samples), min(cores, math.ceil(total * len(recipes) / _LEAST_WORK_PER_TASK)))
-        models = run_passes(_pack(rows, layout, block_records), growers)
+    rows = narrow.select(F.explode("samples").alias("sample"), "label", "draw", *GRID_FEATURES)
+    if total <= cores * dealt_records_per_core:
+        rows = _deal(rows, len(samples), min(cores, math.ceil(total * len(recipes) / _LEAST_WORK_PER_TASK)))
+    models = run_passes(_pack(rows.drop("draw"), layout, block_records), growers)
     return [[models[fit] for fit in fits] for _, fits in layout]
 
 
@@ -83,8 +82,8 @@ def _pack(rows: DataFrame, samples: Sequence[tuple[Grid, range]], block_records:
 
     def block_of(sample: int, pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
         (grid, fits), own = samples[sample], pa.concat_batches(pieces)
-        labels, draws = own["label"].to_numpy().astype(np.uint8), own["draw"].to_numpy().astype(np.uint32)
-        return block_row(Block(fits, grid.cells(own.select(GRID_FEATURES).columns), labels, draws))
+        labels = own["label"].to_numpy().astype(np.uint8)
+        return block_row(Block(fits, grid.cells(own.select(GRID_FEATURES).columns), labels))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)

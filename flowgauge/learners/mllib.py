@@ -8,17 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.domain import FEATURES, SEED
+from flowgauge.functions.columns import named
 from flowgauge.learners.encoding import Encoder, NoTrainingRecordsError, feature_columns, learn_encoder
 from flowgauge.learners.trees import balancing_weights
 from flowgauge.session import concurrently, materialize
 
 _LEAST_RECORDS_PER_TASK = 2_000
 _MOST_RECORDS_PER_TASK = 500_000
+_TASKS_FOR_MEDIUM_INPUTS = 8
 _COLUMNS = {
     "featuresCol": "inputs",
     "weightCol": "weight",
@@ -28,6 +31,21 @@ _COLUMNS = {
 }
 
 
+def _nominal(values: int) -> dict:
+    """Column metadata that tells MLlib how many values there are, also if some don't occur."""
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+
+
+def _with_inputs(records: DataFrame, encoder: Encoder, features: Mapping[str, Column]) -> DataFrame:
+    """Add the vector ``inputs``, in the order of the encoder's ``input_names``. It is sparse where that is smaller."""
+    numbers = {f"input_{name}": value for name, value in encoder.standardized(features).items()}
+    index = encoder.weather_index(features).alias("input_index", metadata=_nominal(len(encoder.categories) + 1))
+    indexed = records.select("*", *named(numbers), index)
+    one_hot = OneHotEncoder(inputCol="input_index", outputCol="input_weather").fit(indexed)
+    assembler = VectorAssembler(inputCols=[*numbers, "input_weather"], outputCol="inputs", handleInvalid="keep")
+    return assembler.transform(one_hot.transform(indexed)).select(*records.columns, "inputs")
+
+
 @dataclass
 class MllibModel:
     """A fitted MLlib classifier together with the encoder of its inputs."""
@@ -38,7 +56,7 @@ class MllibModel:
     def score(self, records: DataFrame, outputs: Mapping[str, Mapping[str, Column]]) -> DataFrame:
         """Add a column of chances per output, each with its own features replaced."""
         for name, replaced in outputs.items():
-            encoded = records.withColumn("inputs", array_to_vector(self.encoder.inputs(feature_columns(replaced))))
+            encoded = _with_inputs(records, self.encoder, feature_columns(replaced))
             chance = vector_to_array("chances")[1]
             records = self.model.transform(encoded).select(*records.columns, chance.alias(name))
         return records
@@ -48,7 +66,7 @@ def _prepare(records: DataFrame) -> tuple[Encoder, DataFrame, int]:
     """The encoder, the encoded and class-balanced records, and their number.
 
     MLlib draws its samples by position, so the records are laid out by their id: the same records
-    then give the same model however they were stored.
+    then give the same model however they were stored, and on any number of cores.
     """
     spark = records.sparkSession
     class_sizes = records.agg(*(F.count_if(F.col("label") == label) for label in (0, 1)))
@@ -56,17 +74,12 @@ def _prepare(records: DataFrame) -> tuple[Encoder, DataFrame, int]:
     if encoder is None:
         raise NoTrainingRecordsError("There are no usable records to fit on.")
     rows = sum(class_rows)
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows / _LEAST_RECORDS_PER_TASK)
-    prepared = (
-        records.select("record_id", "label", *FEATURES)
-        .repartition(math.ceil(max(busy_cores, rows / _MOST_RECORDS_PER_TASK)), "record_id")
-        .sortWithinPartitions("record_id")
-        .select(
-            array_to_vector(encoder.inputs(feature_columns())).alias("inputs"),
-            # The metadata tells MLlib that there are two classes, also if only one occurs.
-            F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            F.get(F.lit(balancing_weights(class_rows).tolist()), F.col("label")).alias("weight"),
-        )
+    tasks = max(min(_TASKS_FOR_MEDIUM_INPUTS, rows / _LEAST_RECORDS_PER_TASK), rows / _MOST_RECORDS_PER_TASK)
+    laid_out = records.select("record_id", "label", *FEATURES).repartition(math.ceil(tasks), "record_id")
+    prepared = _with_inputs(laid_out.sortWithinPartitions("record_id"), encoder, feature_columns()).select(
+        "inputs",
+        F.col("label").cast("double").alias("label", metadata=_nominal(2)),
+        F.get(F.lit(balancing_weights(class_rows).tolist()), F.col("label")).alias("weight"),
     )
     return encoder, materialize(prepared), rows
 

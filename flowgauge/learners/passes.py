@@ -30,7 +30,11 @@ _SUMS = "fit INT, source INT, content BINARY"
 # The most partial sums of one fit that are added up in one place.
 _FAN_IN = 32
 # How often the cached blocks take in the trees that have been finished since.
-_PASSES_PER_SETTLING = 5
+_PASSES_PER_SETTLING = 16
+# Fits that measure more than this together take their pass in several jobs.
+_MOST_BYTES_SENT = 48 << 20
+# Up to this many partial sums, fetching them is quicker than another stage.
+_MOST_SUMS_FETCHED = 8
 
 
 class Grower(Protocol):
@@ -52,22 +56,6 @@ class Grower(Protocol):
         """The result, once ``done``."""
 
 
-def finish_in_place(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
-    """Run all passes in one job when each fit has a single block, and so no sums to exchange."""
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, block in _contents(batches):
-            grower = copy.deepcopy(growers[fit])
-            answers = Answers(grower.grid, block.cells)
-            while not grower.done:
-                grower.advance(grower.summarize(block, answers))
-                block.settle(fit, grower.finished_trees(), answers)
-            yield from _sum_rows({fit: grower.model()})
-
-    by_fit = blocks.select(F.explode("fits").alias("fit"), "content").repartitionById(len(growers), "fit")
-    return dict(_contents(by_fit.mapInArrow(finish, _SUMS).toArrow().to_batches()))
-
-
 def run_passes(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeModel]:
     """Advance ``growers``, one job per pass, until all are done."""
     cached = [materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK)]
@@ -80,7 +68,8 @@ def run_passes(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeM
             if finished and passes % _PASSES_PER_SETTLING == 0:
                 settled = cached[-1].mapInArrow(partial(_settle, finished), BLOCK_SCHEMA)
                 cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK))
-            growers.update(_one_pass(cached[-1], tasks, active))
+            for group in _groups_to_send(active):
+                growers.update(_one_pass(cached[-1], tasks, group))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -89,9 +78,20 @@ def run_passes(blocks: DataFrame, growers: dict[int, Grower]) -> dict[int, TreeM
     return {fit: grower.model() for fit, grower in growers.items()}
 
 
+def _groups_to_send(active: dict[int, Grower]) -> Iterator[dict[int, Grower]]:
+    """One fit alone is bounded by its settings, whatever the data: at most 26 MB for the default extra trees."""
+    group, room = {}, _MOST_BYTES_SENT
+    for fit, grower in active.items():
+        size = len(pickle.dumps(grower, pickle.HIGHEST_PROTOCOL))
+        if group and size > room:
+            yield group
+            group, room = {}, _MOST_BYTES_SENT
+        group[fit], room = grower, room - size
+    yield group
+
+
 def _one_pass(blocks: DataFrame, tasks: int, active: dict[int, Grower]) -> dict[int, Grower]:
     context = blocks.sparkSession.sparkContext
-    # The size of a fit is bounded by its settings: its trees times their nodes, however many the records.
     shared = context.broadcast(active)
     try:
         sums, sources = blocks.mapInArrow(partial(_summarize, shared), _SUMS), tasks
@@ -100,8 +100,7 @@ def _one_pass(blocks: DataFrame, tasks: int, active: dict[int, Grower]) -> dict[
             reducers = min(len(active) * sources, tasks)
             merged = sums.repartitionById(reducers, F.col("fit") * sources + F.col("source") % sources)
             sums = merged.mapInArrow(lambda batches: _sum_rows(_add_up(_contents(batches))), _SUMS)
-        if len(active) * sources <= _FAN_IN:
-            # So few sums that fetching them is quicker than another stage.
+        if len(active) * sources <= _MOST_SUMS_FETCHED:
             return _advanced(active, sums.toArrow().to_batches())
         by_fit = sums.repartitionById(min(len(active), context.defaultParallelism), "fit")
         return dict(_contents(by_fit.mapInArrow(partial(_advance, shared), _SUMS).toArrow().to_batches()))

@@ -1,72 +1,50 @@
 """Exact Shapley values of boosted trees (Lundberg and others, 2020), on the log-odds scale.
 
 An unknown feature sends a record down both branches, in the proportions of the training records.
-What a leaf then adds to a feature's value depends only on which of the questions on the leaf's path
-the record answers as the path does. So each leaf gets a table with one row per such pattern, and
-explaining a record is one lookup per leaf.
+What a leaf then adds to a feature's value depends only on the features in which the record
+agrees with the leaf's path. So it is worked out once for each such pattern in a batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowgauge.domain import FEATURES
-from flowgauge.learners.trees import GRID_FEATURES, Answers, Forest, Grid, TreeModel
+from flowgauge.learners.trees import GRID_FEATURES, Answers, Grid, TreeModel
 from flowgauge.session import ship_package
 
 
-@dataclass(frozen=True)
-class _LeafTables:
-    """One tree's leaves: the ``questions`` and ``turns`` on their paths, and what they contribute."""
-
-    questions: np.ndarray
-    turns: np.ndarray
-    contributions: np.ndarray
-    features: np.ndarray
-
-    @classmethod
-    def of(cls, tree: Forest, grid: Grid) -> _LeafTables:
-        depth, steps = len(tree.levels), np.arange(len(tree.levels))
-        leaves = np.flatnonzero(tree.covers)
-        questions = np.column_stack([level[leaves >> (depth - step)] for step, level in enumerate(tree.levels)])
-        covers = [tree.covers.reshape(1 << step, -1).sum(axis=1)[leaves >> (depth - step)] for step in range(depth + 1)]
-        shares = np.column_stack(covers[1:]) / np.column_stack(covers[:-1])
-        features = np.repeat([FEATURES.index(name) for name in GRID_FEATURES], grid.widths)[questions]
-
-        # A feature that a path asks about repeatedly plays once, at its first step. Later steps
-        # speak for no question, which makes them players that never change anything.
-        same = features[:, :, None] == features[:, None, :]
-        speaks_for = same & ~np.tril(same, -1).any(axis=2, keepdims=True)
-        if_unknown = np.where(speaks_for, shares[:, None, :], 1).prod(axis=2)[:, None, :]
-        needed = (speaks_for @ (1 << steps))[:, None, :]
-        if_known = np.arange(1 << depth)[:, None] & needed == needed
-
-        # Shapley's weighted sum over coalitions is the integral of a polynomial, which this quadrature gives exactly.
-        others = 0
-        for point, weight in zip(*np.polynomial.legendre.leggauss((depth + 1) // 2)):
-            factors = if_unknown + (if_known - if_unknown) * (point + 1) / 2
-            others = others + weight / 2 * factors.prod(axis=2, keepdims=True) / factors
-        contributions = tree.values[leaves, None, None] * (if_known - if_unknown) * others
-        turns = ((leaves[:, None] >> (depth - 1 - steps)) & 1).astype(np.uint8)
-        return cls(questions, turns, contributions, features)
-
-    def add_to(self, values: np.ndarray, answers: Answers) -> None:
-        agrees = answers.to_all(self.questions) == self.turns[:, :, None]
-        patterns = sum(agrees[:, step] * np.uint8(1 << step) for step in range(self.turns.shape[1]))
-        by_feature = self.contributions @ np.eye(len(FEATURES))[self.features]
-        for table, pattern in zip(by_feature, patterns):
-            values += table.take(pattern, axis=0)
+@cache
+def _quadrature(players: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shapley's weighted sum over coalitions is the integral of a polynomial, which these points give exactly."""
+    points, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
+    return (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+
+
+def _add_leaf(values: np.ndarray, path: list[tuple], leaf: float, grid: Grid, answers: Answers) -> None:
+    """A feature that the path asks about repeatedly is one player, who agrees only if all its answers do."""
+    questions, turns, shares = map(np.array, zip(*path))
+    features, players = np.unique(grid.features_of(questions), return_inverse=True)
+    if_unknown = np.exp(np.bincount(players, np.log(shares)))
+    dissent = np.bitwise_or.reduce((answers.to_all(questions) != turns[:, None]) << players[:, None])
+    patterns, pattern_of = np.unique(dissent, return_inverse=True)
+    difference = 1 - (patterns[:, None] >> np.arange(len(features)) & 1) - if_unknown
+
+    points, weights = _quadrature(len(features))
+    factors = if_unknown + difference * points
+    others = (weights * factors.prod(axis=2, keepdims=True) / factors).sum(axis=0)
+    in_model_order = [FEATURES.index(GRID_FEATURES[feature]) for feature in features]
+    values[in_model_order] += (leaf * difference * others).T[:, pattern_of]
 
 
 def expected_log_odds(model: TreeModel) -> float:
     """What the model says when no feature is known: its mean output over the training records."""
-    forest = model.forest
-    return model.offset + float(forest.values @ forest.covers * forest.trees / max(forest.covers.sum(), 1))
+    return model.offset + float(sum(np.average(tree.values, weights=tree.covers) for tree in model.forest.trees))
 
 
 def shapley_values(model: TreeModel, records: DataFrame) -> DataFrame:
@@ -79,13 +57,13 @@ def shapley_values(model: TreeModel, records: DataFrame) -> DataFrame:
     ship_package(records.sparkSession)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [_LeafTables.of(model.forest.part(n, n + 1), model.grid) for n in range(model.forest.trees)]
+        leaves = [leaf for tree in model.forest.trees for leaf in zip(tree.paths(), tree.values)]
         for batch in batches:
             answers = Answers(model.grid, model.grid.cells(batch.select(GRID_FEATURES).columns))
-            values = np.zeros((len(batch), len(FEATURES)))
-            for tree in trees:
-                tree.add_to(values, answers)
-            lists = pa.FixedSizeListArray.from_arrays(values.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
+            values = np.zeros((len(FEATURES), len(batch)))
+            for path, value in leaves:
+                _add_leaf(values, path, value, model.grid, answers)
+            lists = pa.FixedSizeListArray.from_arrays(values.T.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
             chances = model.chance(answers)
             yield pa.record_batch({"record_id": batch["record_id"], "probability": chances, "values": lists})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +49,14 @@ class Grid:
     def starts(self) -> np.ndarray:
         return np.cumsum(self.widths) - self.widths
 
-    @property
+    @cached_property
     def size(self) -> int:
         return int(self.widths.sum())
 
+    def features_of(self, questions: np.ndarray) -> np.ndarray:
+        """The place in ``GRID_FEATURES`` of what each question asks about."""
+        return np.searchsorted(self.starts, questions, side="right") - 1
+
     def cells(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """Features by records: the cell of each value, from the columns ``GRID_FEATURES``."""
         *numbers, weather = columns
@@ -60,7 +65,7 @@ class Grid:
         bins = list(map(np.searchsorted, self.upper_edges, standardized))
         learned = pc.index_in(weather, pa.array(self.encoder.categories, weather.type))
         bins.append(learned.fill_null(len(self.encoder.categories)).to_numpy())
-        return (np.stack(bins) + self.starts[:, None]).astype(np.uint16)
+        return (np.stack(bins) + self.starts[:, None]).astype(np.min_scalar_type(self.size))
 
     def yes_totals(self, histogram: np.ndarray) -> np.ndarray:
         """From sums per cell along the last axis, the sums over the records that answer each question yes."""
@@ -76,11 +81,15 @@ class Answers:
 
     def __init__(self, grid: Grid, cells: np.ndarray):
         self.records = cells.shape[1]
-        questions = np.split(np.arange(grid.size, dtype=np.uint16)[:, None], grid.starts[1:])
-        said = [own >= asked for own, asked in zip(cells, questions[:-1])] + [cells[-1] == questions[-1]]
-        self.bits = np.vstack([np.packbits(yes, axis=1) for yes in said])
         self._byte, bit = np.divmod(np.arange(self.records), 8)
         self._mask = (128 >> bit).astype(np.uint8)
+        words = np.zeros((grid.size, self.records // 64 + 1), np.uint64)
+        self.bits = words.view(np.uint8)
+        for own in cells:
+            np.add.at(self.bits.reshape(-1), own.astype(np.intp) * self.bits.shape[1] + self._byte, self._mask)
+        for start, width in zip(grid.starts[:-1], grid.widths):
+            downwards = words[start : start + width][::-1]
+            np.bitwise_or.accumulate(downwards, out=downwards)
 
     def to_all(self, questions: np.ndarray) -> np.ndarray:
         """Every record's answer, 1 or 0, to each of ``questions``."""
@@ -129,35 +138,75 @@ def exactly_summable(values: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Forest:
-    """Equally deep trees whose leaf ``values`` add up. ``covers`` counts each leaf's training records."""
+class LevelForest:
+    """Bushy trees, stored as complete levels side by side, whose leaf ``values`` add up."""
 
     levels: list[np.ndarray]
     values: np.ndarray
-    covers: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     @property
     def trees(self) -> int:
         return len(self.values) >> len(self.levels)
 
-    def part(self, start: int, stop: int) -> Forest:
-        """The trees from ``start`` up to ``stop``."""
-        leaves = slice(start << len(self.levels), stop << len(self.levels))
-        return Forest(levels_of(self.levels, start, stop), self.values[leaves], self.covers[leaves])
-
-    def joined(self, other: Forest) -> Forest:
-        levels = [np.concatenate(pair) for pair in zip(self.levels, other.levels)]
-        return Forest(levels, np.append(self.values, other.values), np.append(self.covers, other.covers))
-
     def total(self, answers: Answers) -> np.ndarray:
         """Per record, the sum of the leaves that it reaches."""
         totals = np.zeros(answers.records)
-        for step in tree_steps(self.trees):
-            part = self.part(*step)
-            totals += part.values.take(answers.descend(part.levels, part.trees)).sum(axis=0)
+        for start, stop in tree_steps(self.trees):
+            leaves = answers.descend(levels_of(self.levels, start, stop), stop - start)
+            totals += self.values[start << len(self.levels) :].take(leaves).sum(axis=0)
         return totals
 
 
+class Tree(NamedTuple):
+    """A tree of any depth, as its splits in order: each moves a leaf's records that answer yes to a new leaf.
+
+    ``covers`` counts each leaf's training records.
+    """
+
+    splits: Sequence[tuple[int, int]] = ()
+    values: Sequence[float] = ()
+    covers: Sequence[int] = ()
+
+    @property
+    def leaves(self) -> int:
+        return len(self.splits) + 1
+
+    def leaves_reached(self, answers: Answers) -> np.ndarray:
+        """Each record's leaf, out of at most 256. Records move eight to a byte, and so do the bits of their leaf."""
+        members = np.full((self.leaves, answers.bits.shape[1]), 255, np.uint8)
+        for new, (leaf, question) in enumerate(self.splits, start=1):
+            members[leaf] ^= np.bitwise_and(members[leaf], answers.bits[question], out=members[new])
+        reached, numbers = np.zeros(answers.records, np.uint8), np.arange(self.leaves)
+        for bit in reversed(range(len(self.splits).bit_length())):
+            has_bit = np.bitwise_or.reduce(members[numbers >> bit & 1 == 1])
+            reached += reached + np.unpackbits(has_bit, count=answers.records)
+        return reached.astype(np.intp)
+
+    def paths(self) -> list[list[tuple[int, bool, float]]]:
+        """For each leaf, the questions on its way, each with its answer and the share of records that gave it."""
+        below, shares = list(self.covers), {}
+        for new, (leaf, _) in reversed(list(enumerate(self.splits, start=1))):
+            below[leaf] += below[new]
+            shares[new] = below[new] / below[leaf]
+        paths = [[]]
+        for new, (leaf, question) in enumerate(self.splits, start=1):
+            paths.append([*paths[leaf], (question, True, shares[new])])
+            paths[leaf].append((question, False, 1 - shares[new]))
+        return paths
+
+
+@dataclass
+class Forest:
+    """Trees of any shape whose leaf values add up."""
+
+    trees: Sequence[Tree] = ()
+
+    def total(self, answers: Answers, skip: int = 0) -> np.ndarray:
+        """Per record, the sum of the leaves that it reaches in all but the first ``skip`` trees."""
+        reached = (np.take(tree.values, tree.leaves_reached(answers)) for tree in self.trees[skip:])
+        return sum(reached, np.zeros(answers.records))
+
+
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
@@ -167,7 +216,7 @@ class TreeModel:
     """A fitted ensemble. ``offset`` plus its leaves give the chance of class 1, or its log-odds."""
 
     grid: Grid
-    forest: Forest
+    forest: Forest | LevelForest
     offset: float
     gives_log_odds: bool
 
@@ -192,23 +241,21 @@ class TreeModel:
 class Block:
     """Some thousand training records as a task holds them, with the numbers of the ``fits`` they serve.
 
-    ``draws`` is a random number per record. ``settled`` remembers, per fit, how many trees have been
-    added up for these records and their total, so that old trees aren't walked in every pass.
+    ``settled`` remembers, per fit, how many trees have been added up for these records and their
+    total, so that old trees aren't walked in every pass.
     """
 
     fits: Sequence[int]
     cells: np.ndarray
     labels: np.ndarray
-    draws: np.ndarray
     settled: dict[int, tuple[int, np.ndarray]] = field(default_factory=dict)
 
     def total(self, fit: int, forest: Forest, answers: Answers) -> np.ndarray:
         counted, total = self.settled.get(fit, (0, 0.0))
-        return total + forest.part(counted, forest.trees).total(answers)
+        return total + forest.total(answers, counted)
 
-    def settle(self, fit: int, forest: Forest | None, answers: Answers) -> None:
-        if forest is not None:
-            self.settled[fit] = forest.trees, self.total(fit, forest, answers)
+    def settle(self, fit: int, forest: Forest, answers: Answers) -> None:
+        self.settled[fit] = len(forest.trees), self.total(fit, forest, answers)
 
 
 def balancing_weights(class_rows: Sequence[int]) -> np.ndarray:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 import threading
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +22,16 @@ from flowgauge.domain import (
     VOTING_MODEL,
 )
 from flowgauge.functions.clock import utc_now
-from flowgauge.learners.boosting import BoostedTrees
-from flowgauge.learners.classifiers import Classifier, Recipe, SoftVoting, fit, predict
+from flowgauge.learners.binning import MAX_BINS
+from flowgauge.learners.boosting import ROUNDS_PER_SHAPE, BoostedTrees
+from flowgauge.learners.classifiers import Classifier, ConstantModel, Recipe, SoftVoting, fit, predict
+from flowgauge.learners.encoding import NoTrainingRecordsError
 from flowgauge.learners.store import SavedModel, load_model, save_model
 from flowgauge.modeling.records import read_usable
 from flowgauge.modeling.splits import draw_split, is_test, split_counts, with_split
 from flowgauge.operators.fingerprint import fingerprints
 from flowgauge.operators.strata import Strata
-from flowgauge.session import application_folder, concurrently
-from flowgauge.sources import files
+from flowgauge.session import concurrently, folder_for_input
 from flowgauge.sources.tables import spread, table_path
 from flowgauge.sources.workspace import Workspace
 
@@ -68,19 +68,30 @@ def _saved_choice(out: Workspace) -> dict | None:
     return selection.get("selected_model") if isinstance(selection, dict) else None
 
 
-def train(records: DataFrame, out: Workspace, split: Strata | None = None, version: str = FIRST_VERSION) -> SavedModel:
+def train(
+    records: DataFrame,
+    out: Workspace,
+    split: Strata | None = None,
+    version: str = FIRST_VERSION,
+    rounds_per_shape: int = ROUNDS_PER_SHAPE,
+    max_bins: int = MAX_BINS,
+) -> SavedModel:
     """Fit on all usable ``records`` but the test set, and save the model with its card.
 
-    The settings are those of the selection saved in the workspace, if there is one.
+    The settings are those of the selection saved in the workspace, if there is one. The card names
+    both its winner and the model that was fitted, which differ when a mere yardstick won.
     """
     split = split or draw_split(records)
     choice = _saved_choice(out)
     model_name, recipe = follow_choice(choice)
-    if isinstance(choice, dict) and choice.get("model_name") != model_name:
-        _log.warning("%s was selected, but is only a yardstick; training %s.", choice.get("model_name"), model_name)
+    winner = choice.get("model_name") if isinstance(choice, dict) else None
+    if winner not in (None, model_name):
+        _log.warning("%s was selected, but is only a yardstick; training %s.", winner, model_name)
+    if isinstance(recipe, BoostedTrees):
+        recipe = replace(recipe, rounds_per_shape=rounds_per_shape)
     classifier, content = concurrently(
         out.spark,
-        lambda: fit(recipe, with_split(records, split).where(~is_test())),
+        lambda: fit(recipe, with_split(records, split).where(~is_test()), max_bins),
         fingerprints(records.select("record_id", *FEATURES, "label")).first,
     )
     card = {
@@ -92,7 +103,10 @@ def train(records: DataFrame, out: Workspace, split: Strata | None = None, versi
         "class_names": list(CLASS_NAMES),
         "data_hash": content["fingerprint"],
         "trained_at": utc_now().isoformat(),
-        "selected_model": describe_choice(model_name, recipe),
+        "selection_winner": winner,
+        "trained_model": describe_choice(model_name, recipe),
+        "config_source": "default" if model_name == DEFAULT_MODEL else "selection",
+        "max_bins": max_bins,
         "split": split_counts(split),
         "split_rule": asdict(split),
     }
@@ -109,10 +123,7 @@ def as_split_for(model: SavedModel, records: DataFrame) -> DataFrame:
 
 def model_workspace(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
     """Where the model is kept: ``out_dir``, or else a folder for this application and these very records."""
-    if out_dir:
-        return Workspace(spark, out_dir)
-    identity = files.identity(spark, table_path(data_dir, "feature_records"))
-    return Workspace(spark, f"{application_folder(spark)}/model-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
+    return Workspace(spark, out_dir or folder_for_input(spark, "model", table_path(data_dir, "feature_records")))
 
 
 def load_or_train(spark: SparkSession, data_dir: str, out_dir: str | None) -> SavedModel:
@@ -127,9 +138,22 @@ def predictions_by_split(classifier: Classifier, assigned: DataFrame) -> DataFra
 
 
 def train_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: str = FIRST_VERSION,
+    rounds_per_shape: int = ROUNDS_PER_SHAPE,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
-    """Fit the final classifier on the train and validation sets, save it, and score every record with it."""
-    records = read_usable(spark, data_dir)
-    model = train(records, model_workspace(spark, data_dir, out_dir), version=version)
-    return predictions_by_split(model.classifier, as_split_for(model, records))
+    """Fit the final classifier on the train and validation sets, save it, and score every record with it.
+
+    Each tree shape costs a pass over the data and serves ``rounds_per_shape`` boosting rounds. If the
+    two sets are empty, no model is saved and any record is given class 0.
+    """
+    records, out = read_usable(spark, data_dir), model_workspace(spark, data_dir, out_dir)
+    split = draw_split(records)
+    try:
+        classifier = train(records, out, split, version, rounds_per_shape, max_bins).classifier
+    except NoTrainingRecordsError:
+        classifier = ConstantModel(0)
+    return predictions_by_split(classifier, with_split(records, split))

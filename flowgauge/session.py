@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import tempfile
@@ -72,6 +73,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_for_input(spark: SparkSession, purpose: str, path: str) -> str:
+    """A path in this application's part of the shared folder that stays the same for as long as ``path`` does."""
+    digest = hashlib.sha256(files.identity(spark, path).encode()).hexdigest()
+    return f"{application_folder(spark)}/{purpose}-{digest[:16]}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)

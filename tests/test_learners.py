@@ -1,22 +1,24 @@
 """The learners against independent calculations, on records that the tests draw themselves."""
 
 import math
+import pickle
 from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from flowgauge.domain import FEATURES, NUMERIC_FEATURES, TASK_TYPE
-from flowgauge.learners import growing, passes, store
+from flowgauge.learners import growing, mllib, passes, store
 from flowgauge.learners.boosting import BoostedTrees
 from flowgauge.learners.classifiers import SoftVoting, fit, predict
 from flowgauge.learners.encoding import NoTrainingRecordsError
 from flowgauge.learners.extra_trees import ExtraTrees
 from flowgauge.learners.mllib import Logistic, RandomForest
 from flowgauge.learners.shapley import expected_log_odds, shapley_values
-from flowgauge.learners.trees import GRID_FEATURES, NO_SPLIT
+from flowgauge.learners.trees import GRID_FEATURES
 from flowgauge.modeling.alternatives import train_logistic
 from flowgauge.modeling.records import usable
 from flowgauge.sources.workspace import Workspace
@@ -42,7 +44,7 @@ def records(spark, rows, tmp_path_factory):
     return usable(table_of(spark, tmp_path_factory.mktemp("records"), "feature_records", rows))
 
 
-RECIPES = [BoostedTrees(max_iter=40, learning_rate=0.2, max_leaf_nodes=6, trees_per_pass=8), ExtraTrees(20, 9)]
+RECIPES = [BoostedTrees(max_iter=40, learning_rate=0.2, max_leaf_nodes=6, rounds_per_shape=2), ExtraTrees(20, 9)]
 
 
 def samples():
@@ -54,18 +56,27 @@ def models(records):
     return growing.grow(records, samples(), RECIPES)
 
 
-def walk(model, cells, tree: int, known=GRID_FEATURES, depth: int = 0, node: int | None = None) -> float:
-    """A tree's value for one record, node by node. An unknown feature goes both ways, by training shares."""
-    forest, node = model.forest, tree if node is None else node
-    if depth == len(forest.levels):
-        return forest.values[node]
-    question = forest.levels[depth][node]
+def asked(model, cells, question: int) -> tuple[str, bool]:
+    """The feature that a question is about, and one record's answer."""
     column = np.searchsorted(model.grid.starts, question, side="right") - 1
-    if GRID_FEATURES[column] in known or question == NO_SPLIT:
-        yes = cells[column] == question if GRID_FEATURES[column] == "weather_main" else cells[column] >= question
-        return walk(model, cells, tree, known, depth + 1, 2 * node + int(yes))
-    covers = forest.covers.reshape(forest.trees << (depth + 1), -1).sum(axis=1)[2 * node : 2 * node + 2]
-    return np.average([walk(model, cells, tree, known, depth + 1, 2 * node + way) for way in (0, 1)], weights=covers)
+    feature = GRID_FEATURES[column]
+    return feature, bool(cells[column] == question if feature == "weather_main" else cells[column] >= question)
+
+
+def walk(model, cells, tree, known=GRID_FEATURES, leaf: int = 0, step: int = 0) -> tuple[float, int]:
+    """A boosted tree's value for one record, and its cover. An unknown feature goes both ways, by training shares."""
+    step = next((at for at in range(step, len(tree.splits)) if tree.splits[at][0] == leaf), None)
+    if step is None:
+        return tree.values[leaf], tree.covers[leaf]
+    values, covers = zip(*(walk(model, cells, tree, known, way, step + 1) for way in (leaf, step + 1)))
+    feature, yes = asked(model, cells, tree.splits[step][1])
+    return values[yes] if feature in known else np.average(values, weights=covers), sum(covers)
+
+
+def walk_levels(model, cells, node: int) -> float:
+    for questions in model.forest.levels:
+        node = 2 * node + asked(model, cells, questions[node])[1]
+    return model.forest.values[node]
 
 
 def cells_of(model, row: dict) -> np.ndarray:
@@ -74,7 +85,9 @@ def cells_of(model, row: dict) -> np.ndarray:
 
 def output_of(model, row: dict, known=GRID_FEATURES) -> float:
     cells = cells_of(model, row)
-    return model.offset + sum(walk(model, cells, tree, known) for tree in range(model.forest.trees))
+    if not model.gives_log_odds:
+        return sum(walk_levels(model, cells, tree) for tree in range(model.forest.trees))
+    return model.offset + sum(walk(model, cells, tree, known)[0] for tree in model.forest.trees)
 
 
 def test_trees_are_accurate_on_held_out_records_and_score_as_walked_by_hand(records, rows, models):
@@ -88,12 +101,51 @@ def test_trees_are_accurate_on_held_out_records_and_score_as_walked_by_hand(reco
 
 
 def test_limits_on_trees_and_leaves_hold(models):
-    forest = models[0][0].forest
-    leaves = 1 + sum((level.reshape(forest.trees, -1) != NO_SPLIT).sum(axis=1) for level in forest.levels)
-    assert 0 < forest.trees <= 40 and leaves.max() == 6
+    trees = models[0][0].forest.trees
+    assert len(trees) == 40 / 2 and max(tree.leaves for tree in trees) == 6
+    assert max(len(path) for tree in trees for path in tree.paths()) > math.ceil(math.log2(6))
     assert models[0][1].forest.trees == 20
 
 
+def test_every_tree_covers_every_fitted_record(models):
+    assert [{sum(tree.covers) for tree in boosted.forest.trees} for boosted, _ in models] == [{1000}, {1200}]
+
+
+def test_bins_are_equally_filled_or_hold_one_value_each(records, rows):
+    grid = fit(BoostedTrees(max_iter=1, max_leaf_nodes=2), records, max_bins=30).grid
+    cells = dict(zip(GRID_FEATURES, grid.cells([pa.array([row[name] for row in rows]) for name in GRID_FEATURES])))
+    assert np.unique(cells["lag_1h_volume"], return_counts=True)[1].tolist() == [50] * 30
+    assert (len(set(cells["hour"])), len(set(cells["rain_1h"]))) == (24, 2)
+
+
+def test_what_a_pass_sends_is_bounded_also_with_very_many_weather_values(records, monkeypatch):
+    one_pass, sent = passes._one_pass, []
+
+    def measured_pass(blocks, tasks, group):
+        sent.append((len(group), len(pickle.dumps(group))))
+        return one_pass(blocks, tasks, group)
+
+    monkeypatch.setattr(passes, "_one_pass", measured_pass)
+    monkeypatch.setattr(passes, "_MOST_BYTES_SENT", 2_000_000)
+    varied = records.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    varied = varied.withColumn("weather_main", F.expr("if(label = 1 AND copy = 1, 'zenith', record_id || '-' || copy)"))
+    recipes = [BoostedTrees(1, max_leaf_nodes=2), ExtraTrees(9, 3), ExtraTrees(8, 3)]
+    constant = {name: F.lit(0.0) for name in NUMERIC_FEATURES}
+    ((model, *_),) = growing.grow(varied.withColumns(constant), [F.lit(True)], recipes)
+    assert max(size for _, size in sent) <= 2_000_000 and sent[0][0] == 2
+    assert model.forest.trees[0].splits == [(0, model.grid.size - 2)] and model.grid.size > 2**16
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(records, monkeypatch):
+    monkeypatch.setattr(mllib, "_LEAST_RECORDS_PER_TASK", 300)
+    chances = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = fit(RandomForest(5, 3), records.repartition(cores))
+        chances.append(dict(predict(forest, records).select("record_id", "probability").collect()))
+    assert chances[0] == pytest.approx(chances[1], abs=1e-12)
+
+
 @pytest.mark.parametrize("dealt_records", [0, 1000])
 def test_models_are_identical_however_the_work_is_divided(spark, records, models, monkeypatch, dealt_records):
     one_pass, made = passes._one_pass, count(1)
@@ -108,24 +160,25 @@ def test_models_are_identical_however_the_work_is_divided(spark, records, models
     monkeypatch.setattr(growing, "_LEAST_WORK_PER_TASK", 1500)
     divided = growing.grow(records.repartition(5), samples(), RECIPES, 100, dealt_records)
     assert next(made) > 8
-    for whole, parts in zip(sum(models, []), sum(divided, [])):
-        assert np.array_equal(whole.forest.values, parts.forest.values)
-        assert np.array_equal(np.concatenate(whole.forest.levels), np.concatenate(parts.forest.levels))
+    for (boosted, extra), (boosted_in_parts, extra_in_parts) in zip(models, divided):
+        assert boosted.forest == boosted_in_parts.forest
+        assert np.array_equal(extra.forest.values, extra_in_parts.forest.values)
+        assert np.array_equal(np.concatenate(extra.forest.levels), np.concatenate(extra_in_parts.forest.levels))
 
 
-@pytest.mark.parametrize(("trees_per_pass", "tolerance"), [(1, 1e-5), (4, 1e-3)])
-def test_each_leaf_is_a_newton_step_after_all_earlier_trees(records, rows, trees_per_pass, tolerance):
-    settings = BoostedTrees(8, 0.06, max_leaf_nodes=4, l2_regularization=2.0, trees_per_pass=trees_per_pass)
+@pytest.mark.parametrize(("rounds", "tolerance"), [([1] * 8, 1e-5), ([3, 3, 2], 3e-5)])
+def test_each_leaf_is_a_newton_step_after_all_earlier_rounds(records, rows, rounds, tolerance):
+    settings = BoostedTrees(8, 0.06, max_leaf_nodes=4, l2_regularization=2.0, rounds_per_shape=rounds[0])
     model = fit(settings, records.where("record_id < 190"))
     labels, cells = np.array([row["high_traffic"] for row in rows[:190]]), [cells_of(model, row) for row in rows[:190]]
     weights, log_odds = (190 / (2 * np.bincount(labels)))[labels], np.zeros(190)
-    assert model.forest.trees == 8
-    for tree in range(8):
-        steps, chance = np.array([walk(model, own, tree) for own in cells]), 1 / (1 + np.exp(-log_odds))
-        for step in np.unique(steps):
-            slope, curvature = ((weights * g)[steps == step].sum() for g in (chance - labels, chance * (1 - chance)))
-            assert step == pytest.approx(-0.06 * slope / (max(curvature, 1) + 2), abs=tolerance)
-        log_odds += steps
+    for tree, repeats in zip(model.forest.trees, rounds, strict=True):
+        values, before = np.array([walk(model, own, tree)[0] for own in cells]), log_odds.copy()
+        for leaf in [values == value for value in np.unique(values)] * repeats:
+            chance = 1 / (1 + np.exp(-log_odds))
+            slope, curvature = ((weights * g)[leaf].sum() for g in (chance - labels, chance * (1 - chance)))
+            log_odds[leaf] -= 0.06 * slope / (max(curvature, 1) + 2)
+        assert values == pytest.approx(log_odds - before, abs=tolerance)
 
 
 def test_one_class_unseen_weather_and_no_records(records):

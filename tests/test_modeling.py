@@ -27,7 +27,7 @@ from flowgauge.serving import scoring
 from flowgauge.sources.tables import read_table
 from flowgauge.sources.workspace import Table, Workspace
 from flowgauge.streaming.service_streams import stream_request_scoring
-from tests.support import by_key, hour, interrupted, load_pandas, record, table_of, write_table
+from tests.support import by_key, hour, interrupted, load_pandas, reading, record, table_of, write_table
 
 
 def accuracy(rows) -> float:
@@ -135,8 +135,44 @@ def test_training_follows_the_selection_in_its_workspace(spark, data_dir, tmp_pa
     out = Workspace(spark, tmp_path)
     choice = training.describe_choice(TUNED_MODEL, BoostedTrees(max_iter=7, max_leaf_nodes=4))
     out.write_document(training.SELECTION_REPORT, {"selected_model": choice})
-    forest = training.load_or_train(spark, data_dir, tmp_path).classifier.forest
-    assert (forest.trees, len(forest.levels)) == (7, 2)
+    model = training.train(records.read_usable(spark, data_dir), out, rounds_per_shape=1)
+    assert [tree.leaves for tree in model.classifier.forest.trees] == [4] * 7
+    assert (model.card["trained_model"]["model_name"], model.card["config_source"]) == (TUNED_MODEL, "selection")
+
+
+@pytest.mark.parametrize("job", [training.train_model, alternatives.train_extra_trees])
+def test_values_just_either_side_of_the_threshold_are_told_apart(spark, tmp_path, job):
+    rows = [record(n, lag_1h_volume=3797.0 + n % 6, high_traffic=int(n % 6 >= 3)) for n in range(2000)]
+    assert accuracy(job(spark, write_table(tmp_path, "feature_records", rows)).collect()) == 1
+
+
+@pytest.mark.parametrize("job", [training.train_model, alternatives.train_extra_trees])
+def test_trees_beat_the_rule_on_the_sample_records(spark, larger_data_dir, job):
+    tested = job(spark, larger_data_dir).where("split_name = 'test'").toPandas()
+    tested = tested.merge(load_pandas(larger_data_dir, "feature_records"))
+    assert (tested.prediction == tested.label).mean() > ((tested.lag_1h_volume >= 3800) == tested.label).mean() + 0.04
+
+
+def test_without_usable_records_every_job_answers_and_no_model_is_saved(spark, tmp_path):
+    data_dir = write_table(tmp_path, "feature_records", [record(n, high_traffic=None) for n in range(20)])
+    assert training.train_model(spark, data_dir, tmp_path / "out").collect() == []
+    assert not (tmp_path / "out/model").exists()
+    forests = (alternatives.train_random_forest, alternatives.train_extra_trees, alternatives.soft_voting_ensemble)
+    assert all(job(spark, data_dir).collect() == [] for job in (*forests, holdouts.cross_validate_model))
+    schemes = holdouts.time_split_backtest(spark, data_dir).collect()
+    assert sorted(map(tuple, schemes)) == [(name, *[0] * 7, None, None) for name in ("stratified", "time")]
+    assert [row.importance for row in alternatives.impurity_importance(spark, data_dir).collect()] == [0] * 15
+    candidates = selection.select_model(spark, data_dir).collect()
+    assert [(row.place, row.train_rows, row.f1_macro) for row in candidates] == [(n, 0, None) for n in (1, 2, 3, 4)]
+
+
+def test_any_number_of_weather_values_is_encoded_in_generated_code(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    data_dir = write_table(tmp_path, "feature_records", [record(n, weather_main=f"{n:05}é") for n in range(10_001)])
+    encoded = records.encode_features(session, data_dir).where("record_id IN (0, 10000)").collect()
+    assert [row.weather_indicators for row in encoded] == [[1] + [0] * 10_000, [0] * 10_000 + [1]]
 
 
 def test_selection_ranks_four_candidates_and_saves_the_winner(spark, data_dir, rule_accuracy, tmp_path):
@@ -276,3 +312,16 @@ def test_tables_requests_and_streams_get_the_same_answers(spark, data_dir, out_d
     assert {key: list(zip(row.predictions, row.confidences)) for key, row in responses.items()} == expected
     every_row_written = Workspace(spark, out_dir).table("responses").read()
     assert every_row_written.count() == len(requests)
+
+
+def test_the_forecast_scores_the_hour_after_the_last_kept_reading(spark, out_dir, trained, tmp_path):
+    week = [reading(at, 1, at, traffic_volume=10 * at, holiday="Thaw Day") for at in range(168)]
+    short = [reading(200, 2, 5, holiday="Thaw Day", temp=250.0), reading(201, 2, 6, traffic_volume=-1)]
+    data_dir = write_table(tmp_path, "traffic_readings", week + short + week[-1:])
+    forecasts = scoring.forecast_next_hour(spark, data_dir, out_dir)
+    first, second = sorted(forecasts.collect())
+    assert first[:18] == (1, hour(168), 280, 0, 0, 40, 0, 1, 0, 0, 0, "Clear", 1670, 1440, 0, 1660, 1555, True)
+    assert second == (2, hour(6), 250, 0, 0, 40, 6, 1, 0, 0, 1, "Clear", *[None] * 5, False, *[None] * 4, "1.0.0")
+    classifier = training.load_or_train(spark, data_dir, out_dir).classifier
+    again = predict(classifier, forecasts.where("scored").select(*FEATURES)).first()
+    assert (first.prediction, first.p_high) == (again.prediction, round(again.probability, 4))

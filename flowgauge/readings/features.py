@@ -25,6 +25,7 @@ from flowgauge.operators.series import (
     look_back_rows,
     mean_of_previous_hours,
     mean_of_previous_rows,
+    segment_of,
     value_hours_earlier,
 )
 from flowgauge.readings.validation import invalid_readings, is_valid
@@ -63,16 +64,22 @@ def with_row_history(series: DataFrame, keys: Sequence[str], volume: str) -> Dat
     return with_history.dropna(subset=list(LAGS))
 
 
+def calendar_features(time: str) -> dict[str, Column]:
+    return {
+        "hour": F.hour(time),
+        "month": F.month(time),
+        "day_of_week": F.weekday(time),
+        "is_weekend": (F.weekday(time) >= 5).cast("int"),
+    }
+
+
+def is_holiday() -> Column:
+    return is_true(~F.col("holiday").isin("", NO_HOLIDAY))
+
+
 def feature_rows(hourly: DataFrame) -> DataFrame:
     """Model-ready rows from :func:`hourly_readings`; ``reading_id`` names the reading behind each."""
-    derived = {
-        "hour": F.hour("date_time"),
-        "month": F.month("date_time"),
-        "day_of_week": F.weekday("date_time"),
-        "is_weekend": (F.weekday("date_time") >= 5).cast("int"),
-        "is_holiday": is_true(~F.col("holiday").isin("", NO_HOLIDAY)).cast("int"),
-        TARGET: is_high().cast("int"),
-    }
+    derived = calendar_features("date_time") | {"is_holiday": is_holiday().cast("int"), TARGET: is_high().cast("int")}
     rows = with_row_history(hourly, ["station_id"], "traffic_volume").withColumns(derived)
     return rows.select(*STATION_HOUR, *FEATURES, "traffic_volume", TARGET, "reading_id")
 
@@ -100,7 +107,7 @@ def network_history(readings: DataFrame) -> DataFrame:
 
 
 def processed_table(out: Workspace) -> Table:
-    return out.table("processed", STATION_HOUR)
+    return out.table("processed", STATION_HOUR, partition=segment_of(F.col("date_time")))
 
 
 def preprocess(readings: DataFrame, out: Workspace) -> DataFrame:

@@ -27,6 +27,13 @@ def faults(readings: DataFrame) -> dict[str, Column]:
     }
 
 
+def fault_kinds(readings: DataFrame) -> dict[str, Column]:
+    """The :func:`faults` with all missing values as one kind."""
+    found = faults(readings)
+    missing = [found.pop(f"missing_{name}") for name in REQUIRED_SOURCE_COLUMNS]
+    return {"missing_values": reduce(operator.or_, missing), **found}
+
+
 def is_valid(readings: DataFrame) -> Column:
     """Whether a reading has none of the :func:`faults`. Never null."""
     require_columns(readings, SOURCE_COLUMNS, "The readings table")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,6 +49,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def present(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths of a folder's entries that have one of the ``names``, which may be globs."""
+    if not names:
+        return []
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, pattern = _locate(spark, f"{literal_folder}/{{{','.join(names)}}}")
+    return [entry.getPath().toString() for entry in system.globStatus(pattern) or ()]
+
+
 def count_inputs(frame: DataFrame) -> int:
     """How many files ``frame`` reads. ``inputFiles`` would fetch a huge table's paths one call at a time."""
     return len(frame._jdf.inputFiles())

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowgauge.sources import files
+from flowgauge.sources.versions import Versions
 
 SCHEMAS = {
     "traffic_readings": """
@@ -50,6 +51,7 @@ SCHEMAS = {
         workflow_run_id BIGINT, commit_sha STRING, workflow_name STRING, run_status STRING,
         conclusion STRING, trigger_event STRING, created_at TIMESTAMP_NTZ""",
     "repo_files": "commit_sha STRING, file_path STRING, file_bytes BINARY",
+    "build_files": "build_file_id BIGINT, commit_sha STRING, file_path STRING, file_bytes BINARY",
     "events": """
         event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING""",
 }
@@ -79,8 +81,13 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared columns and types; other columns are left out."""
-    found = spark.read.parquet(table_path(data_dir, name))
+    """Read an input table with its declared columns and types; other columns are left out.
+
+    Of a table that a job has stored in versions, this reads the newest.
+    """
+    path = table_path(data_dir, name)
+    versions = Versions(spark, path)
+    found = spark.read.parquet((versions.begun() and versions.newest()) or path)
     schema = declared_schema(name)
     require_columns(found, schema.names, name)
     return found.to(schema)

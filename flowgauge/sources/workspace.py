@@ -8,20 +8,22 @@ overwritten. Removing superseded versions is left to the retention rules of the
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowgauge.operators.latest import latest_per_key
 from flowgauge.session import concurrently, fresh_folder
 from flowgauge.sources import files
+from flowgauge.sources.versions import Versions
 
-_MARKER = "_SUCCESS"
 _MERGE_RULE = "_keys_and_order.json"
+_SCHEMA = "_schema.json"
+_PARTITION = "partition"
 _CHANGES = "-changes"
 # A change set that stands for all earlier ones since the last full version.
 _ALL_CHANGES = "-all-changes"
@@ -29,42 +31,25 @@ _MOST_CHANGE_SETS = 32
 _REWRITE_AT_SHARE = 0.25
 
 
-class Versions:
-    """The numbered subfolders of one output. One writer at a time is assumed."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-
-    def _names(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.folder) if name[:8].isdigit()]
-
-    def newest_first(self) -> Iterator[str]:
-        """Paths of the finished versions."""
-        paths = (f"{self.folder}/{name}" for name in reversed(self._names()))
-        return (path for path in paths if files.exists(self.spark, f"{path}/{_MARKER}"))
-
-    def newest(self) -> str | None:
-        return next(self.newest_first(), None)
-
-    @contextmanager
-    def adding(self, suffix: str = "") -> Iterator[str]:
-        """Yield the next version's path, and mark it finished unless the block fails."""
-        number = max((int(name[:8]) for name in self._names()), default=0) + 1
-        path = f"{self.folder}/{number:08d}{suffix}"
-        yield path
-        if not files.exists(self.spark, f"{path}/{_MARKER}"):
-            files.write_bytes(self.spark, f"{path}/{_MARKER}", b"")
-
-
 class Table:
     """A stored Parquet table: its last full version and the change sets written since.
 
     With ``keys``, a changed row replaces the stored row of its key, unless that one is greater in
     ``order``. Writing costs only as much as the change, and writing a change twice is harmless.
+
+    With ``partition``, a whole number on which the rows of a key agree, each version has a folder
+    per value, and a reader that names the values it needs opens no other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
-        self.spark, self.keys, self.order = spark, list(keys), list(order)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        partition: Column | None = None,
+    ):
+        self.spark, self.keys, self.order, self.partition = spark, list(keys), list(order), partition
         self.versions = Versions(spark, folder)
         self._schema = None
 
@@ -91,29 +76,35 @@ class Table:
                 self.replace(self.read())
         return self.append(rows)
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``only`` picks rows by key before changes are merged, which saves work."""
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions into which ``rows`` fall."""
+        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+
+    def read(
+        self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows of all or some ``partitions``. ``only`` picks rows by key before changes are merged."""
         base_path, change_paths = self._live_paths()
         paths = [base_path, *change_paths] if base_path else change_paths
         if not paths:
             raise FileNotFoundError(f"No finished table in {self.versions.folder}")
         if len(paths) == 1 or not self.keys:
-            return only(self._scan(*paths))
+            return only(self._scan(paths, partitions))
 
-        changes = only(self._in_sequence(change_paths))
+        changes = only(self._in_sequence(change_paths, partitions))
         if base_path is None:
             return self._winners(changes)
         # Stored rows that no change touches pass by the merge.
-        base, changed_keys = only(self._scan(base_path)), changes.select(*self.keys)
+        base, changed_keys = only(self._scan([base_path], partitions)), changes.select(*self.keys)
         if self.order:
             contested = base.join(changed_keys, self.keys, "left_semi")
             changes = changes.unionByName(contested.withColumn("_sequence", F.lit(-1)))
         untouched = base.join(changed_keys, self.keys, "left_anti")
         return self._winners(changes).unionByName(untouched)
 
-    def _in_sequence(self, change_paths: Sequence[str]) -> DataFrame:
-        numbered = (self._scan(path).withColumn("_sequence", F.lit(no)) for no, path in enumerate(change_paths))
-        return reduce(DataFrame.unionByName, numbered)
+    def _in_sequence(self, change_paths: Sequence[str], partitions: Collection[int] | None = None) -> DataFrame:
+        scans = enumerate(self._scan([path], partitions) for path in change_paths)
+        return reduce(DataFrame.unionByName, (rows.withColumn("_sequence", F.lit(no)) for no, rows in scans))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.order, "_sequence"]).drop("_sequence")
@@ -129,18 +120,25 @@ class Table:
         return None, changes
 
     def _write(self, rows: DataFrame, suffix: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._schema = rows.schema
         if partition_by:
             # Few files per partition, while a huge partition is still written by many tasks.
             rows = rows.hint("rebalance", *partition_by)
+        elif self.partition is not None:
+            rows, partition_by = rows.withColumn(_PARTITION, self.partition), [_PARTITION]
         with self.versions.adding(suffix) as path:
             files.write_bytes(self.spark, f"{path}/{_MERGE_RULE}", json.dumps([self.keys, self.order]).encode())
+            files.write_bytes(self.spark, f"{path}/{_SCHEMA}", self._schema.json().encode())
             rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
-        self._schema = rows.schema
-        return self._scan(path)
+        return self._scan([path])
 
-    def _scan(self, *paths: str) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
+    def _scan(self, paths: Sequence[str], partitions: Collection[int] | None = None) -> DataFrame:
+        if self._schema is None:
+            self._schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, f"{paths[0]}/{_SCHEMA}")))
+        if partitions is not None:
+            names = [f"{_PARTITION}={value}" for value in partitions]
+            paths = [found for path in paths for found in files.present(self.spark, path, names)]
+        return self.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
 
 
 class Workspace:
@@ -154,8 +152,10 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(f"tables/{name}"), keys, order)
+    def table(
+        self, name: str, keys: Sequence[str] = (), order: Sequence[str] = (), partition: Column | None = None
+    ) -> Table:
+        return Table(self.spark, self.path(f"tables/{name}"), keys, order, partition)
 
     def read_table(self, name: str) -> DataFrame:
         """The current rows of a stored table, merged by the keys that it was written with."""

@@ -2,43 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.domain import HISTORY_FEATURES, LAGS, LONGEST_LAG, ROLLING_MEANS, TARGET
-from flowgauge.functions.clock import hours
-from flowgauge.operators.latest import first_rows, latest_per_key
+from flowgauge.domain import HISTORY_FEATURES, TARGET
 from flowgauge.readings.features import ARRIVAL_ORDER, STATION_HOUR, hourly_readings, is_high
+from flowgauge.readings.next_hour import RECENT_FIELDS, next_hour_rows
 from flowgauge.readings.validation import invalid_readings, is_valid
 from flowgauge.session import concurrently
 from flowgauge.sources.workspace import Workspace
 from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
 
-_RECENT_FIELDS = ("date_time", *ARRIVAL_ORDER, "traffic_volume")
-
-
-def next_hour_rows(volumes: DataFrame) -> DataFrame:
-    """Per station, its ``recent`` kept readings, newest first, and the history features of its next hour.
-
-    An hour is never withdrawn, so one that has left the most recent 168 can never matter again.
-    ``recent`` is therefore all that has to be remembered of a station.
-    """
-    kept = latest_per_key(volumes, STATION_HOUR, ARRIVAL_ORDER)
-    newest = first_rows(kept, ["station_id"], [F.desc("date_time")], LONGEST_LAG)
-    recent = F.sort_array(F.collect_list(F.struct(*_RECENT_FIELDS)), asc=False)
-    counts = F.col("recent.traffic_volume").cast("array<double>")
-
-    def mean_of_newest(rows: int) -> Column:
-        total = F.aggregate(F.slice(counts, 1, rows), F.lit(0.0), lambda so_far, count: so_far + count)
-        return F.when(F.size(counts) >= rows, total / rows)
-
-    features = {
-        "next_hour": F.get("recent", 0)["date_time"] + hours(1),
-        **{name: F.get(counts, rows - 1) for name, rows in LAGS.items()},
-        **{name: mean_of_newest(rows) for name, rows in ROLLING_MEANS.items()},
-    }
-    return newest.groupBy("station_id").agg(recent.alias("recent")).withColumns(features)
-
 
 def stream_hourly_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
@@ -77,6 +51,6 @@ def stream_next_hour_features(
         stations.upsert(next_hour_rows(volumes))
 
     readings = table_stream(out, data_dir, "traffic_readings", batches)
-    valid = readings.where(is_valid(readings)).select("station_id", *_RECENT_FIELDS)
+    valid = readings.where(is_valid(readings)).select("station_id", *RECENT_FIELDS)
     catch_up(valid, out, "next_hour_features", update)
     return stations.read().select("station_id", "next_hour", *HISTORY_FEATURES)

@@ -18,13 +18,6 @@ from flowgauge.sources.workspace import Workspace
 
 BATCHES = 3
 
-# Settings for a stream whose state may outgrow memory.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 _MOST_FILES_PER_BATCH = 1000
 _SMALLEST_FILE_BYTES = 1 << 18
 _LARGEST_FILE_BYTES = 128 << 20

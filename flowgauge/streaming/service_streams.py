@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.functions.clock import hour_start, wall_time
+from flowgauge.functions.clock import epoch_day, hour_start
 from flowgauge.functions.columns import first_name_where
 from flowgauge.learners.store import SavedModel
 from flowgauge.modeling.training import load_or_train
@@ -14,16 +14,11 @@ from flowgauge.monitoring.logs import CLOSING_EVENTS, RESPONDED, STARTED, is_clo
 from flowgauge.serving.requests import rejected_requests, screen
 from flowgauge.serving.scoring import answer_requests
 from flowgauge.session import materialize
-from flowgauge.sources.workspace import Table, Workspace
-from flowgauge.streaming.runner import BATCHES, LARGE_STATE, catch_up, table_stream
+from flowgauge.sources.workspace import Workspace
+from flowgauge.streaming.runner import BATCHES, catch_up, table_stream
 
 CLIENT_TIMEOUT_SECONDS = 10
-
-
-def _stored_around(table: Table, batch: DataFrame, time: str) -> DataFrame:
-    """The stored rows within the batch's span of ``time``; Parquet statistics skip the files outside it."""
-    first, last = map(wall_time, batch.agg(F.min(time), F.max(time)).first())
-    return table.read(lambda rows: rows.where(F.col(time).between(first, last)))
+REQUEST_BUCKETS = 16
 
 
 def responses(model: SavedModel, screened: DataFrame) -> DataFrame:
@@ -55,22 +50,26 @@ def hourly_latency(samples: DataFrame, limit_ms: float = LATENCY_LIMIT_MS) -> Da
     return hourly.withColumn("sla_met", F.expr("samples - slow_count > samples * 99 div 100"))
 
 
-def request_states(parsed: DataFrame, timeout_seconds: int = CLIENT_TIMEOUT_SECONDS) -> DataFrame:
-    """Per request, its first start and first end, and its ``alert``: null if there is nothing to flag."""
+def request_times(parsed: DataFrame) -> DataFrame:
+    """Per request, its first start and its first end."""
     is_start, time = F.col("event") == STARTED, F.col("logged_at")
-    started, ended = F.col("started_at"), F.col("ended_at")
-    alerts = {
-        "no_answer": started.isNotNull() & ended.isNull(),
-        "late_answer": ended - started > F.make_dt_interval(secs=F.lit(timeout_seconds)),
-    }
     return (
         parsed.where(F.col("request_id").isNotNull() & (is_start | is_closing()))
         .groupBy("request_id")
         .agg(F.min(F.when(is_start, time)).alias("started_at"), F.min(F.when(is_closing(), time)).alias("ended_at"))
-        .withColumn("alert", first_name_where(alerts))
     )
 
 
+def alert(timeout_seconds: int = CLIENT_TIMEOUT_SECONDS) -> Column:
+    """What to flag about a row of :func:`request_times`; null if nothing."""
+    started, ended = F.col("started_at"), F.col("ended_at")
+    alerts = {
+        "no_answer": started.isNotNull() & ended.isNull(),
+        "late_answer": ended - started > F.make_dt_interval(secs=F.lit(timeout_seconds)),
+    }
+    return first_name_where(alerts)
+
+
 def stream_request_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -79,13 +78,14 @@ def stream_request_scoring(
     The response table is the record of what has been answered, and is written last in each batch.
     """
     model, out = load_or_train(spark, data_dir, out_dir), Workspace(spark, out_dir)
-    answered = out.table("responses", ["payload_id"])
+    answered = out.table("responses", ["payload_id"], partition=epoch_day(F.col("received_at")))
     quarantine = out.table("live_quarantined_requests", ["payload_id"])
 
     def respond(batch: DataFrame) -> None:
         requests = batch.distinct()
         if answered.exists():
-            requests = requests.join(_stored_around(answered, batch, "received_at"), "payload_id", "left_anti")
+            same_days = answered.read(partitions=answered.partitions_of(batch))
+            requests = requests.join(same_days, "payload_id", "left_anti")
         screened = materialize(screen(requests))
         quarantine.upsert(rejected_requests(screened))
         answered.upsert(responses(model, screened))
@@ -100,16 +100,19 @@ def stream_latency_sla(
     """Watch the latency limit hour by hour on the service's log stream.
 
     A line may be repeated at any later time. Rather than every line's id in stream state, the samples
-    are kept in a table by id, and the hours that a batch touches are recounted from it.
+    are kept in a table by id, and the hours that a batch touches are recounted from their days alone.
     """
     out = Workspace(spark, out_dir)
-    samples, hourly = out.table("latency_samples", ["log_id"]), out.table("hourly_latency", ["hour_start"])
+    samples = out.table("latency_samples", ["log_id"], partition=epoch_day(F.col("hour_start")))
+    hourly = out.table("hourly_latency", ["hour_start"])
 
     def recount(batch: DataFrame) -> None:
         hour = hour_start(F.col("logged_at")).alias("hour_start")
         arrived = samples.upsert(latency_samples(parse_logs(batch, RESPONDED), hour))
-        recounted = hourly_latency(_stored_around(samples, arrived, "hour_start"))
-        hourly.upsert(recounted.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi"))
+        # Bounded by the calendar, and so safe to broadcast.
+        hours = F.broadcast(arrived.select("hour_start").distinct())
+        stored = samples.read(lambda rows: rows.join(hours, "hour_start", "left_semi"), samples.partitions_of(arrived))
+        hourly.upsert(hourly_latency(stored))
 
     catch_up(table_stream(out, data_dir, "service_logs", batches), out, "hourly_latency", recount)
     return hourly.read()
@@ -118,19 +121,27 @@ def stream_latency_sla(
 def stream_unanswered_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Flag requests that did not end within the client's timeout, and withdraw alerts that a late line answers."""
+    """Flag requests that did not end within the client's timeout, and withdraw alerts that a late line answers.
+
+    No line is too late, so the stream holds no state. Each request's two times are kept in a table
+    bucketed by its id, and a batch merges only the requests that it mentions.
+    """
     out = Workspace(spark, out_dir)
     alerts = out.table("request_alerts", ["request_id"])
-
-    def update(changed: DataFrame) -> None:
+    times = out.table("request_times", ["request_id"], partition=F.pmod(F.hash("request_id"), REQUEST_BUCKETS))
+
+    def update(batch: DataFrame) -> None:
+        known = arrived = materialize(request_times(batch).withColumn("had_alert", F.lit(False)))
+        if times.exists():
+            buckets = times.partitions_of(arrived)
+            stored = times.read(lambda rows: rows.join(arrived, "request_id", "left_semi"), buckets)
+            both = arrived.unionByName(stored.withColumn("had_alert", alert().isNotNull()))
+            firsts = (F.min(name).alias(name) for name in ("started_at", "ended_at"))
+            known = materialize(both.groupBy("request_id").agg(*firsts, F.bool_or("had_alert").alias("had_alert")))
         # A request without an alert is stored only to withdraw the alert that it had.
-        matters = F.col("alert").isNotNull()
-        if alerts.exists():
-            standing = alerts.read().where(matters).select("request_id", F.lit(True).alias("standing"))
-            changed, matters = changed.join(standing, "request_id", "left"), matters | F.col("standing")
-        alerts.upsert(changed.where(matters).drop("standing"))
+        alerts.upsert(known.withColumn("alert", alert()).where("had_alert OR alert IS NOT NULL").drop("had_alert"))
+        times.upsert(known.drop("had_alert"))
 
     logs = parse_logs(table_stream(out, data_dir, "service_logs", batches), STARTED, *CLOSING_EVENTS)
-    # No line is too late, so every request's two times stay in the state.
-    catch_up(request_states(logs), out, "request_alerts", update, LARGE_STATE)
+    catch_up(logs, out, "request_alerts", update)
     return alerts.read().dropna(subset="alert")

@@ -108,6 +108,18 @@ def interrupted(owner, method: str, when: Callable[..., bool] = lambda *_: True,
         yield
 
 
+@contextmanager
+def unreadable(folders: Iterable[Path]) -> Iterator[None]:
+    """Damage the Parquet files in the folders on purpose for the length of the block, to show that none is opened."""
+    contents = {path: path.read_bytes() for folder in folders for path in folder.glob("*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def by_key(frame: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = frame.collect()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from flowgauge.domain import FEATURES, HISTORY_FEATURES, SOURCE_COLUMNS
-from flowgauge.readings import audits, expected_sql, features, profiles, refresh, validation
+from flowgauge.readings import admission, audits, expected_sql, features, profiles, refresh, validation
 from flowgauge.sources.tables import MissingColumnsError, read_table
 from flowgauge.sources.workspace import Table, Workspace
 from tests.support import (
@@ -15,6 +15,7 @@ from tests.support import (
     interrupted,
     load_pandas,
     reading,
+    unreadable,
     write_table,
 )
 
@@ -118,6 +119,39 @@ def test_a_refresh_makes_up_for_an_earlier_one_that_was_stopped(spark, tmp_path)
     assert_matches_sql(stored, expected_sql.PREPROCESS_FEATURES, data_dir)
 
 
+def test_one_very_old_correction_opens_only_the_segments_that_it_reaches(spark, tmp_path):
+    """With a reading every 36 hours a segment holds 100, so a change reaches two segments to either side."""
+    history = [reading(n, 1, 36 * n) for n in range(1300)]
+    arrivals = [reading(2000, 1, 36 * 400, received_at=hour(50_000)), reading(2001, 1, 36 * 1300)]
+    data_dir, out = write_table(tmp_path, "traffic_readings", history + arrivals), Workspace(spark, tmp_path / "out")
+    readings = read_table(spark, data_dir, "traffic_readings")
+    refresh.store_features(readings.where("reading_id < 2000"), out)
+    segments = sorted(folder.name for folder in tmp_path.glob("out/tables/hourly_readings/*/partition=*"))
+    with unreadable(path for name in segments[:2] + segments[7:11] for path in tmp_path.glob(f"out/tables/*/*/{name}")):
+        refresh.merge_readings(readings.where("reading_id >= 2000"), out)
+    assert_matches_sql(out.read_table("processed").drop("reading_id"), expected_sql.PREPROCESS_FEATURES, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("changes", "reason"),
+    [
+        ([{"weather_description": "", "holiday": None}], None),
+        ([{"traffic_volume": -1}], "negative_volume"),
+        ([{"traffic_volume": -1}, {"weather_main": "Rain "}], "unknown_weather"),
+        ([{"weather_main": "Hail"}, {"temp": math.nan}], "missing_values"),
+    ],
+)
+def test_the_gate_gives_the_first_reason_to_stop(spark, tmp_path, changes, reason):
+    rows = [reading(n, 1, n) for n in range(170)] + [reading(999, 2, 0, **change) for change in changes]
+    aside = len(changes) if reason else 0
+    assert admission.validation_gate(spark, write_table(tmp_path, "traffic_readings", rows)).collect() == [
+        ("strict", 48_000, len(rows), 0, "too_few_rows", False, None),
+        ("strict", 0, len(rows), 0, reason, not reason, None if reason else 2),
+        ("quarantine", 48_000, len(rows) - aside, aside, "too_few_rows", False, None),
+        ("quarantine", 0, len(rows) - aside, aside, None, True, 2),
+    ]
+
+
 @pytest.mark.parametrize("source", ["odd_dir", "larger_data_dir"])
 def test_sketched_profile_is_close_to_the_exact_one(spark, request, source):
     data_dir = request.getfixturevalue(source)

@@ -84,13 +84,18 @@ def one_row_each(name_column: str, rows: Mapping[str, Mapping[str, Column]]) ->
     return F.inline(F.array(*entries))
 
 
-def rows_where(names: Sequence[str], rows: Sequence[tuple]) -> Column:
-    """A generator of those constant ``rows`` whose condition, given as their last item, holds."""
+def structs_where(names: Sequence[str], rows: Sequence[tuple]) -> Column:
+    """An array of those constant ``rows`` whose condition, given as their last item, holds."""
     candidates = (
         F.when(holds, F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values))))
         for *values, holds in rows
     )
-    return F.inline(F.array_compact(F.array(*candidates)))
+    return F.array_compact(F.array(*candidates))
+
+
+def rows_where(names: Sequence[str], rows: Sequence[tuple]) -> Column:
+    """A generator of :func:`structs_where`."""
+    return F.inline(structs_where(names, rows))
 
 
 def evaluate_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NOT_OF_A_WORD = r"[^\p{L}\p{N}_]"
+_NOT_SPACE = r"\P{IsWhite_Space}"
 
 
 def utf8_text(content: Column) -> Column:
@@ -21,3 +22,13 @@ def has_whole_word(text: Column, pattern: str) -> Column:
 
 def line_feeds(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
+def lines_of(text: Column) -> Column:
+    """The lines of a text, whether they end in LF, CRLF or CR."""
+    return F.split(text, r"\r\n?|\n")
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without outer Unicode white space."""
+    return F.regexp_extract(text, f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?", 0)

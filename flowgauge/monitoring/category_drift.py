@@ -41,8 +41,7 @@ def compare_categories(records: DataFrame, features: Sequence[str] = CATEGORY_FE
     )
     is_unseen = has_value & F.col("expected").isNull()
     per_batch = (
-        shares.where(~is_reference())
-        .join(reference, ["feature", "value"], "left")
+        attach(shares.where(~is_reference()), reference, ["feature", "value"], "left")
         .groupBy(*keys)
         .agg(
             F.sum(F.when(has_value, psi_term(expected, F.col("share")) - term_if_lacking)).alias("correction"),

@@ -79,3 +79,34 @@ SELECT commit_sha, file_path, 'frozen_sha', '' FROM readiness WHERE {_has_word(r
 UNION ALL
 SELECT commit_sha, file_path, 'stale_phrase', phrase
 FROM (SELECT *, unnest({list(rules.STATUS_CLAIMS)}) AS phrase FROM readiness) WHERE contains(body, phrase)"""
+
+
+def _trimmed(text: str) -> str:
+    return rf"regexp_replace({text}, '^[\s\v\x{{85}}\pZ]+|[\s\v\x{{85}}\pZ]+$', '', 'g')"
+
+
+def _build_file_lines(path: str) -> str:
+    return rf"""(
+    SELECT commit_sha, file_path, [{_trimmed("line")} FOR line IN string_split_regex(body, '\r\n?|\n')] AS lines
+    FROM (SELECT *, TRY(decode(file_bytes)) AS body FROM build_files WHERE file_path = '{path}'))"""
+
+
+CONTAINER_USER_CHECK = f"""
+SELECT commit_sha, coalesce(len(users), 0)::INT AS user_lines, users[-1] AS last_user_line,
+    CASE WHEN file_path IS NULL THEN 'no_dockerfile' WHEN lines IS NULL THEN 'unreadable'
+         WHEN user_lines = 0 THEN 'no_user' WHEN upper(users[-1]) IN ('USER ROOT', 'USER 0') THEN 'root'
+         ELSE 'other_user' END AS verdict,
+    if(verdict = 'other_user', 'PASS', 'FAIL') AS status,
+    status = 'PASS' AND lower({_trimmed("split_part(users[-1][5:], ':', 1)")}) IN ('root', '0') AS root_warning
+FROM (
+    SELECT *, [line FOR line IN lines IF line ILIKE 'USER %'] AS users
+    FROM (SELECT commit_sha FROM repo_files UNION SELECT commit_sha FROM build_files)
+    LEFT JOIN {_build_file_lines("Dockerfile")} USING (commit_sha))"""
+
+DEPENDENCY_INVENTORY = f"""
+SELECT commit_sha, line_no, {_trimmed("split_part(line, '==', 1)")} AS package_name,
+    if(contains(line, '=='), {_trimmed("line[instr(line, '==') + 2:]")}, 'unpinned') AS package_version,
+    contains(line, '==') AS pinned, 'SPDXRef-Package-' || replace(lower(package_name), '_', '-') AS package_id
+FROM (SELECT commit_sha, unnest(lines) AS line, unnest(range(1, len(lines) + 1))::INT AS line_no
+      FROM {_build_file_lines("requirements.txt")})
+WHERE line <> '' AND NOT starts_with(line, '#')"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.columns import either, evaluate_once, named, one_row_each, rows_where
+from flowgauge.functions.columns import either, evaluate_once, named, one_row_each, rows_where, structs_where
 from flowgauge.functions.text import has_whole_word, line_feeds, utf8_text
 from flowgauge.scans import rules
 from flowgauge.session import materialize
@@ -44,56 +44,73 @@ def classify_paths(files: DataFrame) -> DataFrame:
     return files.select(*FILE_KEY, *named(_path_flags()))
 
 
-def _scanned_texts(files: DataFrame) -> DataFrame:
-    scanned = files.withColumns(_path_flags()).where("scanned")
-    return evaluate_once(spread(scanned), "text", utf8_text(F.col("file_bytes")))
+def _with_text(files: DataFrame) -> DataFrame:
+    """Add the path flags, and the ``text`` of the files that are scanned and readable."""
+    flagged = spread(files).withColumns(_path_flags())
+    return evaluate_once(flagged, "text", F.when(F.col("scanned"), utf8_text(F.col("file_bytes"))))
 
 
-def find_credentials(files: DataFrame) -> DataFrame:
-    """One row per match of a credential pattern, with its number in the file and its line."""
+def _credential_matches() -> list[Column]:
+    """One array per pattern that holds, for each match, the line feeds since the match before and those inside it."""
     text = F.col("text")
 
-    def line_feeds_around_matches(pattern: str) -> Column:
-        """Per match, the line feeds since the match before it and those inside it."""
+    def count(gap: Column, match: Column) -> Column:
+        return F.when(match.isNotNull(), F.struct(line_feeds(gap).alias("gap"), line_feeds(match).alias("own")))
+
+    def around_matches(pattern: str) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+        return F.when(text.rlike(pattern), F.array_compact(F.zip_with(F.split(text, pattern), matches, count)))
 
-        def count(gap: Column, match: Column) -> Column:
-            return F.when(match.isNotNull(), F.struct(line_feeds(gap).alias("gap"), line_feeds(match).alias("own")))
+    return [around_matches(pattern).alias(name) for name, pattern in rules.CREDENTIAL_PATTERNS.items()]
 
-        return F.when(text.rlike(pattern), F.array_compact(F.zip_with(F.split(text, pattern), matches, count)))
 
-    per_pattern = {name: {"matches": line_feeds_around_matches(p)} for name, p in rules.CREDENTIAL_PATTERNS.items()}
+def _credential_rows(matched: DataFrame) -> DataFrame:
+    per_pattern = {name: {"matches": F.col(name)} for name in rules.CREDENTIAL_PATTERNS}
     # One file's matches of one pattern, which came out of a single row.
     so_far = Window.partitionBy(*FILE_KEY, "pattern_name").orderBy("index")
     line_no = 1 + F.sum(F.col("feeds.gap") + F.col("feeds.own")).over(so_far) - F.col("feeds.own")
     return (
-        _scanned_texts(files)
-        .select(*FILE_KEY, one_row_each("pattern_name", per_pattern))
+        matched.select(*FILE_KEY, one_row_each("pattern_name", per_pattern))
         .select(*FILE_KEY, "pattern_name", F.posexplode("matches").alias("index", "feeds"))
         .select(*FILE_KEY, "pattern_name", F.expr("index + 1 AS match_no"), line_no.cast("int").alias("line_no"))
     )
 
 
-def find_wording(files: DataFrame) -> DataFrame:
-    """One row per file and barred phrase that occurs in it."""
+def _barred_wording() -> list[tuple[str, str, Column]]:
+    """Each barred phrase with its kind and whether the text has it."""
     text = F.col("text")
     found = [(phrase, "internal", ~F.col("name_finding") & text.contains(phrase)) for phrase in rules.SECURITY_PHRASES]
     for kind, patterns in rules.WHOLE_WORD_PHRASES.items():
         found += [(phrase, kind, has_whole_word(text, f"(?iu){pattern}")) for phrase, pattern in patterns.items()]
-    return _scanned_texts(files).select(*FILE_KEY, rows_where(("phrase", "kind"), found))
+    return found
 
 
-def find_all(files: DataFrame) -> DataFrame:
-    """Every finding of the five checks: its file, ``kind``, ``rule`` and, for credentials, ``line_no``."""
+def find_credentials(files: DataFrame) -> DataFrame:
+    """One row per match of a credential pattern, with its number in the file and its line."""
+    return _credential_rows(_with_text(files).select(*FILE_KEY, *_credential_matches()))
+
+
+def find_wording(files: DataFrame) -> DataFrame:
+    """One row per file and barred phrase that occurs in it."""
+    return _with_text(files).select(*FILE_KEY, rows_where(("phrase", "kind"), _barred_wording()))
+
+
+def examine(files: DataFrame) -> DataFrame:
+    """All that the five checks need to know of each file, from one pass over its bytes."""
     by_name = [
-        ("env", "private_environment_file", F.col("env_finding")),
-        ("internal", "planning_file_name", F.col("name_finding")),
+        ("private_environment_file", "env", F.col("env_finding")),
+        ("planning_file_name", "internal", F.col("name_finding")),
     ]
+    broken = structs_where(("rule", "kind"), _barred_wording() + by_name).alias("broken_rules")
+    return _with_text(files).select(*FILE_KEY, *_credential_matches(), broken)
+
+
+def list_findings(examined: DataFrame) -> DataFrame:
+    """Every finding in :func:`examine`'s rows: its file, ``kind``, ``rule`` and, for credentials, ``line_no``."""
     return (
-        find_credentials(files)
+        _credential_rows(examined)
         .selectExpr(*FILE_KEY, "'credential' AS kind", "pattern_name AS rule", "line_no")
-        .unionByName(find_wording(files).withColumnRenamed("phrase", "rule"), allowMissingColumns=True)
-        .unionByName(classify_paths(files).select(*FILE_KEY, rows_where(("kind", "rule"), by_name)), True)
+        .unionByName(examined.select(*FILE_KEY, F.inline("broken_rules")), allowMissingColumns=True)
     )
 
 
@@ -131,8 +148,8 @@ def wording_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the credential, file-name and wording checks, and give every revision a verdict."""
-    files = read_table(spark, data_dir, "repo_files")
-    findings = materialize(find_all(files))
-    summary = materialize(summarize_findings(files, findings))
+    examined = materialize(examine(read_table(spark, data_dir, "repo_files")))
+    findings = list_findings(examined)
+    summary = materialize(summarize_findings(examined, findings))
     Workspace(spark, out_dir).write_reports({"security_findings.json": findings, "security_summary.json": summary})
     return summary

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowgauge.evaluation import gate, leakage, scores, subgroups, trials, value
 from flowgauge.modeling import alternatives, assessment, explanation, holdouts, records, selection, splits, training
 from flowgauge.monitoring import category_drift, drift, latency, logs, probes, quality
-from flowgauge.plans import continuous, end_to_end
-from flowgauge.readings import audits, deliveries, features, profiles, refresh, validation
+from flowgauge.plans import continuous, dashboard, end_to_end
+from flowgauge.readings import admission, audits, deliveries, features, profiles, refresh, validation
 from flowgauge.release import readiness, registry, reports, retraining
-from flowgauge.scans import evidence, security
+from flowgauge.scans import builds, evidence, security
 from flowgauge.serving import requests, scoring
 from flowgauge.session import build_session
 from flowgauge.sources.workspace import Table
@@ -30,6 +30,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     deliveries.ingest_raw_files,
     deliveries.delivered_features,
     deliveries.read_raw_csv,
+    deliveries.load_csv,
     deliveries.csv_schema_check,
     features.preprocess_features,
     features.clock_lag_features,
@@ -40,6 +41,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     refresh.incremental_feature_refresh,
     validation.raw_data_checks,
     validation.quarantine_readings,
+    admission.admit_readings,
+    admission.validation_gate,
     alternatives.train_random_forest,
     alternatives.train_extra_trees,
     alternatives.soft_voting_ensemble,
@@ -65,6 +68,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     requests.request_quarantine,
     scoring.score_batches,
     scoring.score_requests,
+    scoring.forecast_next_hour,
     gate.quality_gate,
     leakage.leakage_check,
     scores.evaluation_report,
@@ -114,9 +118,14 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     security.credential_scan,
     security.wording_scan,
     security.security_scan,
+    builds.container_user_check,
+    builds.dependency_inventory,
     continuous.training_cycle,
     continuous.continuous_training,
     end_to_end.end_to_end_run,
+    dashboard.workspace_dashboard,
+    dashboard.cycle_dashboard,
+    dashboard.stored_versions,
     drift_stream.stream_drift_monitor,
     event_stream.stream_hourly_events,
     reading_streams.stream_hourly_readings,
@@ -130,6 +139,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
 FAILURES = {
     deliveries.ingest_raw_files: f"status <> '{deliveries.VALID}'",
     validation.raw_data_checks: "NOT table_valid",
+    admission.admit_readings: "NOT admitted",
     assessment.evaluate_saved_model: "NOT passed",
     gate.quality_gate: "NOT passed",
     leakage.leakage_check: "NOT passed",
@@ -141,6 +151,7 @@ FAILURES = {
     readiness.deployment_readiness: f"status = '{readiness.BLOCKED}'",
     security.security_scan: "status = 'FAIL'",
     evidence.stale_evidence_check: "true",
+    builds.container_user_check: "status = 'FAIL'",
     end_to_end.end_to_end_run: "NOT gate_passed",
     continuous.training_cycle: "NOT promoted",
 }
@@ -152,7 +163,7 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     description = inspect.getdoc(job)
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job, fail=False)
-    command.add_argument("data_dir", help="folder that holds the input tables as NAME.parquet")
+    command.add_argument("data_dir", help="the input; unless said otherwise, a folder of tables as NAME.parquet")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if isinstance(default, bool):
@@ -167,17 +178,17 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
         command.add_argument("--fail", action="store_true", help="exit with code 1 on a bad verdict, after writing")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("flowgauge", description="Run one job on the tables in a folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> int:
     """Run the job that ``arguments`` name, and return the exit code."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, fail, save_to, show = (options.pop(name) for name in ("job", "fail", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowgauge").setLevel(logging.INFO)

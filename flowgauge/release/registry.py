@@ -14,7 +14,7 @@ from flowgauge.operators.latest import latest_per_key, mark_latest
 from flowgauge.operators.ordering import positioned
 from flowgauge.release.reports import TRAINING_ORDER, evaluated, read_runs_and_reports, report, report_fields
 from flowgauge.session import concurrently, materialize
-from flowgauge.sources.tables import read_table
+from flowgauge.sources.tables import SCHEMAS, read_table, small_table
 from flowgauge.sources.workspace import Table, Workspace
 
 ENTRY_KEY = ("model_name", "model_version")
@@ -53,6 +53,13 @@ def registry_table(out: Workspace) -> Table:
     return out.table("registry", ENTRY_KEY, TRAINING_ORDER)
 
 
+def stored_entries(out: Workspace) -> DataFrame:
+    """The entries of a workspace's registry; none if it has no registry."""
+    registry = registry_table(out)
+    entries = registry.read() if registry.exists() else small_table(out.spark, [], SCHEMAS["model_runs"])
+    return entries.select(*ENTRY_COLUMNS)
+
+
 def with_current(entries: DataFrame) -> DataFrame:
     return mark_latest(entries, ["model_name"], TRAINING_ORDER, "is_current")
 

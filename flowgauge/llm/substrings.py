@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.columns import is_true
 from flowgauge.llm.arrays import as_lists, flattened, numbered, opens_run, portions
 from flowgauge.llm.columns import let, words_of
 from flowgauge.session import ship_package
@@ -168,9 +169,12 @@ def _merged_spans(starts: Column, window: int) -> Column:
     """The stretches of words that windows beginning at the sorted ``starts`` cover."""
 
     def far_from(step: int) -> Column:
-        return F.filter(starts, lambda start, at: F.coalesce(F.abs(F.get(starts, at + step) - start) > window, F.lit(True)))
+        return F.filter(starts, lambda start, at: ~is_true(F.abs(F.get(starts, at + step) - start) <= window))
 
-    return F.zip_with(far_from(-1), far_from(1), lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + window).alias("end"))
+
+    return F.zip_with(far_from(-1), far_from(1), span)
 
 
 def _without_spans(words: Column, spans: Column) -> Column:
@@ -209,7 +213,8 @@ def remove_repeated_passages(
 
     shared = _matched_places(ranked, search.anchors, _judge_anchors, search.buckets, "INT")
     repeated = _matched_places(ranked.join(shared, "doc_id"), search.extensions, _judge_windows, search.buckets, "LONG")
-    marked = ranked.join(repeated, "doc_id", "left").unionByName(rows.where(F.isnull("doc_id")), allowMissingColumns=True)
+    # As the union's second branch this join gets the very same shuffle of the texts as the one above, and reuses it.
+    marked = rows.where(F.isnull("doc_id")).unionByName(ranked.join(repeated, "doc_id", "left"), True)
 
     own = F.filter(F.coalesce("places", F.array()), lambda place: F.shiftright(place, 32) == F.col("variant"))
     starts = F.sort_array(F.transform(own, lambda place: place.bitwiseAND(0xFFFFFFFF).cast("int")))

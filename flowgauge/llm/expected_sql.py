@@ -38,8 +38,8 @@ judged AS (
         CASE WHEN 2 * n_repeat_words > n_words THEN 'repeated_phrases' END,
         CASE WHEN word_chars NOT BETWEEN 3 * n_words AND 10 * n_words THEN 'word_length' END,
         CASE WHEN 10 * n_symbols > n_words THEN 'symbols' END,
-        CASE WHEN 100 * stops < 3 * n_words THEN 'few_stop_words' END,
-        CASE WHEN 10 * n_dup_lines > 3 * len(lines) THEN 'repeated_lines' END,
+        CASE WHEN 100 * stops < 2 * n_words THEN 'few_stop_words' END,
+        CASE WHEN 100 * n_dup_lines > 35 * len(lines) THEN 'repeated_lines' END,
         CASE WHEN 10 * len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦]\s')]) > 9 * len(lines)
             THEN 'bullet_lines' END,
         CASE WHEN 10 * len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)\s*$')]) > 3 * len(lines)

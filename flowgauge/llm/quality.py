@@ -70,8 +70,8 @@ RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", per="n_words", at_least=3, at_most=10),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),
-    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.03),
-    Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.3),
+    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.02),
+    Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.35),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", at_most=0.3),
 )

@@ -160,5 +160,5 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     classes = _classes(_fingerprinted(docs, shingle_words, id_col, text_col), max_distance, crowded)
     kept = classes.where("first = minimum").select(F.col("first").alias(key))
-    survivors = docs.withColumn(key, row_key(id_col, text_col)).join(kept.hint("shuffle_hash"), key, "left_semi")
-    return survivors.dropDuplicates([key]).drop(key)
+    unrepeated = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
+    return unrepeated.join(kept, key, "left_semi").drop(key)

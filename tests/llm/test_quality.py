@@ -48,9 +48,10 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "ellipsis_lines": "\n".join(f"{line}…" for line in lines),
     }
-    docs = table(spark, [*texts.items(), ("clean", prose(1, 50))], "doc_id STRING, text STRING")
+    clean = {"shortest": prose(1, 50), "framed": f"The Daily\n{prose(1)}\nThe Daily"}
+    docs = table(spark, (texts | clean).items(), "doc_id STRING, text STRING")
     found = {row.doc_id: (row.broken_rules, row.kept) for row in assess_quality(docs).collect()}
-    assert found == {"clean": ([], True)} | {name: ([name], False) for name in texts}
+    assert found == dict.fromkeys(clean, ([], True)) | {name: ([name], False) for name in texts}
 
 
 def test_odd_rows(spark):

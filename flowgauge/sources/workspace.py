@@ -138,7 +138,8 @@ class Table:
         if partitions is not None:
             names = [f"{_PARTITION}={value}" for value in partitions]
             paths = [found for path in paths for found in files.present(self.spark, path, names)]
-        return self.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+        rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=len(paths) > 1)
+        return rows.select(*self._schema.names)
 
 
 class Workspace:

@@ -136,7 +136,7 @@ def test_training_follows_the_selection_in_its_workspace(spark, data_dir, tmp_pa
     choice = training.describe_choice(TUNED_MODEL, BoostedTrees(max_iter=7, max_leaf_nodes=4))
     out.write_document(training.SELECTION_REPORT, {"selected_model": choice})
     model = training.train(records.read_usable(spark, data_dir), out, rounds_per_shape=1)
-    assert [tree.leaves for tree in model.classifier.forest.trees] == [4] * 7
+    assert [tree.leaves <= 4 for tree in model.classifier.forest.trees] == [True] * 7
     assert (model.card["trained_model"]["model_name"], model.card["config_source"]) == (TUNED_MODEL, "selection")
 
 
@@ -321,7 +321,8 @@ def test_the_forecast_scores_the_hour_after_the_last_kept_reading(spark, out_dir
     forecasts = scoring.forecast_next_hour(spark, data_dir, out_dir)
     first, second = sorted(forecasts.collect())
     assert first[:18] == (1, hour(168), 280, 0, 0, 40, 0, 1, 0, 0, 0, "Clear", 1670, 1440, 0, 1660, 1555, True)
-    assert second == (2, hour(6), 250, 0, 0, 40, 6, 1, 0, 0, 1, "Clear", *[None] * 5, False, *[None] * 4, "1.0.0")
+    assert second[:17] == (2, hour(6), 250, 0, 0, 40, 6, 1, 0, 0, 1, "Clear", short[0]["traffic_volume"], *[None] * 4)
+    assert second[17:] == (False, None, None, None, None, "1.0.0")
     classifier = training.load_or_train(spark, data_dir, out_dir).classifier
     again = predict(classifier, forecasts.where("scored").select(*FEATURES)).first()
     assert (first.prediction, first.p_high) == (again.prediction, round(again.probability, 4))

@@ -23,6 +23,7 @@ GAP_DECAY = 0.75
 DEGREE = 3
 _SUBSEQUENCES_AT_ONCE = 30_000
 _WORDS_AT_ONCE = 20_000
+_COMMON_SUBSEQUENCES = 512
 _NEWTON_STEPS = 40
 
 Sentence = tuple[str, ...]
@@ -56,7 +57,10 @@ def _subsequences(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 class LandmarkKernel:
-    """The normalized kernel between any words and fixed landmarks, through an index of the landmarks' subsequences."""
+    """The normalized kernel between any words and fixed landmarks.
+
+    The subsequences that most landmarks share form a dense matrix; each other one lists its few holders.
+    """
 
     def __init__(self, landmarks: Sequence[str]) -> None:
         self.landmarks = tuple(landmarks)
@@ -66,23 +70,34 @@ class LandmarkKernel:
             holders, shares = numbers.repeat(len(weights)), (weights / norms[:, None]).ravel()
             postings.append(pd.DataFrame({"key": keys.ravel(), "landmark": holders, "share": shares}))
         index = pd.concat(postings).groupby(["key", "landmark"], as_index=False).sum()
-        keys, self._starts, self._sizes = np.unique(index["key"], return_index=True, return_counts=True)
-        self._keys = pd.Index(keys)
-        self._holders, self._shares = index["landmark"].to_numpy(), index["share"].to_numpy()
+        self._keys = index["key"].value_counts().sort_index().sort_values(ascending=False, kind="stable").index
+        index = index.assign(entry=self._keys.get_indexer(index["key"])).sort_values(["entry", "landmark"])
+        _, self._starts, self._sizes = np.unique(index["entry"], return_index=True, return_counts=True)
+        self._holders, self._shares = index["landmark"].to_numpy(), index["share"].to_numpy(np.float32)
+        common = index[index["entry"] < _COMMON_SUBSEQUENCES]
+        self._common = np.zeros((_COMMON_SUBSEQUENCES, len(self.landmarks)), np.float32)
+        self._common[common["entry"], common["landmark"]] = common["share"]
+
+    def _cosines(self, letters: np.ndarray) -> np.ndarray:
+        keys, weights, norms = _subsequences(letters)
+        entries = self._keys.get_indexer(keys.ravel())
+        rows, shares = np.arange(len(keys)).repeat(len(weights)), (weights / norms[:, None]).astype(np.float32).ravel()
+        common = np.flatnonzero((entries >= 0) & (entries < _COMMON_SUBSEQUENCES))
+        profiles = np.zeros((len(keys), _COMMON_SUBSEQUENCES), np.float32)
+        np.add.at(profiles.reshape(-1), rows[common] * _COMMON_SUBSEQUENCES + entries[common], shares[common])
+        cosines = profiles @ self._common
+
+        rare = np.flatnonzero(entries >= _COMMON_SUBSEQUENCES)
+        hits, steps = numbered(self._sizes[entries[rare]])
+        hits, postings = rare[hits], self._starts[entries[rare]][hits] + steps
+        cells = rows[hits] * len(self.landmarks) + self._holders[postings]
+        np.add.at(cosines.reshape(-1), cells, shares[hits] * self._shares[postings])
+        return cosines
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
-        width = len(self.landmarks)
-        similarities = np.zeros((len(words), width), np.float32)
+        similarities = np.zeros((len(words), len(self.landmarks)), np.float32)
         for numbers, letters in _by_length(words):
-            keys, weights, norms = _subsequences(letters)
-            entries = self._keys.get_indexer(keys.ravel())
-            hits = np.flatnonzero(entries >= 0)
-            (rows, triples), sizes = np.divmod(hits, len(weights)), self._sizes[entries[hits]]
-            postings = np.arange(sizes.sum()) + (self._starts[entries[hits]] - np.cumsum(sizes) + sizes).repeat(sizes)
-            cells = (rows * width).repeat(sizes) + self._holders[postings]
-            products = (weights[triples] / norms[rows]).repeat(sizes) * self._shares[postings]
-            cosines = np.bincount(cells, products, len(numbers) * width).reshape(-1, width).astype(np.float32)
-            similarities[numbers] = math.prod([cosines] * DEGREE)
+            similarities[numbers] = math.prod([self._cosines(letters)] * DEGREE)
         return similarities
 
     def of_sentences(self, sentences: Sequence[Sentence]) -> np.ndarray:

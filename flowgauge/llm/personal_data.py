@@ -163,19 +163,23 @@ def find_personal_data(
     return joined.withColumn(spans_col, F.coalesce(found, F.array().cast(_SPANS))).drop(key, found)
 
 
-def _masked(text: str, spans: list[dict]) -> str:
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
+def _masked(text: str, spans: list[Span]) -> str:
+    """Masking can lay bare a further entity, such as a card number that ran on from a phone number."""
+    while spans:
+        parts, done = [], 0
+        for start, end, kind in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join([*parts, text[done:]])
+        spans = well_formed_entities(text)
+    return text
 
 
 def _redacted(text: Column, spans: Column) -> Column:
     @F.arrow_udf("string")
     def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), found.to_pylist())
+        rows = zip(texts.to_pylist(), ([Span(**span) for span in spans] for spans in found.to_pylist()))
         return pa.array([text and _masked(text.decode(errors="replace"), spans) for text, spans in rows], pa.string())
 
     return F.coalesce(masked(F.when(F.size(spans) > 0, text.cast("binary")), spans), text)
@@ -190,7 +194,8 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace each span of ``find_personal_data`` with its kind, as in ``[EMAIL]``; overlapping ones become one.
 
-    All rows and columns are kept, and a text without spans, null included, stays as it is.
+    No well-formed entity is left. All rows and columns are kept, and a text without spans, null
+    included, stays as it is.
     """
     spans = unused_name(docs, "spans")
     found = find_personal_data(docs, seeds, settings, id_col, text_col, spans)

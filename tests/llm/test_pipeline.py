@@ -2,6 +2,9 @@ from collections import Counter
 from itertools import pairwise
 
 import corpus_pipeline
+from flowgauge import cli
+from flowgauge.llm.__main__ import JOBS
+from flowgauge.sources.workspace import Table
 from tests.llm.support import assert_extra_columns_intact, prose, table
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
@@ -31,6 +34,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)
 
 
+def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    assert cli.main(["document_licenses", data_dir, "--save-to", str(tmp_path)], JOBS) == 0
+    assert Table(spark, str(tmp_path)).read().count() == spark.read.parquet(f"{data_dir}/documents.parquet").count()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

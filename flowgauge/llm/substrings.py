@@ -7,7 +7,8 @@ other. Only around anchors that occur twice is the match extended to whole windo
 then compared with the smallest id that holds it. No pairs of documents are ever formed.
 
 Both steps are the same exchange of hashes. A task first settles the repeats within its own portion
-of text, so a passage that fills a third of the corpus leaves each portion only once.
+of text, so a passage that fills a third of the corpus leaves each portion only once. Where even
+that would be too much for one bucket, salted parts of the bucket settle theirs first.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.columns import is_true
 from flowgauge.llm.arrays import as_lists, flattened, numbered, opens_run, portions
-from flowgauge.llm.columns import let, words_of
+from flowgauge.llm.columns import words_of
 from flowgauge.session import ship_package
 
 WINDOW = 13
@@ -39,6 +39,7 @@ COVERS = {
 }
 SHORTEST_ANCHOR = 6
 TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_SALT = 64 << 30
 _BUCKETS_PER_PARTITION = 2
 _WORDS_AT_ONCE = 500_000
 # Two unrelated odd multipliers: one hash picks the bucket, the other tells windows apart within it.
@@ -87,6 +88,7 @@ class _Search:
     window: int
     period: int
     buckets: int
+    salts: int
 
     def _hashed(self, words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         buckets = _window_hashes(words, starts, length, _BUCKET_MULTIPLIER) % np.uint64(self.buckets)
@@ -105,16 +107,14 @@ class _Search:
     def extensions(self, portion: pa.RecordBatch) -> _Occurrences:
         """The whole windows around shared anchors. A place carries its text's ``variant`` in its upper half."""
         words, lengths = flattened(portion["words"])
-        rows, places = numbered(lengths)
-        anchors, counts = flattened(portion["places"])
+        (firsts, counts), lasts = flattened(portion["firsts"]), flattened(portion["lasts"])[0]
         owners = numbered(counts)[0]
-        wanted = np.zeros(len(words), bool)
-        for shift in range(self.period):
-            fits = (anchors >= shift) & (anchors - shift + self.window <= lengths[owners])
-            wanted[((np.cumsum(lengths) - lengths)[owners] + anchors - shift)[fits]] = True
-        starts = np.flatnonzero(wanted)
-        docs, variants = (portion[name].to_numpy()[rows[starts]] for name in ("doc_id", "variant"))
-        return _Occurrences(*self._hashed(words, starts, self.window), docs, variants << 32 | places[starts])
+        firsts, lasts = (firsts - self.period + 1).clip(0), np.minimum(lasts, lengths[owners] - self.window)
+        runs, steps = numbered((lasts - firsts + 1).clip(0))
+        rows, places = owners[runs], firsts[runs] + steps
+        docs, variants = (portion[name].to_numpy()[rows] for name in ("doc_id", "variant"))
+        starts = (np.cumsum(lengths) - lengths)[rows] + places
+        return _Occurrences(*self._hashed(words, starts, self.window), docs, variants << 32 | places)
 
 
 def _by_bucket(found: _Occurrences, settled: bool) -> pa.RecordBatch:
@@ -126,14 +126,19 @@ def _by_bucket(found: _Occurrences, settled: bool) -> pa.RecordBatch:
     return pa.record_batch({"bucket": found.buckets[starts], "keys": keys, "docs": docs, "places": places})
 
 
-def _matched_places(
+def _for_their_documents(matched: _Occurrences, buckets: int) -> pa.RecordBatch:
+    mixed_ids = matched.docs.view(np.uint64) * _BUCKET_MULTIPLIER >> 32
+    return _by_bucket(matched._replace(buckets=(mixed_ids % buckets).astype(np.int32)), settled=True)
+
+
+def _matches(
     texts: DataFrame,
     extract: Callable[[pa.RecordBatch], _Occurrences],
     judge: Callable[[_Occurrences, np.ndarray], tuple[np.ndarray, np.ndarray]],
-    buckets: int,
+    search: _Search,
     number_type: str,
 ) -> DataFrame:
-    """For each document with matches, the ``places`` that ``judge`` would mark if it saw the whole corpus."""
+    """The ``docs`` and ``places`` that ``judge`` would mark if it saw the whole corpus, in buckets by document."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,40 +146,43 @@ def _matched_places(
                 found, opens = extract(batch[rows]).grouped()
                 matched, undecided = judge(found, opens)
                 yield _by_bucket(found.take(undecided), settled=False)
-                settled = found.take(matched)
-                mixed_ids = settled.docs.view(np.uint64) * _BUCKET_MULTIPLIER >> 32
-                yield _by_bucket(settled._replace(buckets=(mixed_ids % buckets).astype(np.int32)), settled=True)
+                yield _for_their_documents(found.take(matched), search.buckets)
 
-    def gather(bucket: pa.Table) -> pa.Table:
+    def gather(bucket: pa.Table, is_whole: bool) -> pa.Table:
         settled, undecided = bucket.filter(bucket["keys"].is_null()), bucket.filter(bucket["keys"].is_valid())
         keys, docs, places = (flattened(undecided[name])[0] for name in ("keys", "docs", "places"))
-        found, opens = _Occurrences(np.zeros(len(keys), np.int8), keys, docs, places).grouped()
-        matched = found.take(judge(found, opens)[0])
-        docs = np.append(matched.docs, flattened(settled["docs"])[0])
-        places = np.append(matched.places, flattened(settled["places"])[0])
-        order = np.lexsort((places, docs))
-        starts = np.flatnonzero(opens_run(docs[order]))
-        return pa.table({"doc_id": docs[order][starts], "places": as_lists(places[order], starts)})
+        found, opens = _Occurrences(bucket["bucket"].to_numpy()[:1].repeat(len(keys)), keys, docs, places).grouped()
+        matched, undecided = judge(found, opens)
+        batches = [_for_their_documents(found.take(matched), search.buckets)]
+        if not is_whole:
+            batches.append(_by_bucket(found.take(undecided), settled=False))
+        return pa.Table.from_batches(batches + settled.cast(batches[0].schema).to_batches())
 
     # A fixed order makes a task that is run again cut the same portions, and so send the same rows.
     ordered = texts.sortWithinPartitions("doc_id", "variant")
     hashed = ordered.withColumn("words", F.transform(words_of("text"), lambda word: F.xxhash64(word))).drop("text")
-    numbers = f"ARRAY<{number_type}>"
-    sent = hashed.mapInArrow(scatter, f"bucket INT, keys {numbers}, docs ARRAY<LONG>, places {numbers}")
-    matches = sent.groupBy("bucket").applyInArrow(gather, f"doc_id LONG, places {numbers}")
-    return matches.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-
+    schema = f"bucket INT, keys ARRAY<{number_type}>, docs ARRAY<LONG>, places ARRAY<{number_type}>"
+    sent = hashed.mapInArrow(scatter, schema)
+    if search.salts > 1:
+        parts = sent.withColumn("salt", F.spark_partition_id() % search.salts).groupBy("bucket", "salt")
+        sent = parts.applyInArrow(lambda part: gather(part.drop_columns("salt"), is_whole=False), schema)
+    return sent.groupBy("bucket").applyInArrow(lambda bucket: gather(bucket, is_whole=True), schema).drop("keys")
 
-def _merged_spans(starts: Column, window: int) -> Column:
-    """The stretches of words that windows beginning at the sorted ``starts`` cover."""
 
-    def far_from(step: int) -> Column:
-        return F.filter(starts, lambda start, at: ~is_true(F.abs(F.get(starts, at + step) - start) <= window))
+def _runs(matches: DataFrame, gap: int) -> DataFrame:
+    """Per document, the ``firsts`` and ``lasts`` of its runs of places that are at most ``gap`` apart."""
 
-    def span(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("start"), (last + window).alias("end"))
+    def condense(bucket: pa.Table) -> pa.Table:
+        docs, places = (flattened(bucket[name])[0] for name in ("docs", "places"))
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        opens = opens_run(docs) | (np.diff(places, prepend=0) > gap)
+        starts = np.flatnonzero(opens_run(docs[opens]))
+        firsts, lasts = as_lists(places[opens], starts), as_lists(places[np.roll(opens, -1)], starts)
+        return pa.table({"doc_id": docs[opens][starts], "firsts": firsts, "lasts": lasts})
 
-    return F.zip_with(far_from(-1), far_from(1), span)
+    numbers = matches.schema["places"].dataType.simpleString()
+    return matches.groupBy("bucket").applyInArrow(condense, f"doc_id LONG, firsts {numbers}, lasts {numbers}")
 
 
 def _without_spans(words: Column, spans: Column) -> Column:
@@ -209,17 +217,19 @@ def remove_repeated_passages(
     text_bytes = ranked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fewest = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     period = max(period for period in COVERS if period == 1 or window - period + 1 >= SHORTEST_ANCHOR)
-    search = _Search(window, period, max(fewest, text_bytes // TEXT_BYTES_PER_BUCKET))
+    buckets, salts = max(fewest, text_bytes // TEXT_BYTES_PER_BUCKET), text_bytes // TEXT_BYTES_PER_SALT + 1
+    search = _Search(window, period, buckets, salts)
 
-    shared = _matched_places(ranked, search.anchors, _judge_anchors, search.buckets, "INT")
-    repeated = _matched_places(ranked.join(shared, "doc_id"), search.extensions, _judge_windows, search.buckets, "LONG")
+    shared = _runs(_matches(ranked, search.anchors, _judge_anchors, search, "INT"), period)
+    anchored = ranked.join(shared, "doc_id")
+    repeated = _runs(_matches(anchored, search.extensions, _judge_windows, search, "LONG"), window)
     # As the union's second branch this join gets the very same shuffle of the texts as the one above, and reuses it.
     marked = rows.where(F.isnull("doc_id")).unionByName(ranked.join(repeated, "doc_id", "left"), True)
 
-    own = F.filter(F.coalesce("places", F.array()), lambda place: F.shiftright(place, 32) == F.col("variant"))
-    starts = F.sort_array(F.transform(own, lambda place: place.bitwiseAND(0xFFFFFFFF).cast("int")))
-    spans = let(starts, lambda found: _merged_spans(found, window))
-    split = marked.select("doc_id", words_of("text").alias("words"), spans.alias("removed_spans"))
+    own = "filter(arrays_zip(firsts, lasts), run -> shiftright(run.firsts, 32) = variant)"
+    span = f"named_struct('start', int(run.firsts % {1 << 32}), 'end', int(run.lasts % {1 << 32}) + {window})"
+    spans = F.expr(f"coalesce(transform({own}, run -> {span}), array()) AS removed_spans")
+    split = marked.select("doc_id", words_of("text").alias("words"), spans)
     return split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),

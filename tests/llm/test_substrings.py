@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from flowgauge.llm import expected_sql
+from flowgauge.llm import expected_sql, substrings
 from flowgauge.llm.queries import repeated_passages
 from flowgauge.llm.substrings import COVERS, remove_repeated_passages
 from tests.llm.support import made_up_words, plan_of, prose, table
@@ -49,8 +49,9 @@ def test_a_window_is_found_at_every_shift_and_one_word_less_is_not(spark, many_t
     assert {doc_id: list(map(tuple, row.removed_spans)) for doc_id, row in found.items()} == spans
 
 
-@pytest.mark.parametrize("window", [2, 13, 50])
-def test_patchwork_texts_match_brute_force(spark, many_tasks, window):
+@pytest.mark.parametrize(("window", "bytes_per_salt"), [(2, 2**30), (13, 2**30), (13, 60_000), (50, 2**30)])
+def test_patchwork_texts_match_brute_force(spark, many_tasks, monkeypatch, window, bytes_per_salt):
+    monkeypatch.setattr(substrings, "TEXT_BYTES_PER_SALT", bytes_per_salt)
     dice, rows = random.Random(window), []
     stock = made_up_words(dice, 2000) + ["la"] * 200
     for doc_id in dice.sample(range(-(2**62), 2**62, 2**50), 90):

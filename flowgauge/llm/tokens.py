@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
-from itertools import filterfalse
 from pathlib import Path
 from struct import pack
 
@@ -20,41 +20,63 @@ from flowgauge.sources import files
 ID_BYTES = 4
 CACHED_WORDS = 600_000
 _DOCUMENTS_AT_ONCE = 512
-_SPACING_PROBE = " The  quick\nfox's 12 34\t. , new york,\r\nété \x0b\x0c- - "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?#$%&*]*)")
+_PROBE = f" The  quick!!\nfox's 12 34\t. , New york,\r\n{_LATIN_LETTERS}.,;:!?#$%&* \x0b\x0c- - "
 
 
 def _as_bytes(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+def _tokenized(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids)
+
+
+class _WordIds(dict):
+    """The ids of each word seen so far.
+
+    Normalizing and splitting cost most of a tokenizer's time. A plain word needs no splitting, so it
+    goes straight to the tokenizer's model, with each letter spelled as those two steps spell it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        split, normalize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+        self.spellings = ["".join(part for part, _ in split(normalize(chr(code)))) for code in range(256)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            tokens = self.tokenize(plain[1].translate(self.spellings))
+            ids = _as_bytes([token.id for token in tokens]) + self[plain[2].encode()]
+        else:
+            ids = _tokenized(self.tokenizer, word)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+
 class TextEncoder:
     """Turns UTF-8 text into little-endian 32-bit token ids.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. With such a
-    one, each distinct word is tokenized once and then looked up, which is several times faster.
+    A tokenizer that drops white space gives a word the same ids wherever it stands. If a probe shows
+    that, each distinct word is tokenized once and then looked up, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        probe = _SPACING_PROBE.encode()
-        self.by_word = self._tokenized([probe]) == [b"".join(self._tokenized(probe.split()))]
-
-    def _tokenized(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [_as_bytes(found.ids) for found in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.words = _WordIds(tokenizer) if None not in (tokenizer.normalizer, tokenizer.pre_tokenizer) else None
+        probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]).encode()
+        self.by_word = self.words is not None and self.words.encode(probe) == _tokenized(tokenizer, probe)
 
     def encode(self, text: bytes) -> bytes:
-        if not self.by_word:
-            return self._tokenized([text])[0]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = text.split()
-        if unseen := list(set(filterfalse(self.known.__contains__, words))):
-            self.known.update(zip(unseen, self._tokenized(unseen)))
-        return b"".join(map(self.known.__getitem__, words))
+        return self.words.encode(text) if self.by_word else _tokenized(self.tokenizer, text)
 
 
 def _definition(spark: SparkSession, path: str) -> str:
@@ -87,7 +109,7 @@ def token_pieces(
                     ids = encoder.encode(text.as_py()) + ending
                     pieces += [(row, start // step, ids[start : start + step]) for start in range(0, len(ids), step)]
                 rows, numbers, ids = zip(*pieces)
-                columns = [portion["doc_id"].take(list(rows)), pa.array(numbers, pa.int32()), pa.array(ids, pa.binary())]
+                columns = [portion["doc_id"].take(list(rows)), pa.array(numbers, pa.int32()), pa.array(ids)]
                 yield pa.record_batch(columns, names=["doc_id", "piece", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), or_empty(text_col).cast("binary").alias("text"))

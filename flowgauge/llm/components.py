@@ -8,6 +8,7 @@ they are combined before each shuffle. Every turn is checkpointed in the shared
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -21,7 +22,7 @@ from flowgauge.llm.arrays import flattened
 from flowgauge.operators.joins import attach
 from flowgauge.session import materialize, ship_package
 
-LINKS_AT_ONCE = 1_000_000
+LINKS_PER_TASK = 1_000_000
 BROADCAST_BYTES = 4 << 20
 
 
@@ -58,7 +59,7 @@ def _reduce_to_stars(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[p
         neighbours, degrees = flattened(batch["neighbours"])
         held.append(np.stack([np.repeat(batch["node"].to_numpy(), degrees), neighbours]))
         size += len(neighbours)
-        if size >= LINKS_AT_ONCE:
+        if size >= LINKS_PER_TASK:
             yield _stars(np.hstack(held), turn)
             held, size = [], 0
     if size:
@@ -70,35 +71,36 @@ def _renamed(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*frame.columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn ``(node, neighbours)`` rows of longs into ``(node, component)``.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Turn ``(node, neighbours)`` rows of longs into one row ``(node, component)`` per linked node.
 
-    A component is named after an arbitrary one of its nodes. That node, like any without links,
-    gets no row. Links may be listed in one direction or both, and more than once.
+    A component is named after an arbitrary one of its nodes. Links may be listed in one direction or
+    both, and more than once.
     """
-    spark = links.sparkSession
-    ship_package(spark)
+    ship_package(links.sparkSession)
     history = []
     for turn in count():
         stars = materialize(links.mapInArrow(partial(_reduce_to_stars, turn=turn), "node LONG, centre LONG, rank LONG"))
-        if stars.isEmpty():
+        if not (tasks := math.ceil(stars.count() / links_per_task)):
             break
-        merges = materialize(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("component")))
+        stars = stars.coalesce(tasks)
+        merges = materialize(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("component")).coalesce(tasks))
         history.append(merges)
         left = _renamed(_renamed(stars.drop("rank"), "node", merges), "centre", merges).where("node != centre")
-        links = left.distinct().select("node", F.array("centre").alias("neighbours"))
+        links = left.distinct().coalesce(tasks).select("node", F.array("centre").alias("neighbours"))
 
     labels = history.pop() if history else stars.select("node", F.col("centre").alias("component"))
     for merges in reversed(history):
-        labels = materialize(_renamed(merges, "component", labels).unionByName(labels))
-    return labels
+        # A node that has merged may live on as the name of those that merged into it.
+        labels = materialize(_renamed(merges, "component", labels).union(labels.join(merges, "node", "left_anti")))
+    return labels.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
 
 
-def with_component_minimum(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
-    """Add ``minimum``, the least ``value`` in the component, to materialized rows that each have their own ``node``."""
-    labels = connected_components(links)
-    namesakes = labels.select(F.col("component").alias("node"), "component").distinct()
-    linked = materialize(labels.unionByName(namesakes).join(nodes.select("node", value), "node"))
+def with_component_minimum(
+    nodes: DataFrame, links: DataFrame, value: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """Add ``minimum``, the least ``value`` in the component, to materialized rows with one ``node`` each."""
+    linked = materialize(connected_components(links, links_per_task).join(nodes.select("node", value), "node"))
     minima = linked.groupBy("component").agg(F.min(value).alias("minimum"))
     found = attach(linked, minima, ["component"], broadcast_bytes=BROADCAST_BYTES).select("node", "minimum")
     return nodes.join(found, "node", "left").withColumn("minimum", F.coalesce("minimum", value))

@@ -35,7 +35,8 @@ def read_csv_readings(spark: SparkSession, path: str, station_id: int = 1) -> Da
     and are numbered in order, so that the last line of an hour is the one that preprocessing keeps.
     """
     lines, names = _lines(spark, path), declared_schema("traffic_readings").names
-    headers = lines.groupBy("file").agg(F.min_by("line", "position").alias("header"))
+    first_blocks = lines.where("position.file_block_start = 0")
+    headers = first_blocks.groupBy("file").agg(F.min_by("line", "position").alias("header"))
     headers = materialize(headers.withColumn("places", places_of(names, split_cells(F.col("header")))))
     lacking = headers.agg(*(F.min(F.when(F.col("places")[name] < 0, F.col("file"))).alias(name) for name in names))
     lacking = {name: file for name, file in lacking.first().asDict().items() if file}

@@ -22,8 +22,8 @@ class Versions:
         return [name for name in files.names_in(self.spark, self.folder) if name[:8].isdigit()]
 
     def begun(self) -> bool:
-        """Whether the folder holds versions at all, which is cheap to ask also of one with very many files."""
-        return bool(files.present(self.spark, self.folder, ["[0-9]" * 8]))
+        """Whether the folder holds versions at all, rather than files or subfolders that are named by date."""
+        return bool(files.present(self.spark, self.folder, ["0" + "[0-9]" * 7]))
 
     def newest_first(self) -> Iterator[str]:
         """Paths of the finished versions."""

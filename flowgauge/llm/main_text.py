@@ -30,9 +30,10 @@ _FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar header masthead topbar footer foot
     contentinfo copyright sidebar side aside complementary widget related recommended teaser share sharing social
     cookie cookies consent gdpr notice alert banner popup modal dialog newsletter subscribe signup login search
-    ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments reply replies
-    discussion""".split()
+    ad ads advert adverts advertisement advertising sponsor sponsored promo announcement disclaimer paywall
+    trending""".split()
 )
+_COMMENT_NAMES = frozenset("comment comments commentlist reply replies respond responses discussion".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 _SEPARATORS = " \t\r\n|·•>/»"
 _MOSTLY_LINKS = 0.8
@@ -52,19 +53,25 @@ def _is_landmark(path: TagPath) -> bool:
     return path.tag in ("main", "article", "h1")
 
 
+def _headlines_below(paths: list[TagPath]) -> Counter[TagPath]:
+    return _totals_below(paths, Counter(path for path in paths if path.tag == "h1"))
+
+
 def _outside_furniture(paths: list[TagPath], length: Counter[TagPath]) -> list[TagPath]:
     """The paths below no element that the page marks as a menu, an advert, a comment or the like.
 
     An element that holds most of the text and all headlines and articles only wraps the page, whatever
-    it is called. A header that holds the headline of an article is part of that article.
+    it is called, unless it is a comment thread. A header with an article's headline is part of that article.
     """
     below, landmarks = _totals_below(paths, length), _totals_below(paths, Counter(filter(_is_landmark, paths)))
-    in_landmark = {paths[0]: False}
+    in_landmark, headlines = {paths[0]: False}, _headlines_below(paths)
     for path in paths[1:]:
         marks = (path.names & _FURNITURE_NAMES) | ({path.tag} & _FURNITURE_TAGS)
         own_header = marks == {"header"} and landmarks[path] and in_landmark.get(path.parent)
         wraps_page = 2 * below[path] > below[paths[0]] and landmarks[path] == landmarks[paths[0]] > 0
-        if path.parent in in_landmark and (not marks or own_header or wraps_page or path.tag in ("body", "main", "h1")):
+        is_thread = path.names & _COMMENT_NAMES and not headlines[path]
+        is_plain = (not marks or own_header or wraps_page) and not is_thread
+        if path.parent in in_landmark and (is_plain or path.tag in ("body", "main", "h1")):
             in_landmark[path] = in_landmark[path.parent] or _is_landmark(path)
     return list(in_landmark)
 
@@ -75,8 +82,7 @@ def _article_region(paths: list[TagPath], length: Counter[TagPath]) -> dict[TagP
     That is in ``article`` elements, else in the smallest box with a headline and a fair part of the
     text, else in ``main``.
     """
-    below = _totals_below(paths, length)
-    headlines = _totals_below(paths, Counter(path for path in paths if path.tag == "h1"))
+    below, headlines = _totals_below(paths, length), _headlines_below(paths)
     boxes = (path for path in paths if headlines[path] and path.tag not in ("html", "body", "h1"))
     headed = sorted((path for path in boxes if below[path] >= _FAIR_PART * below[paths[0]]), key=below.get)
     tops = {path for path in paths if path.tag == "article"} or set(headed[:1])
@@ -106,12 +112,18 @@ def _smoothed(
 
 
 def _without_link_blocks(nodes: list[TextNode]) -> list[TextNode]:
-    """A block that is little but links is a menu entry, unless it is the headline."""
-    kept = []
+    """A block that is little but links is a menu entry, unless it is the headline or its path is mostly prose."""
+    length, kept = Counter(), []
+    for node in nodes:
+        length[node.path] += len(node.text.strip())
+
+    def leads_away(node: TextNode) -> bool:
+        path, parent = node.path, node.path.parent
+        return node.in_link and "h1" not in (path.tag, parent.tag) and length[path] > length[parent]
+
     for _, grouped in groupby(nodes, lambda node: node.block):
         block = list(grouped)
-        links = (node for node in block if node.in_link and "h1" not in (node.path.tag, node.path.parent.tag))
-        linked = sum(len(node.text.strip()) for node in links)
+        linked = sum(len(node.text.strip()) for node in filter(leads_away, block))
         if not linked or linked < _MOSTLY_LINKS * sum(len(node.text.strip(_SEPARATORS)) for node in block):
             kept += block
     return kept

@@ -24,7 +24,7 @@ LAYOUTS = {
         <p>Our other sites</p></div></div><div>We use cookies, as all do. By staying, you agree.</div>""",
     "meaningless names": f"""<div class="qa"><p>{prose(5, 25)}</p></div><div class="qb"><h1>Title</h1>
         <div class="qc">{BODY}</div></div><div class="qd">{REMARKS}</div>""",
-    "long comments": f"""<article><h1>Title</h1>{BODY}</article><section id="comments">
+    "long comments": f"""<article class="has-comments"><h1>Title</h1>{BODY}</article><section id="comments">
         {"".join(f"<article><p>{prose(seed, 300)}</p></article>" for seed in (5, 6, 7))}</section>""",
     "one big form": f'<form><div class="menu">Start | Help</div><div><h1><a href="/">Title</a></h1>{BODY}</div></form>',
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td class=foot>Imprint.</table>",
@@ -37,6 +37,12 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
 
 
+def test_a_linked_paragraph_stays_and_comments_go_even_if_they_are_the_only_articles():
+    comments = f'<div class="comments"><article><p>{prose(5, 900)}</p></article></div>'
+    page = f'<div>{BODY}<p><a href="/source">Read the study.</a></p></div>{comments}'
+    assert main_text(page).split("\n") == [*PARAGRAPHS, "Read the study."]
+
+
 def test_blocks_references_and_sloppy_markup():
     page = """<script>var end = "</p>";</script><style>p{}</style><article><h2>A &amp; B&#33;</h2><!-- <p>no</p> -->
         <p><b>un<i>closed</i>,\n  bold<br><p>a <a href="/">link</a>&nbsp;in &lt;plain&gt; text<p hidden>unseen</p>

@@ -40,7 +40,6 @@ COVERS = {
 SHORTEST_ANCHOR = 6
 TEXT_BYTES_PER_BUCKET = 8 << 20
 TEXT_BYTES_PER_SALT = 64 << 30
-_BUCKETS_PER_PARTITION = 2
 _WORDS_AT_ONCE = 500_000
 # Two unrelated odd multipliers: one hash picks the bucket, the other tells windows apart within it.
 _BUCKET_MULTIPLIER, _KEY_MULTIPLIER = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -215,7 +214,7 @@ def remove_repeated_passages(
     ranked = rows.where(F.isnotnull("doc_id"))
 
     text_bytes = ranked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fewest = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
     period = max(period for period in COVERS if period == 1 or window - period + 1 >= SHORTEST_ANCHOR)
     buckets, salts = max(fewest, text_bytes // TEXT_BYTES_PER_BUCKET), text_bytes // TEXT_BYTES_PER_SALT + 1
     search = _Search(window, period, buckets, salts)

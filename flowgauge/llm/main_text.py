@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Mapping
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
+from itertools import dropwhile, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.llm.columns import or_empty
-from flowgauge.llm.markup import LAYOUT, TagPath, TextNode, read_page
+from flowgauge.llm.markup import HEADINGS, LAYOUT, TagPath, TextNode, read_page
+from flowgauge.llm.page_entries import entry_blocks
 from flowgauge.session import ship_package
 
 THRESHOLD = 0.3
@@ -36,12 +37,20 @@ _FURNITURE_NAMES = frozenset(
 _COMMENT_NAMES = frozenset("comment comments commentlist reply replies respond responses discussion".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 _SEPARATORS = " \t\r\n|·•>/»"
+_WHOLE_PAGE = ("html", "body")
 _MOSTLY_LINKS = 0.8
 _FAIR_PART = 0.2
 # The share of a ratio that smoothing carries across the edge of a layout element, and that counts outside the region.
 _ACROSS_PLAIN, _ACROSS_NAMED, _OUTSIDE_REGION = 0.5, 0.2, 0.15
 
 
+def _lengths(nodes: Iterable[TextNode]) -> Counter[TagPath]:
+    length = Counter()
+    for node in nodes:
+        length[node.path] += len(node.text.strip())
+    return length
+
+
 def _totals_below(paths: list[TagPath], amounts: Counter[TagPath]) -> Counter[TagPath]:
     totals = amounts.copy()
     for path in reversed(paths[1:]):
@@ -76,19 +85,50 @@ def _outside_furniture(paths: list[TagPath], length: Counter[TagPath]) -> list[T
     return list(in_landmark)
 
 
-def _article_region(paths: list[TagPath], length: Counter[TagPath]) -> dict[TagPath, TagPath]:
+def _headed_box(paths: list[TagPath], length: Counter[TagPath]) -> list[TagPath]:
+    """The smallest box with a headline and a fair part of the text, if there is one."""
+    below, headlines = _totals_below(paths, length), _headlines_below(paths)
+    boxes = (path for path in reversed(paths) if headlines[path] and path.tag not in (*_WHOLE_PAGE, "h1"))
+    return sorted((path for path in boxes if below[path] >= _FAIR_PART * below[paths[0]] > 0), key=below.get)[:1]
+
+
+def _fullest_box(paths: list[TagPath], length: Counter[TagPath], prose: Counter[TagPath]) -> list[TagPath]:
+    """The box around the like-shaped blocks with most prose, widened to take in headings and lists beside it."""
+    box, own_text, families = {}, Counter(), defaultdict(Counter)
+    for path in paths:
+        box[path] = path if path.tag in LAYOUT else box[path.parent]
+        own_text[box[path]] += length[path]
+        holder = box[box[path].parent or box[path]]
+        families[box[path] if holder.tag in _WHOLE_PAGE else holder, path.shape][path] = prose[path]
+    fullest = max(families.values(), key=Counter.total)
+    of_fullest, below = _totals_below(paths, fullest), _totals_below(paths, prose)
+    around = [path for path in reversed(paths) if path is box[path] and of_fullest[path] == fullest.total() > 0]
+    widest = [path for path in around if path.elements == 1][:1]
+    for inner, outer in pairwise(dropwhile(lambda path: path not in widest, around)):
+        if below[outer] - below[inner] - own_text[outer] > _FAIR_PART * below[outer]:
+            break
+        if own_text[outer]:
+            widest = [outer]
+    return widest
+
+
+def _article_region(paths: list[TagPath], length: Counter[TagPath], prose: Counter[TagPath]) -> dict[TagPath, TagPath]:
     """Where the page suggests its article lies, as each path's topmost ancestor there.
 
-    That is in ``article`` elements, else in the smallest box with a headline and a fair part of the
-    text, else in ``main``.
+    That is in ``article`` elements, else around the headline, else in ``main``, else around the most
+    ``prose``, which is the text outside headings, comments and teasers.
     """
-    below, headlines = _totals_below(paths, length), _headlines_below(paths)
-    boxes = (path for path in paths if headlines[path] and path.tag not in ("html", "body", "h1"))
-    headed = sorted((path for path in boxes if below[path] >= _FAIR_PART * below[paths[0]]), key=below.get)
-    tops = {path for path in paths if path.tag == "article"} or set(headed[:1])
+    below = _totals_below(paths, prose + Counter(path for path in paths if path.tag == "h1"))
+    tops = set(
+        [path for path in paths if path.tag == "article" and below[path]]
+        or _headed_box(paths, prose)
+        or _headed_box(paths, length)
+        or [path for path in paths if path.tag == "main"]
+        or _fullest_box(paths, length, prose)
+    )
     region = {}
     for path in paths:
-        if path.parent in region or path in tops or (not tops and path.tag == "main"):
+        if path.parent in region or path in tops:
             region[path] = region.get(path.parent, path)
     return region
 
@@ -113,9 +153,7 @@ def _smoothed(
 
 def _without_link_blocks(nodes: list[TextNode]) -> list[TextNode]:
     """A block that is little but links is a menu entry, unless it is the headline or its path is mostly prose."""
-    length, kept = Counter(), []
-    for node in nodes:
-        length[node.path] += len(node.text.strip())
+    length, kept = _lengths(nodes), []
 
     def leads_away(node: TextNode) -> bool:
         path, parent = node.path, node.path.parent
@@ -129,18 +167,30 @@ def _without_link_blocks(nodes: list[TextNode]) -> list[TextNode]:
     return kept
 
 
+def _candidates(html: str) -> tuple[list[TagPath], list[TextNode], dict[TagPath, TagPath]]:
+    """The paths and nodes that compete by their ratios, and the article's region.
+
+    Entries outside the region don't compete. Inside it, as the steps of a guide are, only signed ones
+    are left out, and only if the region has other prose: a live report consists of them.
+    """
+    page = read_page(html)
+    (entries, signed), nodes = entry_blocks(page), _without_link_blocks(page.nodes)
+    length = _lengths(nodes)
+    prose = _lengths(node for node in nodes if node.block not in entries and node.path.block_tag not in HEADINGS)
+    paths = _outside_furniture(page.paths, length)
+    region = _article_region(paths, length, prose)
+    inside, outside = signed if any(prose[path] for path in region) else (), entries if region else ()
+    return paths, [node for node in nodes if node.block not in (inside if node.path in region else outside)], region
+
+
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of the paths that score at least ``threshold`` times the best, one per line."""
-    paths, nodes = read_page(html)
-    nodes = _without_link_blocks(nodes)
-    count, length, marks = Counter(), Counter(), Counter(paths)
+    paths, nodes, region = _candidates(html)
+    count, length, marks = Counter(), _lengths(nodes), Counter(paths)
     for node in nodes:
         if text := node.text.strip():
             count[node.path] += 1
-            length[node.path] += len(text)
             marks[node.path] += len(_PUNCTUATION.findall(text))
-    paths = _outside_furniture(paths, length)
-    region = _article_region(paths, length)
 
     def smooth_ratio(amounts: Counter[TagPath]) -> dict[TagPath, float]:
         """The geometric mean of the amount per node and in all, so that one long notice cannot outweigh an article."""

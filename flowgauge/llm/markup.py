@@ -14,9 +14,11 @@ _UNSEEN = frozenset(
     "title script style template noscript iframe object svg canvas audio video select textarea button".split()
 )
 LAYOUT = frozenset("html body main article section div aside nav header footer form dialog".split())
-_BLOCKS = LAYOUT | frozenset(
-    """p h1 h2 h3 h4 h5 h6 hgroup ul ol menu li dl dt dd blockquote pre address figure figcaption details summary
-    table caption thead tbody tfoot tr td th fieldset legend center br hr""".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = LAYOUT.union(
+    HEADINGS,
+    """p hgroup ul ol menu li dl dt dd blockquote pre address figure figcaption details summary
+    table caption thead tbody tfoot tr td th fieldset legend center br hr""".split(),
 )
 # For a start tag: the open elements that it ends without an end tag, and those that shield them.
 _IMPLIED_ENDS = {
@@ -37,12 +39,16 @@ class TagPath:
     """The way from the root to an element, shared by elements whose tags and naming words agree.
 
     Layout elements without a name can only be told apart by their position, so each has its own.
+    ``shape`` numbers the way to the enclosing block, a ``block_tag``, regardless of such positions.
     """
 
     parent: TagPath | None
     tag: str
     names: frozenset[str] = frozenset()
     unseen: bool = False
+    block_tag: str = "html"
+    shape: int = 0
+    elements: int = 0
 
 
 class TextNode(NamedTuple):
@@ -52,6 +58,22 @@ class TextNode(NamedTuple):
     in_link: bool
 
 
+class Box(NamedTuple):
+    """A layout element or list item: the number of its parent element, and the blocks that it spans."""
+
+    holder: int
+    first_block: int
+    last_block: int
+
+
+class Page(NamedTuple):
+    """Tag paths with parents first, visible text nodes in page order, and boxes."""
+
+    paths: list[TagPath]
+    nodes: list[TextNode]
+    boxes: list[Box]
+
+
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -59,15 +81,25 @@ class _PageReader(HTMLParser):
         self.paths: dict[tuple, TagPath] = {(): self.open[0]}
         self.nodes: list[TextNode] = []
         self.open_tags: Counter[str] = Counter()
-        self.block = 0
+        self.shapes: dict[tuple, int] = {}
+        self.boxes: list[Box] = []
+        # The number and the first block of each open element.
+        self.openings = [(0, 0)]
+        self.block = self.elements = 0
+
+    def close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            path, (_, first_block) = self.open.pop(), self.openings.pop()
+            self.open_tags[path.tag] -= 1
+            if (path.tag in LAYOUT or path.tag == "li") and not path.unseen:
+                self.boxes.append(Box(self.openings[-1][0], first_block, self.block))
 
     def _close(self, tags: set[str], shields: set[str] | frozenset[str] = frozenset()) -> None:
         if not any(self.open_tags[tag] for tag in tags):
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
-                self.open_tags.subtract(path.tag for path in self.open[depth:])
-                del self.open[depth:]
+                self.close_from(depth)
                 return
             if self.open[depth].tag in shields:
                 return
@@ -86,10 +118,17 @@ class _PageReader(HTMLParser):
         names = frozenset(map(str.lower, _NAME_PARTS.findall(named)))
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
         step = (parent, tag, names, parent.unseen or tag in _UNSEEN or bool(hidden))
-        identity = (*step, self.block) if tag in LAYOUT and not names else step
+        style = given.get("class", "") if tag in LAYOUT else ""
+        identity = (*step, self.block if tag in LAYOUT and not names else style)
         if identity not in self.paths:
-            self.paths[identity] = TagPath(*step)
+            enclosing = parent.block_tag, parent.shape
+            if tag in _BLOCKS:
+                enclosing = tag, self.shapes.setdefault((parent.shape, tag, style), len(self.shapes) + 1)
+            self.paths[identity] = TagPath(*step, *enclosing)
+        self.paths[identity].elements += 1
+        self.elements += 1
         self.open.append(self.paths[identity])
+        self.openings.append((self.elements, self.block))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -105,10 +144,11 @@ class _PageReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
-def read_page(html: str) -> tuple[list[TagPath], list[TextNode]]:
-    """A page's tag paths, parents first, and its visible text nodes in page order, character references decoded."""
+def read_page(html: str) -> Page:
+    """Read a whole page and decode its character references."""
     reader = _PageReader()
     # A number this long names no character, and Python refuses to convert ones of thousands of digits.
     reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     reader.close()
-    return list(reader.paths.values()), reader.nodes
+    reader.close_from(1)
+    return Page(list(reader.paths.values()), reader.nodes, reader.boxes)

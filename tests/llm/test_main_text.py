@@ -6,6 +6,7 @@ import pytest
 
 from flowgauge.llm.main_text import extract_main_text, main_text
 from flowgauge.llm.queries import page_texts
+from tests.llm.site_builder import Site
 from tests.llm.support import CLASHING, prose, table
 from tests.support import by_key, load_pandas
 
@@ -37,6 +38,24 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(("naming", "least_exact"), [("tags", 1), ("words", 1), ("codes", 0.9), ("nothing", 0.9)])
+def test_articles_are_found_exactly_in_generated_layouts(naming, least_exact):
+    """Without names or a headline, an article of one paragraph can lose to a longer notice."""
+    sites = [Site(seed, naming) for seed in range(300)]
+    assert sum(main_text(site.html).split("\n") == site.blocks for site in sites) >= least_exact * len(sites)
+
+
+def test_signed_comments_go_from_inside_the_article_but_its_own_entries_stay():
+    def page(label: str, intro: str) -> list[str]:
+        entries = "".join(f"<div>{label}<p>{paragraph}</p></div>" for paragraph in PARAGRAPHS)
+        return main_text(f"<article><h1>Title</h1><p>{intro}</p><div>{entries}</div></article>").split("\n")
+
+    labelled = [block for paragraph in PARAGRAPHS for block in ("Label", paragraph)]
+    assert page('<a href="/ann">Label</a> wrote', prose(9)) == ["Title", prose(9)]
+    assert page("<b>Label</b>", prose(9)) == page("<h2>Label</h2>", prose(9)) == ["Title", prose(9), *labelled]
+    assert page("<time>Label</time>", "") == ["Title", *labelled]
+
+
 def test_a_linked_paragraph_stays_and_comments_go_even_if_they_are_the_only_articles():
     comments = f'<div class="comments"><article><p>{prose(5, 900)}</p></article></div>'
     page = f'<div>{BODY}<p><a href="/source">Read the study.</a></p></div>{comments}'

@@ -34,15 +34,33 @@ _MIT = """
     contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings
     in the software."""
 
-_ISC = """
+_ISC_GRANT = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-    granted, provided that the above copyright notice and this permission notice appear in all copies.
+    granted"""
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+_ISC_DISCLAIMER = """.
     The software is provided "as is" and the author disclaims all warranties with regard to this software including
     all implied warranties of merchantability and fitness. In no event shall the author be liable for any special,
     direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits,
     whether in an action of contract, negligence or other tortious action, arising out of or in connection with the
     use or performance of this software."""
 
+_ZLIB = """
+    This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+    liable for any damages arising from the use of this software.
+    Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+    alter it and redistribute it freely, subject to the following restrictions:
+    1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+    software. If you use this software in a product, an acknowledgment in the product documentation would be
+    appreciated but is not required.
+    2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+    software.
+    3. This notice may not be removed or altered from any source distribution."""
+
+_ECLIPSE_HEADER = """
+    This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+    which is available at https://www.eclipse.org/legal/epl-2.0/."""
+
 _APACHE_HEADER = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
     with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -76,7 +94,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-# How one-line notices name each licence, and how they begin.
+# How one-line notices name each licence.
 _NAMES = (
     ("MIT", "the MIT License"),
     ("ISC", "the ISC License"),
@@ -84,19 +102,25 @@ _NAMES = (
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("Zlib", "the zlib License"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the {name}, version {version}") for spdx, (name, version) in _GNU.items()),
-    *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
     *(
-        (f"CC-{terms}-4.0", f"a Creative Commons {name} 4.0 International License")
+        (f"CC-{terms}-{version}", wording)
         for terms, name in _CREATIVE_COMMONS.items()
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+        for wording in (f"CC {terms} {version}", f"a Creative Commons {name} {version} {reach} License")
     ),
 )
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
-    ("ISC", _ISC),
+    ("ISC", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
+    ("0BSD", _ISC_GRANT + _ISC_DISCLAIMER),
+    ("Zlib", _ZLIB),
+    ("EPL-2.0", _ECLIPSE_HEADER),
     ("BSD-2-Clause", _BSD_TERMS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE_HEADER),
@@ -104,6 +128,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *((spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
+    *((spdx, f"Licensed under {name}.") for spdx, name in _NAMES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
 )

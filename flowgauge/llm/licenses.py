@@ -31,7 +31,11 @@ MIN_DICE = 0.8
 _MATCHES = "ARRAY<STRUCT<start: INT, end: INT, license: STRING, dice: DOUBLE>>"
 _WORD = re.compile(r"[^\W_]+")
 _SEGMENT = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
-_SPELLINGS = {"licenc": "licens", "https": "http", " & ": " and "}
+_SPELLINGS = {"licenc": "licens", "https": "http", " & ": " and ", "released": "licensed", "distributed": "licensed"}
+# How one-line notices begin. Left at full length, the opening would outweigh the licence's name.
+_OPENING = re.compile(r"this \w+ is licensed under(?: the terms of)?|licensed under the terms of")
+# After this many segments in a row without a new bigram, a passage only repeats itself.
+_IDLE_SEGMENTS = 3
 _ROUNDING = 1e-9
 
 Bigram = tuple[str, str]
@@ -51,11 +55,11 @@ class Match(NamedTuple):
 
 
 def normalized_words(text: str) -> list[str]:
-    """Words without case, punctuation, comment marks, compatibility forms and variant spellings."""
+    """Words without case, punctuation, comment marks, compatibility forms, and variant spellings and openings."""
     text = unicodedata.normalize("NFKC", text).lower()
     for variant, usual in _SPELLINGS.items():
         text = text.replace(variant, usual)
-    return _WORD.findall(text)
+    return _WORD.findall(_OPENING.sub("licensed under", text))
 
 
 class LicenseMatcher:
@@ -84,12 +88,12 @@ class LicenseMatcher:
         for first, (opening, words) in enumerate(segments):
             if vocabulary.isdisjoint(words):
                 continue
-            bigrams, last_word = set(), []
+            bigrams, last_word, idle = set(), [], 0
             for closing, words in map(segments.__getitem__, range(first, len(segments))):
                 size_before = len(bigrams)
                 bigrams.update(pairwise(last_word + words))
-                # A segment that adds nothing only repeats the passage.
-                if (size := len(bigrams)) * self.size_ratio > sizes[-1] or (last_word and size == size_before):
+                idle = idle + 1 if (size := len(bigrams)) == size_before else 0
+                if size * self.size_ratio > sizes[-1] or idle > _IDLE_SEGMENTS:
                     break
                 last_word, end = words[-1:], closing.start() + len(closing[0].rstrip())
                 fitting = slice(bisect_left(sizes, size * self.size_ratio), bisect_right(sizes, size / self.size_ratio))

@@ -43,6 +43,23 @@ def test_notices_are_located_and_mere_mentions_are_not():
     ]
 
 
+@pytest.mark.parametrize(
+    ("notice", "licenses"),
+    [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This library is released under the terms of the BSD 3-Clause license", ["BSD-3-Clause"]),
+        ("// Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("This dataset is distributed under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("This project is licensed under the Imaginary License.", []),
+        ("This file is distributed under the terms of the Imaginary License.", []),
+        ("This document is released under the terms of the treaty.", []),
+    ],
+)
+def test_notices_in_everyday_wording(notice, licenses):
+    assert [match.license for match in MATCHER.matches(notice)] == licenses
+
+
 def test_templates_of_ones_own_and_ties(spark):
     templates = [("second", "a b c d e f"), ("first", "a b c d e g")]
     match = scan_licenses(table(spark, [(1, "A, b c d e")]), templates).first().matches[0]

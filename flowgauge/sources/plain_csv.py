@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.domain import SOURCE_COLUMNS
+from flowgauge.functions.columns import either
 from flowgauge.operators.joins import attach
 from flowgauge.operators.ordering import positioned
 from flowgauge.session import materialize
-from flowgauge.sources.csv_cells import ANY_PRECISION, places_of, split_cells, typed_cells
+from flowgauge.sources.csv_cells import ANY_PRECISION, places_of, split_cells, typed_in_steps
 from flowgauge.sources.tables import MissingColumnsError, declared_schema
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines, with a ``position`` that rises through each file."""
     text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(~F.col("value").isin("", "\r"))
+    value = F.make_valid_utf8("value")
     return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        either(value.endswith("\r"), F.left(value, F.length(value) - 1), value).alias("line"),
     )
 
 
@@ -44,7 +46,7 @@ def read_csv_readings(spark: SparkSession, path: str, station_id: int = 1) -> Da
         raise MissingColumnsError(f"CSV files such as {lacking[missing[0]]} lack the columns: {', '.join(missing)}")
 
     rows = attach(lines, headers, ["file"]).where("line != header").withColumn("cells", split_cells(F.col("line")))
-    rows = rows.select("file", "position", "places", *typed_cells(names, ANY_PRECISION))
+    rows = typed_in_steps(rows, ["file", "position", "places"], names, ANY_PRECISION)
     if "reading_id" in lacking:
         rows = positioned(rows.withColumn("whole", F.lit(0)), ["whole"], ["file", "position"])
     stand_ins = {"reading_id": F.col("before") + 1, "station_id": F.lit(station_id), "received_at": F.col("date_time")}

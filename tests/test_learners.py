@@ -249,3 +249,12 @@ def test_a_stopped_save_a_damaged_model_and_a_foreign_model(spark, models, tmp_p
             store.save_model(out, model, CARD | foreign)
         with pytest.raises(store.ModelMismatchError, match=next(iter(foreign))):
             store.load_model(out)
+
+
+def test_a_forest_of_more_trees_gives_each_task_fewer_records(records, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(mllib, "_MOST_DRAWS_PER_TASK", 3000)
+    monkeypatch.setattr(mllib.RandomForestClassifier, "fit", lambda _, rows: tasks.append(rows.rdd.getNumPartitions()))
+    for trees in (10, 30):
+        RandomForest(trees).fit(records)
+    assert tasks == [5, 15]

@@ -72,3 +72,15 @@ def test_all_outputs_are_scored_in_one_call(spark, tmp_path, capsys):
     scored.explain()
     assert capsys.readouterr().out.count("of_high(") == 1
     assert tuple(scored.first()) == (0.75, 0.25, 0.75)
+
+
+def test_extra_trees_count_only_the_records_at_open_nodes(block, monkeypatch):
+    grower, answers = ExtraTrees(200, 7).start(0, GRID, np.bincount(block.labels).tolist()), Answers(GRID, block.cells)
+    count_yes, counted = Parties.count_yes, []
+    monkeypatch.setattr(Parties, "count_yes", lambda own, *rest: counted.append(own.members) or count_yes(own, *rest))
+    while not grower.done:
+        counted.clear()
+        (found,) = grower.summarize(block, answers)
+        assert np.bitwise_count(np.concatenate(counted)).sum() == len(found) * grower.open_rows.sum()
+        grower.advance([found.astype(int)])
+    assert grower.open_rows.sum() < 200 * RECORDS

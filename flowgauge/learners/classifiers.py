@@ -46,9 +46,11 @@ class ConstantModel:
 class Majority:
     """The baseline that always answers the commonest training label, 0 on a tie."""
 
-    def fit(self, records: DataFrame) -> ConstantModel:
-        rows, high = records.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        return ConstantModel(int(2 * high > rows))
+    def fit_each(self, records: DataFrame, samples: Sequence[Column]) -> list[ConstantModel]:
+        """A model per sample, all from one scan."""
+        vote = F.when(F.col("label") == 1, 1).otherwise(-1)
+        leads = records.agg(*(F.sum(F.when(sample, vote)) for sample in samples)).first()
+        return [ConstantModel(int((lead or 0) > 0)) for lead in leads]
 
 
 @dataclass
@@ -87,17 +89,19 @@ def fit_all(
 ) -> list[list[Classifier]]:
     """Fit every recipe on every sample, a condition on ``records``; the result is by sample and recipe.
 
-    Boosted and extra trees share their passes over the data; the other fits run beside them.
+    Boosted and extra trees share their passes over the data, and baselines a scan; the other fits run beside them.
     """
     distinct = list(dict.fromkeys(recipes))
     trees = [recipe for recipe in distinct if isinstance(recipe, BoostedTrees | ExtraTrees)]
-    others = [(number, recipe) for number in range(len(samples)) for recipe in distinct if recipe not in trees]
-    grown, *rest = concurrently(
+    apart = [recipe for recipe in distinct if recipe not in (*trees, Majority())]
+    others = [(number, recipe) for number in range(len(samples)) for recipe in apart]
+    grown, baselines, *rest = concurrently(
         records.sparkSession,
         lambda: grow(records, samples, trees, max_bins=max_bins) if trees and samples else [],
+        lambda: Majority().fit_each(records, samples) if Majority() in distinct and samples else [],
         *(partial(recipe.fit, records.where(samples[number])) for number, recipe in others),
     )
-    fitted = dict(zip(others, rest))
+    fitted = dict(zip(others, rest)) | {(number, Majority()): model for number, model in enumerate(baselines)}
     for number, models in enumerate(grown):
         fitted.update({(number, recipe): model for recipe, model in zip(trees, models)})
     return [[fitted[number, recipe] for recipe in recipes] for number in range(len(samples))]

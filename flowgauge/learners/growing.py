@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import starmap
+from itertools import accumulate, starmap
 from typing import Protocol
 
 import numpy as np
@@ -25,11 +25,12 @@ from flowgauge.sources.tables import spread
 
 # A block of this many binned records takes three megabytes.
 BLOCK_RECORDS = 100_000
-# Up to this size the records are dealt out to the cores. A larger input is binned where it is read.
+# Up to this size the records are dealt out to the cores. A larger input is binned first, and dealt out in blocks.
 DEALT_RECORDS_PER_CORE = 2_000_000
 
 # Records times fits that a task should have, to outweigh sending its sums.
 _LEAST_WORK_PER_TASK = 15_000
+_MOST_RECORDS_PER_TASK = 2_000_000
 
 
 class TreeRecipe(Protocol):
@@ -66,22 +67,34 @@ def grow(
         sizes.append(sum(class_rows))
 
     cores, total = spark.sparkContext.defaultParallelism, sum(sizes)
-    rows = narrow
-    if total <= cores * dealt_records_per_core:
-        rows = _deal(narrow, len(samples), min(cores, math.ceil(total * len(recipes) / _LEAST_WORK_PER_TASK)))
     ordered = any(isinstance(recipe, ExtraTrees) for recipe in recipes)
-    models = run_passes(_pack(rows.drop("draw"), layout, block_records, ordered), growers)
+    if total <= cores * dealt_records_per_core:
+        rows = _deal(narrow, sizes, min(cores, math.ceil(total * len(recipes) / _LEAST_WORK_PER_TASK)))
+        blocks = _pack(rows, layout, block_records, ordered)
+    else:
+        tasks = cores * math.ceil(total / (cores * _MOST_RECORDS_PER_TASK))
+        blocks = _deal_blocks(_pack(narrow, layout, block_records, ordered), tasks)
+    models = run_passes(blocks, growers)
     return [[models[fit] for fit in fits] for _, fits in layout]
 
 
-def _deal(rows: DataFrame, samples: int, tasks: int) -> DataFrame:
-    """Divide the rows evenly among ``tasks`` partitions, so that each serves few samples and sends few sums."""
-    position = F.col("sample") * tasks + F.pmod(F.shiftright("draw", 32), tasks)
+def _deal(rows: DataFrame, sizes: Sequence[int], tasks: int) -> DataFrame:
+    """Divide samples of these ``sizes`` evenly among ``tasks`` partitions, so that each serves few of them."""
+    before, size = (F.get(F.lit(np.array(own, np.int64)), "sample") for own in ([0, *accumulate(sizes)], sizes))
+    position = before + F.pmod("draw", size)
     members = rows.select(F.explode("samples").alias("sample"), "label", "draw", *GRID_FEATURES)
-    dealt = members.repartitionById(tasks, (position / samples).cast("int"))
+    dealt = members.repartitionById(tasks, (position * tasks / sum(sizes)).cast("int"))
     return dealt.withColumn("samples", F.array("sample")).drop("sample")
 
 
+def _deal_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Divide blocks among ``tasks`` partitions in the same way, whatever the files that they were read from.
+
+    Left where they were binned, every task would hold and send the sums of all samples in every pass.
+    """
+    return materialize(blocks).repartitionByRange(tasks, F.col("fits")[0], F.xxhash64("content"))
+
+
 def _pack(rows: DataFrame, samples: Sequence[tuple[Grid, range]], block_records: int, ordered: bool) -> DataFrame:
     """Bin each partition's rows into blocks, once for each of their samples. If ``ordered``, like lies beside like."""
 
@@ -104,4 +117,4 @@ def _pack(rows: DataFrame, samples: Sequence[tuple[Grid, range]], block_records:
                     yield block_of(sample, waiting.pop(sample))
         yield from starmap(block_of, waiting.items())
 
-    return rows.mapInArrow(pack, BLOCK_SCHEMA)
+    return rows.drop("draw").mapInArrow(pack, BLOCK_SCHEMA)
